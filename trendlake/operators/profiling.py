@@ -75,16 +75,22 @@ def repeated_video_ids(df: DataFrame) -> DataFrame:
             .orderBy(F.col("occurrences").desc(), *_asc("video_id", "region", "source_format")))
 
 
+def _count_where(df: DataFrame, cond: F.Column, name: str) -> DataFrame:
+    # A filter before the count reaches the Parquet scan, which then skips
+    # every row group whose statistics rule the condition out.
+    return df.where(cond).agg(_rows().alias(name))
+
+
 def null_video_ids(df: DataFrame) -> DataFrame:
-    return df.agg(F.count_if(F.col("video_id").isNull()).alias("null_video_ids"))
+    return _count_where(df, F.col("video_id").isNull(), "null_video_ids")
 
 
 def null_titles(df: DataFrame) -> DataFrame:
-    return df.agg(F.count_if(F.col("title").isNull()).alias("null_titles"))
+    return _count_where(df, F.col("title").isNull(), "null_titles")
 
 
 def null_regions(df: DataFrame) -> DataFrame:
-    return df.agg(F.count_if(F.col("region").isNull()).alias("null_regions"))
+    return _count_where(df, F.col("region").isNull(), "null_regions")
 
 
 def null_summary(df: DataFrame) -> DataFrame:
@@ -101,12 +107,12 @@ def null_summary(df: DataFrame) -> DataFrame:
 
 
 def negative_view_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count_if(F.col("view_count") < 0).alias("negative_view_count_rows"))
+    return _count_where(df, F.col("view_count") < 0, "negative_view_count_rows")
 
 
 def extreme_view_rows(df: DataFrame, limit: int = EXTREME_VIEWS) -> DataFrame:
     """Rows whose views are strictly above ``limit``."""
-    return df.agg(F.count_if(F.col("view_count") > F.lit(limit)).alias("extreme_view_count_rows"))
+    return _count_where(df, F.col("view_count") > F.lit(limit), "extreme_view_count_rows")
 
 
 def source_coverage_counts(df: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def check_null_percentage(df: DataFrame, columns: Sequence[str] = ("video_id", "
 
 def check_value_ranges(df: DataFrame, column: str = "view_count", minimum: int = 0) -> DataFrame:
     """Counts rows below ``minimum``; NULL and the minimum itself are valid."""
-    return df.agg(F.count_if(F.col(column) < minimum).alias(f"invalid_{column}")).select(
+    return df.where(F.col(column) < minimum).agg(F.count(F.lit(1)).alias(f"invalid_{column}")).select(
         f"invalid_{column}", (F.col(f"invalid_{column}") == 0).alias("passed")
     )
 
