@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from tests.conftest import duckdb_for
+from tests.conftest import data_dir, duckdb_for
 from tests.helpers import assert_same_rows
 from trendlake.jobs import JOBS
 from trendlake.plans.reference_sql import reference_sql
@@ -18,6 +20,16 @@ def duck(root_mid):
     return duckdb_for(root_mid)
 
 
+@pytest.fixture(scope="module")
+def odd_root():
+    return os.path.join(data_dir(), "odd")
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_root):
+    return duckdb_for(odd_root)
+
+
 @pytest.mark.parametrize("name", COMPARED)
 def test_job_matches_reference_sql(spark, root_mid, duck, name):
     result = JOBS[name](spark, root_mid)
@@ -26,6 +38,13 @@ def test_job_matches_reference_sql(spark, root_mid, duck, name):
     assert_same_rows(result.collect(), expected.fetchall(), name)
 
 
+@pytest.mark.parametrize("name", COMPARED)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_root, duck_odd, name):
+    result = JOBS[name](spark, odd_root)
+    expected = duck_odd.sql(SQL[name])
+    assert_same_rows(result.collect(), expected.fetchall(), name)
+
+
 def test_every_sql_file_names_a_job():
     stream_only = {"api_stream_ingest", "csv_stream_ingest", "json_stream_ingest", "stream_region_totals",
                    "stream_quality_monitor"}

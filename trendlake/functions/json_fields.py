@@ -2,6 +2,9 @@
 
 Parsing a body once with ``try_parse_json`` keeps both the value and its JSON
 kind (string, integer, other), which a text-typed ``from_json`` would lose.
+Each field is read as two values: its JSON token (``to_json`` of the field,
+so strings keep their quotes and numbers do not) and its text. Jobs project
+both once per field and derive the typed value from them in a second step.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendlake.functions.parsing import DIGITS, clean_text, strip_ws
+from trendlake.functions.parsing import DIGITS, empty_as_null, strip_ws
 
 INTEGER_TOKEN = r"^-?[0-9]+$"
 
@@ -25,26 +28,32 @@ def parse_object(body: Column | str) -> Column:
     return F.when(t.startswith("{") & t.endswith("}"), F.try_parse_json(b))
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+def field_token(v: Column, name: str) -> Column:
+    """The field's JSON token as text (``"abc"``, ``12``, ``null``); NULL when the field is missing."""
+    return F.to_json(F.try_variant_get(v, f"$.{name}", "variant"))
 
 
-def _token(v: Column, name: str) -> Column:
-    # The field re-serialised as JSON: strings keep their quotes, numbers do not.
-    return F.to_json(_field(v, name))
+def field_text(v: Column, name: str) -> Column:
+    """The field's value as trimmed text (strings unescaped, numbers written out)."""
+    return strip_ws(F.try_variant_get(v, f"$.{name}", "string"))
+
+
+def text_from(token: Column, text: Column) -> Column:
+    """A JSON string's trimmed text, empty as NULL; missing, null and non-string values give NULL."""
+    return F.when(token.startswith('"'), empty_as_null(text))
+
+
+def integral_from(token: Column, text: Column, type_name: str) -> Column:
+    """A JSON integer, or a string of decimal digits, that fits ``type_name``; else NULL."""
+    return (F.when(token.startswith('"'), F.when(text.rlike(DIGITS), text.try_cast(type_name)))
+            .when(token.rlike(INTEGER_TOKEN), token.try_cast(type_name)))
 
 
 def text_field(v: Column, name: str) -> Column:
-    """A JSON string field, trimmed, empty as NULL; missing, null and non-strings give NULL."""
-    tok = _token(v, name)
-    return F.when(tok.startswith('"'), clean_text(F.try_variant_get(v, f"$.{name}", "string")))
+    """:func:`text_from` in one expression, for occasional use."""
+    return text_from(field_token(v, name), field_text(v, name))
 
 
 def integral_field(v: Column, name: str, type_name: str) -> Column:
-    """A JSON integer, or a string of decimal digits, that fits ``type_name``; else NULL."""
-    tok = _token(v, name)
-    as_text = strip_ws(F.try_variant_get(v, f"$.{name}", "string"))
-    return (
-        F.when(tok.startswith('"'), F.when(as_text.rlike(DIGITS), as_text.try_cast(type_name)))
-        .when(tok.rlike(INTEGER_TOKEN), tok.try_cast(type_name))
-    )
+    """:func:`integral_from` in one expression, for occasional use."""
+    return integral_from(field_token(v, name), field_text(v, name), type_name)

@@ -2,7 +2,9 @@
 
 All of them are built-in Spark expressions, so they stay inside whole-stage
 code generation; none raises on bad input, even with ANSI mode on: a value
-that does not follow its rule becomes NULL.
+that does not follow its rule becomes NULL. The ``parse_*`` forms expect text
+that is already trimmed, so a job can trim each field once in one projection
+and parse it in the next.
 """
 
 from __future__ import annotations
@@ -37,8 +39,7 @@ def strip_ws(c: Column | str) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """Trimmed text, with an empty result turned into NULL."""
-    t = strip_ws(c)
-    return F.when(t != "", t)
+    return empty_as_null(strip_ws(c))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -46,19 +47,27 @@ def is_blank(c: Column | str) -> Column:
     return F.coalesce(strip_ws(c) == "", F.lit(True))
 
 
-def digits_as(c: Column | str, type_name: str) -> Column:
-    """Trimmed text made only of decimal digits, cast to an integral type; NULL when
+def parse_digits(t: Column, type_name: str) -> Column:
+    """Already-trimmed text made only of decimal digits, cast to an integral type; NULL when
     it has signs, separators, other characters, or does not fit the type."""
-    t = strip_ws(c)
     return F.when(t.rlike(DIGITS), t.try_cast(type_name))
 
 
-def iso_date(c: Column | str) -> Column:
-    """Trimmed 'yyyy-MM-dd' text as a date; NULL when the text or the calendar date is invalid."""
-    t = strip_ws(c)
+def digits_as(c: Column | str, type_name: str) -> Column:
+    """:func:`parse_digits` of the trimmed value."""
+    return parse_digits(strip_ws(c), type_name)
+
+
+def parse_iso_date(t: Column) -> Column:
+    """Already-trimmed 'yyyy-MM-dd' text as a date; NULL when the text or the calendar date is invalid."""
     return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+def iso_date(c: Column | str) -> Column:
+    """:func:`parse_iso_date` of the trimmed value."""
+    return parse_iso_date(strip_ws(c))
+
+
 def _timestamp_from_iso(t: Column) -> Column:
     # Fixed positions: yyyy-MM-ddTHH:mm:ss then an optional fraction, then 'Z'.
     # Fractions finer than microseconds are cut, never rounded up.
@@ -74,18 +83,31 @@ def _timestamp_from_iso(t: Column) -> Column:
     )
 
 
-def utc_millis_timestamp(c: Column | str) -> Column:
-    """'yyyy-MM-ddTHH:mm:ss.SSSZ' as a UTC wall-clock timestamp without zone, else NULL."""
-    t = strip_ws(c)
+def parse_utc_millis(t: Column) -> Column:
+    """Already-trimmed 'yyyy-MM-ddTHH:mm:ss.SSSZ' as a UTC wall-clock timestamp without zone, else NULL."""
     return F.when(t.rlike(ISO_MILLIS_UTC), _timestamp_from_iso(t))
 
 
-def utc_timestamp(c: Column | str) -> Column:
-    """'yyyy-MM-ddTHH:mm:ss[.fraction]Z' as a UTC wall-clock timestamp without zone, else NULL."""
-    t = strip_ws(c)
+def utc_millis_timestamp(c: Column | str) -> Column:
+    """:func:`parse_utc_millis` of the trimmed value."""
+    return parse_utc_millis(strip_ws(c))
+
+
+def parse_utc(t: Column) -> Column:
+    """Already-trimmed 'yyyy-MM-ddTHH:mm:ss[.fraction]Z' as a UTC wall-clock timestamp without zone, else NULL."""
     return F.when(t.rlike(ISO_SECONDS_UTC), _timestamp_from_iso(t))
 
 
+def utc_timestamp(c: Column | str) -> Column:
+    """:func:`parse_utc` of the trimmed value."""
+    return parse_utc(strip_ws(c))
+
+
+def empty_as_null(t: Column) -> Column:
+    """Already-trimmed text with the empty string turned into NULL."""
+    return F.when(t != "", t)
+
+
 def region_key(c: Column | str) -> Column:
     """A region code as Silver stores it: trimmed and lower-cased."""
     return F.lower(strip_ws(c))

@@ -11,57 +11,96 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.json_fields import integral_field, parse_object, text_field
+from trendlake.functions.json_fields import field_text, field_token, integral_from, parse_object, text_from
 from trendlake.functions.parsing import (
-    clean_text,
     digits_as,
+    empty_as_null,
     is_blank,
     iso_date,
+    parse_digits,
+    parse_iso_date,
+    parse_utc,
+    parse_utc_millis,
     region_key,
+    strip_ws,
     utc_millis_timestamp,
-    utc_timestamp,
 )
 from trendlake.schemas import DATED_SILVER_COLUMNS, JSON_BIGINT_FIELDS, JSON_INT_FIELDS, JSON_TEXT_FIELDS
 
+# Every transform below runs in two projections: the first trims (or
+# extracts) each field once, the second parses those values. Spark keeps the
+# two apart because the second reads the first's values several times, so no
+# field is trimmed or extracted more than once per row.
+
 
 def _silver_order(df: DataFrame) -> DataFrame:
     return df.select(*DATED_SILVER_COLUMNS)
 
 
+def _trimmed(df: DataFrame, fields: dict[str, str]) -> DataFrame:
+    return df.select(*[strip_ws(src).alias(name) for name, src in fields.items()])
+
+
 def csv_rows_to_silver(raw: DataFrame) -> DataFrame:
     """Landed CSV rows (all text) as Silver csv rows; ``duration`` is NULL, the source has none."""
-    return _silver_order(raw.select(
-        clean_text("video_id").alias("video_id"),
-        clean_text("title").alias("title"),
-        clean_text("channel_title").alias("channel_title"),
-        digits_as("category_id", "int").alias("category_id"),
-        digits_as("views", "bigint").alias("view_count"),
-        digits_as("likes", "bigint").alias("like_count"),
-        digits_as("comment_count", "bigint").alias("comment_count"),
-        utc_millis_timestamp("publish_time").alias("published_at"),
+    t = _trimmed(raw, {"video_id": "video_id", "title": "title", "channel_title": "channel_title",
+                       "category_id": "category_id", "views": "views", "likes": "likes",
+                       "comment_count": "comment_count", "publish_time": "publish_time", "region": "region",
+                       "trending_date": "trending_date"})
+    c = F.col
+    return _silver_order(t.select(
+        empty_as_null(c("video_id")).alias("video_id"),
+        empty_as_null(c("title")).alias("title"),
+        empty_as_null(c("channel_title")).alias("channel_title"),
+        parse_digits(c("category_id"), "int").alias("category_id"),
+        parse_digits(c("views"), "bigint").alias("view_count"),
+        parse_digits(c("likes"), "bigint").alias("like_count"),
+        parse_digits(c("comment_count"), "bigint").alias("comment_count"),
+        parse_utc_millis(c("publish_time")).alias("published_at"),
         F.lit(None).cast("string").alias("duration"),
-        region_key("region").alias("region"),
+        F.lower(c("region")).alias("region"),
         F.lit("csv").alias("source_format"),
-        iso_date("trending_date").alias("trending_date"),
+        parse_iso_date(c("trending_date")).alias("trending_date"),
     ))
 
 
 def with_json_object(raw: DataFrame) -> DataFrame:
-    """Adds ``_obj``: the body as a VARIANT when it is exactly one JSON object, else NULL."""
-    return raw.withColumn("_obj", parse_object("body"))
+    """Adds ``_obj``: the body as a VARIANT when it is exactly one JSON object, else NULL.
+
+    The parse is produced by a one-element ``explode``, so its result is an
+    attribute of the plan: the validity filter and the field extractions that
+    follow all read it, instead of Spark copying the parse into the filter
+    and parsing every body twice.
+    """
+    return raw.select("*", F.explode(F.array(parse_object("body"))).alias("_obj"))
+
+
+JSON_FIELDS = JSON_TEXT_FIELDS + JSON_INT_FIELDS + JSON_BIGINT_FIELDS + ("published_at", "trending_date")
 
 
 def json_lines_to_silver(parsed: DataFrame) -> DataFrame:
     """Valid landed JSON lines (with ``_obj``) as Silver json rows; other fields are ignored."""
     v = F.col("_obj")
-    cols = {name: text_field(v, name) for name in JSON_TEXT_FIELDS}
-    cols.update({name: integral_field(v, name, "int") for name in JSON_INT_FIELDS})
-    cols.update({name: integral_field(v, name, "bigint") for name in JSON_BIGINT_FIELDS})
-    cols["published_at"] = utc_timestamp(text_field(v, "published_at"))
-    cols["trending_date"] = iso_date(text_field(v, "trending_date"))
-    cols["region"] = region_key("region")
+    fields = parsed.where(v.isNotNull()).select(
+        strip_ws("region").alias("_region"),
+        *[field_token(v, n).alias(f"{n}__tok") for n in JSON_FIELDS],
+        *[field_text(v, n).alias(f"{n}__txt") for n in JSON_FIELDS],
+    )
+
+    def tok(n):
+        return F.col(f"{n}__tok")
+
+    def txt(n):
+        return F.col(f"{n}__txt")
+
+    cols = {n: text_from(tok(n), txt(n)) for n in JSON_TEXT_FIELDS}
+    cols.update({n: integral_from(tok(n), txt(n), "int") for n in JSON_INT_FIELDS})
+    cols.update({n: integral_from(tok(n), txt(n), "bigint") for n in JSON_BIGINT_FIELDS})
+    cols["published_at"] = parse_utc(text_from(tok("published_at"), txt("published_at")))
+    cols["trending_date"] = parse_iso_date(text_from(tok("trending_date"), txt("trending_date")))
+    cols["region"] = F.lower(F.col("_region"))
     cols["source_format"] = F.lit("json")
-    return parsed.where(v.isNotNull()).select(*[cols[c].alias(c) for c in DATED_SILVER_COLUMNS])
+    return fields.select(*[cols[c].alias(c) for c in DATED_SILVER_COLUMNS])
 
 
 def malformed_json_lines(parsed: DataFrame) -> DataFrame:
@@ -79,19 +118,28 @@ def api_pages_to_silver(pages: DataFrame) -> DataFrame:
         F.to_date("fetched_at").alias("_day"),
         F.explode("items").alias("it"),
     )
-    return _silver_order(items.select(
-        clean_text("it.id").alias("video_id"),
-        clean_text("it.info.title").alias("title"),
-        clean_text("it.info.channel_title").alias("channel_title"),
-        digits_as("it.info.category_id", "int").alias("category_id"),
-        digits_as("it.counts.views", "bigint").alias("view_count"),
-        digits_as("it.counts.likes", "bigint").alias("like_count"),
-        digits_as("it.counts.comments", "bigint").alias("comment_count"),
-        utc_timestamp("it.info.published_at").alias("published_at"),
-        clean_text("it.info.duration").alias("duration"),
-        F.col("_region").alias("region"),
+    t = items.select(
+        "_region", "_day",
+        *[strip_ws(f"it.{path}").alias(name) for name, path in {
+            "video_id": "id", "title": "info.title", "channel_title": "info.channel_title",
+            "category_id": "info.category_id", "views": "counts.views", "likes": "counts.likes",
+            "comments": "counts.comments", "published_at": "info.published_at", "duration": "info.duration",
+        }.items()],
+    )
+    c = F.col
+    return _silver_order(t.select(
+        empty_as_null(c("video_id")).alias("video_id"),
+        empty_as_null(c("title")).alias("title"),
+        empty_as_null(c("channel_title")).alias("channel_title"),
+        parse_digits(c("category_id"), "int").alias("category_id"),
+        parse_digits(c("views"), "bigint").alias("view_count"),
+        parse_digits(c("likes"), "bigint").alias("like_count"),
+        parse_digits(c("comments"), "bigint").alias("comment_count"),
+        parse_utc(c("published_at")).alias("published_at"),
+        empty_as_null(c("duration")).alias("duration"),
+        c("_region").alias("region"),
         F.lit("api").alias("source_format"),
-        F.col("_day").alias("trending_date"),
+        c("_day").alias("trending_date"),
     ))
 
 
