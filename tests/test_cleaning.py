@@ -95,3 +95,26 @@ def test_sized_broadcast_falls_back_past_the_bound(spark):
     small = spark.range(5)
     assert "broadcast" in enrich.sized_broadcast(small, 10)._jdf.queryExecution().logical().toString().lower()
     assert enrich.sized_broadcast(small, 2) is small
+
+
+def test_keyed_deduplicate_keeps_preferred_row(spark):
+    from tests.fixtures import silver_rows
+
+    df = silver_rows(spark, [{"video_id": "a", "region": "us", "view_count": 5, "title": "low"},
+                             {"video_id": "a", "region": "us", "view_count": 9, "title": "high"},
+                             {"video_id": "a", "region": "us", "view_count": None, "title": "none"},
+                             {"video_id": "b", "region": "us", "view_count": None, "title": "only"}])
+    out = {r.video_id: r.title for r in cleaning.deduplicate(df, ["video_id", "region"], ["view_count"]).collect()}
+    assert out == {"a": "high", "b": "only"}
+    assert cleaning.deduplicate(df.union(df)).count() == 4
+
+
+def test_generic_standardize(spark):
+    from trendlake.operators.standardize import standardize
+
+    raw = spark.createDataFrame([(" 12 ", " US ", "2026-02-30", "  x "), ("N/A", "jp", "2026-03-01", "")],
+                                "n string, r string, d string, t string")
+    rows = standardize(raw, {"count": ("n", "bigint"), "region": ("r", "region"), "day": ("d", "date"),
+                             "text": ("t", "text"), "missing": (None, "text")}).collect()
+    import datetime as dt
+    assert [tuple(r) for r in rows] == [(12, "us", None, "x", None), (None, "jp", dt.date(2026, 3, 1), None, None)]

@@ -93,3 +93,12 @@ def test_gated_refresh_rebuilds_on_pass(spark, scratch):
     assert all(r.rebuilt and r.gate_status == "PASSED" for r in out.values())
     assert out["trending_analytics"].row_count == 3
     assert spark.table(f"{db}.channel_analytics").count() == out["channel_analytics"].row_count
+
+
+def test_unified_view_is_published_and_replaced(spark, root_small):
+    from trendlake.plans import reports
+
+    first = reports.unified_silver(spark, root_small)
+    assert spark.catalog.tableExists(reports.UNIFIED_VIEW)
+    again = reports.unified_silver(spark, root_small)
+    assert again.count() == first.count() == spark.table(reports.UNIFIED_VIEW).count()

@@ -42,6 +42,24 @@ def dedupe_exact_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def deduplicate(df: DataFrame, keys: Sequence[str] | None = None, prefer: Sequence[str] = ()) -> DataFrame:
+    """Remove duplicate records.
+
+    With no ``keys``, exact copies collapse (:func:`dedupe_exact_rows`). With
+    ``keys``, one row per key value survives: the one with the largest
+    ``prefer`` columns, compared in order with NULLs lowest; rows that still tie
+    are interchangeable. The choice is a ``max`` over a struct led by the
+    ``prefer`` columns, so a key with millions of rows is reduced on the map
+    side instead of being gathered into one task.
+    """
+    if not keys:
+        return dedupe_exact_rows(df)
+    rest = [c for c in df.columns if c not in keys]
+    lead = [F.col(c).alias(f"_pref{i}") for i, c in enumerate(prefer)]
+    best = df.groupBy(*keys).agg(F.max(F.struct(*lead, *[F.col(c) for c in rest])).alias("_best"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
+
+
 # Preference among sources when two sightings tie on day and views.
 SOURCE_PREFERENCE = {"api": 3, "json": 2, "csv": 1}
 

@@ -41,6 +41,36 @@ def _trimmed(df: DataFrame, fields: dict[str, str]) -> DataFrame:
     return df.select(*[strip_ws(src).alias(name) for name, src in fields.items()])
 
 
+# Value rules a generic mapping can name, each applied to already-trimmed text.
+VALUE_RULES = {
+    "text": empty_as_null,
+    "int": lambda t: parse_digits(t, "int"),
+    "bigint": lambda t: parse_digits(t, "bigint"),
+    "date": parse_iso_date,
+    "timestamp_millis_utc": parse_utc_millis,
+    "timestamp_utc": parse_utc,
+    "region": F.lower,
+}
+
+
+def standardize(raw: DataFrame, mapping: dict[str, tuple[str, str]]) -> DataFrame:
+    """Rename and type raw text fields: ``mapping`` is ``{output: (source column, rule)}``.
+
+    Rules are the keys of :data:`VALUE_RULES`. Every value is trimmed once,
+    then parsed; a value that breaks its rule becomes NULL. A source of ``None``
+    gives a NULL text column.
+    """
+    present = {out: src for out, (src, _) in mapping.items() if src is not None}
+    t = raw.select(*[strip_ws(src).alias(out) for out, src in present.items()])
+    cols = []
+    for out, (src, rule) in mapping.items():
+        if src is None:
+            cols.append(F.lit(None).cast("string").alias(out))
+        else:
+            cols.append(VALUE_RULES[rule](F.col(out)).alias(out))
+    return t.select(*cols)
+
+
 def csv_rows_to_silver(raw: DataFrame) -> DataFrame:
     """Landed CSV rows (all text) as Silver csv rows; ``duration`` is NULL, the source has none."""
     t = _trimmed(raw, {"video_id": "video_id", "title": "title", "channel_title": "channel_title",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.operators import cleaning, enrich, gold, profiling, quality, rankings, standardize
 from trendlake.sources.silver import narrow_unified_silver as _narrow
+from trendlake.sources.silver import publish_view
 from trendlake.sources.silver import unified_silver as _unified
 from trendlake.sources.tables import read_table
 
@@ -22,14 +23,20 @@ def _u(spark: SparkSession, root: str) -> DataFrame:
 
 # --- unified Silver and its views -------------------------------------------
 
+# Stable names under which the unified views are published.
+UNIFIED_VIEW = "trending_silver_unified"
+NARROW_VIEW = "trending_silver_unified_narrow"
+
+
 def unified_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Every Silver observation of the three sources, tagged by source."""
-    return _u(spark, root)
+    """Every Silver observation of the three sources, tagged by source, published as
+    the view ``trending_silver_unified`` (replacing an older definition; no data stored)."""
+    return publish_view(_u(spark, root), UNIFIED_VIEW)
 
 
 def narrow_unified_silver(spark: SparkSession, root: str) -> DataFrame:
-    """The seven-column unified view."""
-    return _narrow(spark, root)
+    """The seven-column unified view, published as ``trending_silver_unified_narrow``."""
+    return publish_view(_narrow(spark, root), NARROW_VIEW)
 
 
 def silver_overview(spark, root):
