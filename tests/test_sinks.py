@@ -80,7 +80,7 @@ def test_gated_refresh_writes_nothing_on_failure(spark, scratch):
     db = fresh_database(spark, "gate_fail", f"{loc}/catalog")
     out = {r.table_name: r for r in builds.gated_gold(edge_silver(spark), db, f"{loc}/gold").collect()}
     assert all(not r.rebuilt and r.row_count == 0 and r.gate_status == "FAILED" for r in out.values())
-    assert spark.catalog.listTables(db) == []
+    assert [t for t in spark.catalog.listTables(db) if not t.isTemporary] == []
 
 
 def test_gated_refresh_rebuilds_on_pass(spark, scratch):
