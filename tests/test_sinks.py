@@ -102,3 +102,23 @@ def test_unified_view_is_published_and_replaced(spark, root_small):
     assert spark.catalog.tableExists(reports.UNIFIED_VIEW)
     again = reports.unified_silver(spark, root_small)
     assert again.count() == first.count() == spark.table(reports.UNIFIED_VIEW).count()
+
+
+def test_refresh_from_raw_runs_end_to_end_and_resumes(spark, scratch, root_small):
+    from trendlake.plans.workspace import fresh_database
+    from trendlake.sources import read_table
+
+    loc = _fresh(scratch)
+    raw = {n: read_table(spark, root_small, n) for n in ("raw_trending_csv", "raw_trending_json", "raw_api_responses")}
+    first = {r.step: r for r in builds.refresh_from_raw(raw, loc, fresh_database(spark, "e2e", f"{loc}/c1")).collect()}
+    assert first["silver_csv"].row_count == raw["raw_trending_csv"].count()
+    assert {r.status for s, r in first.items() if s.endswith("_analytics")} <= {"REBUILT", "SKIPPED_FAILED"}
+    import glob
+    import os
+
+    marker = f"{loc}/silver/silver_csv/_SUCCESS"
+    stamp = os.path.getmtime(marker)
+    again = {r.step: r for r in builds.refresh_from_raw(raw, loc, fresh_database(spark, "e2e", f"{loc}/c2")).collect()}
+    assert os.path.getmtime(marker) == stamp
+    assert {s: r.row_count for s, r in again.items()} == {s: r.row_count for s, r in first.items()}
+    assert glob.glob(f"{loc}/silver/json_quarantine/*.parquet")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,7 +160,8 @@ def gate_metrics(df: DataFrame, config: GateConfig = GateConfig()) -> DataFrame:
     )
 
 
-def _check_array(metrics: DataFrame, missing_cols: list[str], config: GateConfig) -> Column:
+def _check_array(missing_cols: list[str], config: GateConfig) -> Column:
+    """The five checks as an array of (check_name, passed, message), over the columns of :func:`gate_metrics`."""
     rows = F.col("rows")
     row_ok = rows >= config.min_rows
     null_ok = [F.coalesce(percent_of(F.col(f"nulls_{c}"), rows) <= config.max_null_percent, F.lit(False))
@@ -205,7 +206,7 @@ def quality_gate_details(df: DataFrame, config: GateConfig = GateConfig()) -> Da
     if _error_message(df, config) is not None:
         return _spark(df).createDataFrame([], DETAIL_SCHEMA)
     metrics = gate_metrics(df, config)
-    checks = _check_array(metrics, missing_columns(df, config.expected_columns), config)
+    checks = _check_array(missing_columns(df, config.expected_columns), config)
     return metrics.select(F.inline(checks))
 
 
@@ -215,7 +216,7 @@ def quality_gate_summary(df: DataFrame, config: GateConfig = GateConfig()) -> Da
     if err is not None:
         return _spark(df).createDataFrame([("ERROR", False, None, None, None, err)], SUMMARY_SCHEMA)
     metrics = gate_metrics(df, config)
-    checks = _check_array(metrics, missing_columns(df, config.expected_columns), config)
+    checks = _check_array(missing_columns(df, config.expected_columns), config)
     failed = F.transform(F.filter(checks, lambda c: ~c["passed"]), lambda c: c["check_name"])
     passed_n = F.size(F.filter(checks, lambda c: c["passed"])).cast("bigint")
     return metrics.select(
@@ -247,7 +248,6 @@ class GateVerdict:
     failed_checks: str | None
     error: str | None
     table: str | None = None
-    extra: dict = field(default_factory=dict)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(

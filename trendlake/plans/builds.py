@@ -9,7 +9,8 @@ a fresh run folder of the session's shared folder (see
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,21 @@ def read_silver_output(spark: SparkSession, path: str) -> DataFrame:
     return scan_parquet(spark, path, SILVER_WRITE_SCHEMA).select(*DATED_SILVER_COLUMNS)
 
 
+def run_concurrently(steps: Mapping[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark jobs from parallel threads and wait for all of them.
+
+    Spark schedules the jobs side by side, so small writes do not wait for
+    one another; on a busy cluster they simply share the executors. The first
+    failure is raised after every job has finished.
+    """
+    if len(steps) <= 1:
+        return {name: step() for name, step in steps.items()}
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        wait(futures.values())
+    return {name: f.result() for name, f in futures.items()}
+
+
 # --- Bronze to Silver ---------------------------------------------------------
 
 def csv_to_silver(raw: DataFrame, silver_path: str) -> DataFrame:
@@ -148,8 +164,8 @@ def gated_gold(silver: DataFrame, database: str, location: str,
             "channel_analytics": gold.channel_from_base,
             "category_analytics": gold.category_from_base,
         }
-        for table, build in builders.items():
-            write_gold(build(base), f"{database}.{table}", f"{location}/{table}")
+        run_concurrently({table: (lambda t=table, b=build: write_gold(b(base), f"{database}.{t}", f"{location}/{t}"))
+                          for table, build in builders.items()})
     rows = [(t, rebuilt, _table_rows(spark, f"{database}.{t}"), verdict.status) for t in gold.GOLD_TABLES]
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rebuilt", T.BooleanType()),
                            T.StructField("row_count", T.LongType()), T.StructField("gate_status", T.StringType())])
@@ -186,14 +202,22 @@ def refresh_from_raw(raw: Mapping[str, DataFrame], location: str, database: str,
     paths = {"csv": f"{location}/silver/silver_csv", "json": f"{location}/silver/silver_json",
              "api": f"{location}/silver/silver_api"}
     steps = []
-    if not (resume and _committed(spark, paths["csv"])):
+
+    def csv_step():
         write_silver(standardize.csv_rows_to_silver(raw["raw_trending_csv"]), paths["csv"])
-    if not (resume and _committed(spark, paths["json"])):
+
+    def json_step():
+        # The quarantine first: a committed Silver json then implies both are done.
         parsed = standardize.with_json_object(raw["raw_trending_json"])
-        write_silver(standardize.json_lines_to_silver(parsed), paths["json"])
         write_partitioned(standardize.malformed_json_lines(parsed), f"{location}/silver/json_quarantine")
-    if not (resume and _committed(spark, paths["api"])):
+        write_silver(standardize.json_lines_to_silver(parsed), paths["json"])
+
+    def api_step():
         write_silver(standardize.api_pages_to_silver(raw["raw_api_responses"]), paths["api"])
+
+    pending = {tag: step for tag, step in (("csv", csv_step), ("json", json_step), ("api", api_step))
+               if not (resume and _committed(spark, paths[tag]))}
+    run_concurrently(pending)
     sources = {tag: read_silver_output(spark, p).drop("source_format") for tag, p in paths.items()}
     for tag, df in sources.items():
         steps.append((f"silver_{tag}", df.count(), "WRITTEN"))
