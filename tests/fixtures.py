@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.schemas import SILVER_SOURCE_SCHEMA, UNIFIED_SILVER_SCHEMA
 
-# Ten rows of unified Silver with repeats, NULL keys, a negative and two
-# extreme view counts, and a row with a NULL region.
+# Ten made-up rows of unified Silver for the tests, with repeats, NULL keys, a
+# negative and two extreme view counts, and a row with a NULL region.
 EDGE_ROWS = [
     ("v1", "A", "c1", 10, 100, 10, 1, "us", "csv"),
     ("v1", "A", "c1", 10, 300, 30, 3, "us", "csv"),
@@ -43,7 +43,7 @@ def source_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def clean_rows(n: int, sources=("csv", "json", "api")) -> list[dict]:
-    """``n`` plausible rows that pass the default gate: no NULL keys, no negative views."""
+    """``n`` made-up rows that pass the default gate: no NULL keys, no negative views."""
     day = dt.date(2026, 3, 1)
     return [
         {"video_id": f"vid{i % 7:08d}xx", "title": f"Title {i}", "channel_title": f"Channel {i % 3}",

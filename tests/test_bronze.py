@@ -57,6 +57,7 @@ def test_csv_quotes_commas_and_line_breaks(spark, scratch):
 def test_json_lines_files_keep_line_numbers_and_bad_lines(spark, scratch):
     path = _fresh(scratch, "json")
     os.makedirs(f"{path}/region=jp")
+    # Made-up landed lines for the test: valid, truncated, empty, and escaped non-ASCII.
     lines = [json.dumps({"video_id": "a1", "view_count": 5, "trending_date": "2026-01-02"}),
              '{"video_id": "a2", "view_co',
              "",
@@ -74,6 +75,7 @@ def test_json_lines_files_keep_line_numbers_and_bad_lines(spark, scratch):
 def test_api_documents_flatten_to_items(spark, scratch):
     path = _fresh(scratch, "api")
     os.makedirs(path)
+    # Made-up stored API pages for the test: one with an item lacking id and counts, one empty.
     docs = [
         {"region": " US", "items": [
             {"id": "v1", "info": {"title": " T ", "channel_title": "C", "category_id": "24",

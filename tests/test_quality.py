@@ -125,3 +125,30 @@ def test_gate_notice_carries_status_and_failures(spark):
     verdict = quality.run_quality_gate(edge_silver(spark), notify=lambda s, b: notices.append((s, b)))
     assert verdict.status == "FAILED"
     assert "FAILED" in notices[0][0] and "null_percentage,value_range" in notices[0][1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_gate_details_match_a_pandas_recount(spark, folder):
+    import os
+
+    import pandas as pd
+
+    from tests.conftest import data_dir
+    from trendlake.sources import unified_silver
+
+    root = os.path.join(data_dir(), folder)
+    frames = []
+    for name, tag in (("silver_csv", "csv"), ("silver_json", "json"), ("silver_api", "api")):
+        pdf = pd.read_parquet(f"{root}/{name}.parquet")
+        pdf["source_format"] = tag
+        frames.append(pdf)
+    u = pd.concat(frames, ignore_index=True)
+    rows = len(u)
+    want = {
+        "row_count": rows >= 10,
+        "schema": True,
+        "null_percentage": rows > 0 and all(u[c].isna().sum() / rows * 100 <= 5 for c in ("video_id", "title", "region")),
+        "value_range": int((u["view_count"] < 0).sum()) == 0,
+        "source_coverage": {"csv", "json", "api"} <= set(u["source_format"].dropna().str.lower()),
+    }
+    assert details(unified_silver(spark, root)) == want

@@ -280,7 +280,7 @@ def run_quality_gate(df: DataFrame, config: GateConfig = GateConfig(), notify: N
 
 
 # ---------------------------------------------------------------------------
-# The earlier, stricter four-rule gate.
+# The stricter four-rule gate.
 # ---------------------------------------------------------------------------
 
 STRICT_MESSAGES = (
