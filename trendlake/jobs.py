@@ -44,6 +44,9 @@ JOBS = {
     "gold_row_counts": reports.gold_row_counts,
     "regions_by_views": reports.regions_by_views,
     "top_channels": reports.top_channels,
+    "regions_by_video_count": reports.regions_by_video_count,
+    "regions_by_channel_count": reports.regions_by_channel_count,
+    "regions_by_top_channel": reports.regions_by_top_channel,
     "categories_by_views": reports.categories_by_views,
     "channels_by_region": reports.channels_by_region,
     "categories_by_region": reports.categories_by_region,

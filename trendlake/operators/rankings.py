@@ -130,3 +130,27 @@ def top_categories_per_region(categories: DataFrame, n: int = 5) -> DataFrame:
     return top_n_per_region(categories, "total_views", "category_id", n).select(
         "region", "rank_in_region", "category_id", "total_views", "unique_videos"
     )
+
+
+def regions_by_video_count(trending: DataFrame) -> DataFrame:
+    """How many videos are represented in each region: regions by distinct videos."""
+    return rank_gold(trending, ["unique_videos", "total_rows"], ["region"]).select(
+        "region", "unique_videos", "total_rows", "rank_no"
+    )
+
+
+def regions_by_channel_count(trending: DataFrame) -> DataFrame:
+    """How many channels contribute to each region: regions by distinct channels."""
+    return rank_gold(trending, ["unique_channels", "total_rows"], ["region"]).select(
+        "region", "unique_channels", "total_rows", "rank_no"
+    )
+
+
+def regions_by_top_channel(channels: DataFrame) -> DataFrame:
+    """Which regions contain the strongest channels: each region's top channel by views,
+    the regions then ranked by that channel's views."""
+    best = top_n_per_region(channels, "total_views", "channel_title", 1).select(
+        "region", F.col("channel_title").alias("top_channel"), F.col("total_views").alias("top_channel_views"),
+        F.col("total_videos").alias("top_channel_videos"),
+    )
+    return rank_gold(best, "top_channel_views", ["region"])

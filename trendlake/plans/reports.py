@@ -241,6 +241,18 @@ def regions_by_avg_views(spark, root):
     return rankings.regions_by_avg_views(gold.trending_analytics(_u(spark, root)))
 
 
+def regions_by_video_count(spark, root):
+    return rankings.regions_by_video_count(gold.trending_analytics(_u(spark, root)))
+
+
+def regions_by_channel_count(spark, root):
+    return rankings.regions_by_channel_count(gold.trending_analytics(_u(spark, root)))
+
+
+def regions_by_top_channel(spark, root):
+    return rankings.regions_by_top_channel(gold.channel_analytics(_u(spark, root)))
+
+
 def top_channels(spark, root):
     return rankings.top_channels(gold.channel_analytics(_u(spark, root)))
 
