@@ -78,6 +78,8 @@ JOBS = {
     "repeated_ids_by_day": reports.repeated_ids_by_day,
     "region_case_variants": reports.region_case_variants,
     "channel_name_variants": reports.channel_name_variants,
+    "channel_rollup_normalised": reports.channel_rollup_normalised,
+    "json_quarantine_summary": reports.json_quarantine_summary,
     "gold_consistency_check": reports.gold_consistency_check,
     "late_landed_rows": reports.late_landed_rows,
     "approx_trending_analytics": reports.approx_trending_analytics,

@@ -190,3 +190,21 @@ def channel_name_variants(df: DataFrame) -> DataFrame:
             .agg(F.count_distinct("channel_title").alias("spellings"), _rows().alias("row_count"),
                  F.count_distinct("video_id").alias("unique_videos"))
             .where(F.col("spellings") >= 2))
+
+
+def channel_rollup_normalised(df: DataFrame) -> DataFrame:
+    """Channel summary per region with spelling variants merged.
+
+    The key is the channel name trimmed and lower-cased, so 'Zor', 'zor' and
+    'Zor ' count as one channel; ``spellings`` tells how many stored names
+    were merged. NULL channels form their own group.
+    """
+    from trendlake.functions.parsing import strip_ws
+
+    return (df.withColumn("channel_norm", F.lower(strip_ws("channel_title")))
+            .groupBy("channel_norm", "region")
+            .agg(F.count_distinct("channel_title").alias("spellings"),
+                 _rows().alias("total_rows"),
+                 F.count_distinct("video_id").alias("total_videos"),
+                 F.sum("view_count").alias("total_views"),
+                 F.max("view_count").alias("peak_views")))

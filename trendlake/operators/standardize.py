@@ -238,3 +238,29 @@ def late_landed_rows(raw_csv: DataFrame, raw_api: DataFrame, late_after_hours: i
         F.count_if(late).alias("late_rows"),
         F.max(F.when(late, F.floor(F.col("_delay") / _MICROS_PER_HOUR))).cast("bigint").alias("max_delay_hours"),
     )
+
+
+def json_quarantine_summary(raw: DataFrame) -> DataFrame:
+    """Per landed file with at least one bad line: its lines by failure kind.
+
+    ``empty``: blank lines. ``invalid_json``: text that is not JSON, is cut
+    short, or trails text after an object. ``not_object``: valid JSON that is
+    not an object (an array, a string, a number). Points at broken landing jobs.
+    """
+    body = strip_ws("body")
+    kind = (F.when(is_blank("body"), "empty")
+            .when(body.startswith("{") | F.try_parse_json("body").isNull(), "invalid_json")
+            .otherwise("not_object"))
+    parsed = with_json_object(raw).withColumn("_kind", F.when(F.col("_obj").isNull(), kind))
+    per_file = parsed.groupBy("source_file").agg(
+        F.min(region_key("region")).alias("region"),
+        F.count(F.lit(1)).alias("total_lines"),
+        F.count_if(F.col("_kind") == "empty").alias("empty_lines"),
+        F.count_if(F.col("_kind") == "invalid_json").alias("invalid_json_lines"),
+        F.count_if(F.col("_kind") == "not_object").alias("not_object_lines"),
+    )
+    bad = F.col("empty_lines") + F.col("invalid_json_lines") + F.col("not_object_lines")
+    return per_file.where(bad > 0).select(
+        "source_file", "region", "total_lines", "empty_lines", "invalid_json_lines", "not_object_lines",
+        bad.alias("bad_lines"),
+    )

@@ -129,6 +129,10 @@ def channel_name_variants(spark, root):
     return profiling.channel_name_variants(_u(spark, root))
 
 
+def channel_rollup_normalised(spark, root):
+    return profiling.channel_rollup_normalised(_u(spark, root))
+
+
 # --- cleaning ---------------------------------------------------------------
 
 def drop_rows_missing_keys(spark, root):
@@ -300,6 +304,10 @@ def json_malformed_lines(spark, root):
     return standardize.malformed_json_lines(raw)
 
 
+def json_quarantine_summary(spark, root):
+    return standardize.json_quarantine_summary(read_table(spark, root, "raw_trending_json"))
+
+
 def csv_unparseable_values(spark, root):
     return standardize.csv_unparseable_values(read_table(spark, root, "raw_trending_csv"))
 
