@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,10 +182,16 @@ def gated_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
 # --- raw to Gold --------------------------------------------------------------
 
 def _committed(spark: SparkSession, path: str) -> bool:
-    """True when a finished Spark write left its ``_SUCCESS`` marker at ``path``."""
-    sc = spark.sparkContext
-    marker = sc._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return bool(marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker))
+    """True when a finished Spark write left its ``_SUCCESS`` marker at ``path``.
+
+    Opening the marker as a text dataset only lists it; a missing path fails
+    at once.
+    """
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
 
 
 def refresh_from_raw(raw: Mapping[str, DataFrame], location: str, database: str,
