@@ -66,10 +66,12 @@ def csv_to_silver(raw: DataFrame, silver_path: str) -> DataFrame:
 
 def json_to_silver(raw: DataFrame, silver_path: str, quarantine_path: str) -> DataFrame:
     """Parse landed JSON lines: valid ones replace Silver json at ``silver_path``, the rest
-    replace the quarantine at ``quarantine_path``. Each body is parsed once per write."""
+    replace the quarantine at ``quarantine_path``. The two writes run side by side."""
     parsed = standardize.with_json_object(raw)
-    write_silver(standardize.json_lines_to_silver(parsed), silver_path)
-    write_partitioned(standardize.malformed_json_lines(parsed), quarantine_path)
+    run_concurrently({
+        "silver": lambda: write_silver(standardize.json_lines_to_silver(parsed), silver_path),
+        "quarantine": lambda: write_partitioned(standardize.malformed_json_lines(parsed), quarantine_path),
+    })
     return read_silver_output(raw.sparkSession, silver_path)
 
 

@@ -19,10 +19,10 @@ from trendlake.operators.profiling import EXTREME_VIEWS
 from trendlake.operators.quality import Notifier, log_notice
 from trendlake.schemas import SILVER_SOURCE_SCHEMA, SILVER_SOURCES
 from trendlake.sources.silver import unify_sources
-from trendlake.streaming.ingest import read_landing
+from trendlake.streaming.ingest import MAX_FILES_PER_TRIGGER, read_landing
 
 
-def silver_stream(spark: SparkSession, landing: Mapping[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
+def silver_stream(spark: SparkSession, landing: Mapping[str, str], max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Unified Silver as one stream: ``landing`` maps Silver table names to landing folders."""
     return unify_sources({SILVER_SOURCES[name]: read_landing(spark, path, SILVER_SOURCE_SCHEMA, max_files_per_trigger)
                           for name, path in landing.items()})
@@ -67,7 +67,7 @@ def _start(result: DataFrame, handler, checkpoint: str, available_now: bool, pro
 
 def stream_region_totals(spark: SparkSession, landing: Mapping[str, str], totals_path: str, checkpoint: str,
                          available_now: bool = False, processing_time: str | None = None,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Keep regional totals current as Silver files land; each batch replaces ``totals_path``."""
     result = region_totals(silver_stream(spark, landing, max_files_per_trigger))
     return _start(result, _publish(totals_path), checkpoint, available_now, processing_time)
@@ -87,7 +87,7 @@ def null_rate_alerts(counts: DataFrame, max_percent: float = ALERT_NULL_PERCENT)
 def stream_quality_monitor(spark: SparkSession, landing: Mapping[str, str], counts_path: str, checkpoint: str,
                            notify: Notifier = log_notice, max_percent: float = ALERT_NULL_PERCENT,
                            available_now: bool = False, processing_time: str | None = None,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Continuous quality counts per source; alerts when a NULL rate passes ``max_percent``.
 
     The per-source result has one row per source, so the alert check collects
