@@ -13,6 +13,7 @@ from trendlake.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job, and print or write its result."""
     parser = argparse.ArgumentParser(prog="trendlake", description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("root", help="folder holding one <table>.parquet dataset per table")

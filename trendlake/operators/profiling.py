@@ -23,10 +23,12 @@ def _asc(*cols: str) -> list[F.Column]:
 
 
 def silver_total_rows(df: DataFrame) -> DataFrame:
+    """One row: all rows, repeats included."""
     return df.agg(_rows().alias("total_rows"))
 
 
 def silver_unique_videos(df: DataFrame) -> DataFrame:
+    """One row: distinct non-NULL video ids, compared exactly."""
     return df.agg(F.count_distinct("video_id").alias("unique_videos"))
 
 
@@ -41,20 +43,24 @@ def silver_overview(df: DataFrame) -> DataFrame:
 
 
 def rows_by_source(df: DataFrame) -> DataFrame:
+    """Rows per source, by source."""
     return df.groupBy("source_format").agg(_rows().alias("row_count")).orderBy(*_asc("source_format"))
 
 
 def rows_by_source_region(df: DataFrame) -> DataFrame:
+    """Rows per (source, region), NULL region its own group."""
     return (df.groupBy("source_format", "region").agg(_rows().alias("row_count"))
             .orderBy(*_asc("source_format", "region")))
 
 
 def unique_videos_by_source_region(df: DataFrame) -> DataFrame:
+    """Distinct videos per (source, region)."""
     return (df.groupBy("source_format", "region").agg(F.count_distinct("video_id").alias("unique_videos"))
             .orderBy(*_asc("source_format", "region")))
 
 
 def source_region_profile(df: DataFrame) -> DataFrame:
+    """Rows and distinct videos per (source, region), to verify the union."""
     return (df.groupBy("source_format", "region")
             .agg(_rows().alias("row_count"), F.count_distinct("video_id").alias("unique_videos"))
             .orderBy(*_asc("source_format", "region")))
@@ -82,14 +88,17 @@ def _count_where(df: DataFrame, cond: F.Column, name: str) -> DataFrame:
 
 
 def null_video_ids(df: DataFrame) -> DataFrame:
+    """One row: rows with no video id."""
     return _count_where(df, F.col("video_id").isNull(), "null_video_ids")
 
 
 def null_titles(df: DataFrame) -> DataFrame:
+    """One row: rows with no title; empty titles are values."""
     return _count_where(df, F.col("title").isNull(), "null_titles")
 
 
 def null_regions(df: DataFrame) -> DataFrame:
+    """One row: rows with no region."""
     return _count_where(df, F.col("region").isNull(), "null_regions")
 
 
@@ -107,6 +116,7 @@ def null_summary(df: DataFrame) -> DataFrame:
 
 
 def negative_view_rows(df: DataFrame) -> DataFrame:
+    """One row: rows with a negative view count."""
     return _count_where(df, F.col("view_count") < 0, "negative_view_count_rows")
 
 
@@ -116,11 +126,13 @@ def extreme_view_rows(df: DataFrame, limit: int = EXTREME_VIEWS) -> DataFrame:
 
 
 def source_coverage_counts(df: DataFrame) -> DataFrame:
+    """Rows per source, largest first."""
     return (df.groupBy("source_format").agg(_rows().alias("row_count"))
             .orderBy(F.col("row_count").desc(), *_asc("source_format")))
 
 
 def region_coverage(df: DataFrame) -> DataFrame:
+    """Rows per region value as stored, NULL last."""
     return df.groupBy("region").agg(_rows().alias("row_count")).orderBy(*_asc("region"))
 
 

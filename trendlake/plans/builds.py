@@ -82,17 +82,20 @@ def api_to_silver(pages: DataFrame, silver_path: str) -> DataFrame:
 
 
 def csv_bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Landed CSV rows of a table root to Silver csv, written by day under a fresh run folder."""
     out = run_dir(spark, "csv_bronze_to_silver")
     return csv_to_silver(read_table(spark, root, "raw_trending_csv"), f"{out}/silver_csv")
 
 
 def json_bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Landed JSON lines of a table root to Silver json plus the quarantine."""
     out = run_dir(spark, "json_bronze_to_silver")
     return json_to_silver(read_table(spark, root, "raw_trending_json"), f"{out}/silver_json",
                           f"{out}/json_quarantine")
 
 
 def api_bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Stored API pages of a table root to Silver api, one row per listed item."""
     out = run_dir(spark, "api_bronze_to_silver")
     return api_to_silver(read_table(spark, root, "raw_api_responses"), f"{out}/silver_api")
 
@@ -111,6 +114,7 @@ def dated_silver_write(silver: DataFrame, name: str, path: str) -> DataFrame:
 
 
 def silver_dated_write(spark: SparkSession, root: str) -> DataFrame:
+    """Unified Silver of a table root written by day, registered, and counted per partition."""
     out = run_dir(spark, "silver_dated_write")
     db = fresh_database(spark, "silver", f"{out}/catalog")
     return dated_silver_write(unified_silver(spark, root), f"{db}.trending_silver_dated", f"{out}/silver_dated")
@@ -131,14 +135,17 @@ def _gold_job(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def trending_analytics(spark: SparkSession, root: str) -> DataFrame:
+    """Regional Gold table built from a table root, written, registered and read back."""
     return _gold_job(spark, root, "trending_analytics")
 
 
 def channel_analytics(spark: SparkSession, root: str) -> DataFrame:
+    """Channel-region Gold table built from a table root, written, registered and read back."""
     return _gold_job(spark, root, "channel_analytics")
 
 
 def category_analytics(spark: SparkSession, root: str) -> DataFrame:
+    """Category-region Gold table built from a table root, written, registered and read back."""
     return _gold_job(spark, root, "category_analytics")
 
 
@@ -176,6 +183,7 @@ def gated_gold(silver: DataFrame, database: str, location: str,
 
 
 def gated_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The gated Gold refresh over a table root, starting from no Gold tables."""
     out = run_dir(spark, "gated_gold_refresh")
     db = fresh_database(spark, "gold", f"{out}/catalog")
     return gated_gold(unified_silver(spark, root), db, f"{out}/gold")
@@ -240,6 +248,7 @@ def refresh_from_raw(raw: Mapping[str, DataFrame], location: str, database: str,
 
 
 def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Raw landed tables of a table root to Silver, the gate, and Gold when it passes."""
     out = run_dir(spark, "end_to_end_refresh")
     db = fresh_database(spark, "gold", f"{out}/catalog")
     raw = {n: read_table(spark, root, n) for n in ("raw_trending_csv", "raw_trending_json", "raw_api_responses")}

@@ -19,6 +19,7 @@ def _read(name: str) -> str:
 
 
 def unified_silver_sql() -> str:
+    """The union of the three Silver sources, as DuckDB SQL."""
     return _read("unified_silver").strip().rstrip(";")
 
 
