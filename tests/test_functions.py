@@ -96,3 +96,15 @@ def test_percent_uses_unrounded_double(spark):
 def test_round_half_up_on_exact_ties(spark):
     df = spark.createDataFrame([(107, 4000), (1, 8), (5, 200000)], "n long, d long")
     assert [r[0] for r in df.select(round_half_up(F.col("n"), F.col("d"))).collect()] == [2.68, 12.5, 0.0]
+
+
+def test_json_fields_match_by_exact_name(spark):
+    from trendlake.operators import standardize
+
+    # Made-up landed lines for the test.
+    raw = spark.createDataFrame(
+        [("f", 1, " JP ", None, '{"Title": "x", "VIEW_COUNT": 3, "etag": "e1"}'),
+         ("f", 2, "jp", None, '{"title": "y", "Title": "x", "view_count": 3, "extra": {"a": 1}}')],
+        "source_file string, line_no long, region string, landed_at timestamp_ntz, body string")
+    rows = standardize.json_lines_to_silver(standardize.with_json_object(raw)).collect()
+    assert [(r.title, r.view_count, r.region) for r in rows] == [(None, None, "jp"), ("y", 3, "jp")]

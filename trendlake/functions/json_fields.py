@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendlake.functions.parsing import DIGITS, empty_as_null, strip_ws
 
@@ -38,6 +39,22 @@ def field_text(v: Column, name: str) -> Column:
     return strip_ws(F.try_variant_get(v, f"$.{name}", "string"))
 
 
+def as_declared(v: Column, schema: StructType) -> Column:
+    """The parsed object cast to a declared struct whose fields are VARIANTs: fields
+    are matched by exact name, missing ones are NULL and others are dropped."""
+    return F.try_variant_get(v, "$", schema.simpleString())
+
+
+def value_token(x: Column) -> Column:
+    """A VARIANT value's JSON token as text (``"abc"``, ``12``, ``null``)."""
+    return F.to_json(x)
+
+
+def value_text(x: Column) -> Column:
+    """A VARIANT value as trimmed text (strings unescaped, numbers written out)."""
+    return strip_ws(F.try_variant_get(x, "$", "string"))
+
+
 def text_from(token: Column, text: Column) -> Column:
     """A JSON string's trimmed text, empty as NULL; missing, null and non-string values give NULL."""
     return F.when(token.startswith('"'), empty_as_null(text))

@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.json_fields import field_text, field_token, integral_from, parse_object, text_from
+from trendlake.functions.json_fields import (
+    as_declared,
+    integral_from,
+    parse_object,
+    text_from,
+    value_text,
+    value_token,
+)
 from trendlake.functions.parsing import (
     digits_as,
     empty_as_null,
@@ -25,7 +32,13 @@ from trendlake.functions.parsing import (
     strip_ws,
     utc_millis_timestamp,
 )
-from trendlake.schemas import DATED_SILVER_COLUMNS, JSON_BIGINT_FIELDS, JSON_INT_FIELDS, JSON_TEXT_FIELDS
+from trendlake.schemas import (
+    DATED_SILVER_COLUMNS,
+    JSON_BIGINT_FIELDS,
+    JSON_BODY_SCHEMA,
+    JSON_INT_FIELDS,
+    JSON_TEXT_FIELDS,
+)
 
 # Every transform below runs in two projections: the first trims (or
 # extracts) each field once, the second parses those values. Spark keeps the
@@ -105,16 +118,20 @@ def with_json_object(raw: DataFrame) -> DataFrame:
     return raw.select("*", F.explode(F.array(parse_object("body"))).alias("_obj"))
 
 
-JSON_FIELDS = JSON_TEXT_FIELDS + JSON_INT_FIELDS + JSON_BIGINT_FIELDS + ("published_at", "trending_date")
-
-
 def json_lines_to_silver(parsed: DataFrame) -> DataFrame:
-    """Valid landed JSON lines (with ``_obj``) as Silver json rows; other fields are ignored."""
-    v = F.col("_obj")
-    fields = parsed.where(v.isNotNull()).select(
-        strip_ws("region").alias("_region"),
-        *[field_token(v, n).alias(f"{n}__tok") for n in JSON_FIELDS],
-        *[field_text(v, n).alias(f"{n}__txt") for n in JSON_FIELDS],
+    """Valid landed JSON lines (with ``_obj``) as Silver json rows.
+
+    The body is read against :data:`JSON_BODY_SCHEMA`: fields by exact name,
+    other fields ignored. Then each field's JSON token and text are taken
+    once, and the typing rules run on those.
+    """
+    declared = parsed.where(F.col("_obj").isNotNull()).select(
+        strip_ws("region").alias("_region"), as_declared(F.col("_obj"), JSON_BODY_SCHEMA).alias("_b"))
+    names = JSON_BODY_SCHEMA.fieldNames()
+    fields = declared.select(
+        "_region",
+        *[value_token(F.col(f"_b.{n}")).alias(f"{n}__tok") for n in names],
+        *[value_text(F.col(f"_b.{n}")).alias(f"{n}__txt") for n in names],
     )
 
     def tok(n):

@@ -160,6 +160,15 @@ API_DOCUMENT_SCHEMA = T.StructType(
 JSON_TEXT_FIELDS = ("video_id", "title", "channel_title", "duration")
 JSON_INT_FIELDS = ("category_id",)
 JSON_BIGINT_FIELDS = ("view_count", "like_count", "comment_count")
+JSON_TIME_FIELDS = ("published_at", "trending_date")
+
+# The declared shape of a landed JSON body. Each field stays a VARIANT, so the
+# value keeps its JSON kind (string, integer, null) for the typing rules;
+# fields matched by exact name, others ignored.
+JSON_BODY_SCHEMA = T.StructType(
+    [T.StructField(n, T.VariantType())
+     for n in JSON_TEXT_FIELDS + JSON_INT_FIELDS + JSON_BIGINT_FIELDS + JSON_TIME_FIELDS]
+)
 
 # Table names in a table root, with their schemas.
 TABLE_SCHEMAS = {
