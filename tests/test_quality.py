@@ -152,3 +152,14 @@ def test_gate_details_match_a_pandas_recount(spark, folder):
         "source_coverage": {"csv", "json", "api"} <= set(u["source_format"].dropna().str.lower()),
     }
     assert details(unified_silver(spark, root)) == want
+
+
+def test_source_schemas_see_what_the_union_pads(spark):
+    from trendlake.sources import conform_source
+
+    full = silver_rows(spark, clean_rows(3)).drop("source_format")
+    narrow = full.select("video_id", "title", "channel_title", "category_id", "view_count", "region")
+    assert quality.check_schema(conform_source(narrow, "csv")).first().passed is True
+    rows = {r.source_format: r for r in quality.check_source_schemas({"csv": narrow, "api": full}).collect()}
+    assert rows["csv"].missing_columns == "comment_count,duration,like_count,published_at" and not rows["csv"].passed
+    assert rows["api"].passed

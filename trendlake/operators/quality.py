@@ -89,6 +89,21 @@ def check_schema(df: DataFrame, expected: Sequence[str] = SILVER_COLUMNS) -> Dat
     )
 
 
+def check_source_schemas(sources: dict[str, DataFrame], expected: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
+    """:func:`check_schema` for each source before the union, by source tag.
+
+    The union pads a column a source lacks with NULLs, so a check on unified
+    Silver alone cannot see that a source never had it; ``source_format`` is
+    not expected of a source, the union adds it.
+    """
+    wanted = [c for c in expected if c != "source_format"]
+    rows = [(tag, _sorted_csv(missing_columns(df, wanted))) for tag, df in sources.items()]
+    spark = _spark(next(iter(sources.values())))
+    schema = T.StructType([T.StructField("source_format", T.StringType()),
+                           T.StructField("missing_columns", T.StringType())])
+    return spark.createDataFrame(rows, schema).withColumn("passed", F.col("missing_columns") == "")
+
+
 def check_null_percentage(df: DataFrame, columns: Sequence[str] = ("video_id", "title", "region"),
                           max_percent: float = 5.0) -> DataFrame:
     """Per column: NULL count, rounded NULL percentage, and whether the unrounded rate is within the limit.
