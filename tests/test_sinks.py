@@ -122,3 +122,17 @@ def test_refresh_from_raw_runs_end_to_end_and_resumes(spark, scratch, root_small
     assert os.path.getmtime(marker) == stamp
     assert {s: r.row_count for s, r in again.items()} == {s: r.row_count for s, r in first.items()}
     assert glob.glob(f"{loc}/silver/json_quarantine/*.parquet")
+
+
+def test_day_range_reads_only_its_folders(spark, scratch):
+    import datetime as dt
+
+    rows = clean_rows(10)
+    rows[0]["trending_date"] = None
+    path = _fresh(scratch)
+    write_silver(silver_rows(spark, rows), path)
+    df = builds.read_silver_output(spark, path, "2026-03-02", "2026-03-03")
+    got = sorted({r.trending_date for r in df.collect()})
+    assert got == [dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [")[1].split("]")[0]

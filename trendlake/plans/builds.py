@@ -36,9 +36,23 @@ SILVER_WRITE_SCHEMA = T.StructType(
 )
 
 
-def read_silver_output(spark: SparkSession, path: str) -> DataFrame:
-    """Silver rows written by :func:`write_silver`, in canonical column order."""
-    return scan_parquet(spark, path, SILVER_WRITE_SCHEMA).select(*DATED_SILVER_COLUMNS)
+def read_silver_output(spark: SparkSession, path: str, first_day: str | None = None,
+                       last_day: str | None = None) -> DataFrame:
+    """Silver rows written by :func:`write_silver`, in canonical column order.
+
+    ``first_day`` / ``last_day`` ('yyyy-MM-dd', inclusive) keep one range of
+    trending days. The range is stated on the year / month / day folders, so
+    Spark lists and reads only the folders inside it; rows without a date
+    live in the NULL folder and are left out by any range.
+    """
+    df = scan_parquet(spark, path, SILVER_WRITE_SCHEMA)
+    if first_day is not None or last_day is not None:
+        day = F.concat_ws("-", "year", "month", "day")
+        if first_day is not None:
+            df = df.where(day >= first_day)
+        if last_day is not None:
+            df = df.where(day <= last_day)
+    return df.select(*DATED_SILVER_COLUMNS)
 
 
 def run_concurrently(steps: Mapping[str, Callable[[], object]]) -> dict[str, object]:
