@@ -98,3 +98,17 @@ def test_quality_monitor_alerts_on_null_rates(spark, scratch):
     counts = {r.source_format: r for r in spark.read.parquet(f"{out}/counts").collect()}
     assert counts["csv"].row_count == 20 and counts["csv"].null_titles == 3
     assert len(alerts) == 3
+
+
+def test_continuous_csv_stream_stopped_and_restarted(spark, scratch, root_small):
+    out = f"{scratch}/stream-csv-{uuid.uuid4().hex}"
+    raw = read_table(spark, root_small, "raw_trending_csv")
+    keyed = raw.withColumn("_o", F.unix_micros(F.col("landed_at").cast("timestamp")))
+    for path, part in _land_in_waves(keyed, "_o", f"{out}/landing"):
+        part.drop("_o").write.parquet(path)
+        q = ingest.stream_csv_to_silver(spark, f"{out}/landing/*", f"{out}/silver", f"{out}/chk",
+                                        processing_time="200 milliseconds")
+        q.processAllAvailable()
+        q.stop()
+    got = read_silver_output(spark, f"{out}/silver")
+    assert_same_rows(got.collect(), standardize.csv_rows_to_silver(raw).collect(), "csv stream")
