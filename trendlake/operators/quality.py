@@ -244,6 +244,16 @@ def quality_gate_summary(df: DataFrame, config: GateConfig = GateConfig()) -> Da
     )
 
 
+def quality_gate(df: DataFrame, config: GateConfig = GateConfig()) -> tuple[DataFrame, DataFrame]:
+    """The five checks in order (row count, schema, NULL rates, value range, source
+    coverage) as ``(details, summary)``; a failed check never stops the others.
+
+    Both frames read the same single aggregation; cache ``df`` or call
+    :func:`run_quality_gate` to evaluate the gate once and get its verdict.
+    """
+    return quality_gate_details(df, config), quality_gate_summary(df, config)
+
+
 Notifier = Callable[[str, str], None]
 
 
