@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlake.operators import gold, quality, standardize
-from trendlake.plans.workspace import fresh_database, run_dir
+from trendlake.plans.workspace import fresh_database, run_dir, shared_dir
 from trendlake.schemas import DATED_SILVER_COLUMNS, UNIFIED_SILVER_SCHEMA
 from trendlake.sinks.parquet import (
     DATE_PARTS,
@@ -182,6 +182,7 @@ def gated_gold(silver: DataFrame, database: str, location: str,
     verdict = quality.run_quality_gate(silver, config, notify)
     rebuilt = verdict.status == "PASSED"
     if rebuilt:
+        shared_dir(spark)  # the checkpoint below needs the session's shared folder
         base = gold.gold_base(silver).checkpoint(eager=True)
         builders = {
             "trending_analytics": gold.trending_from_base,
