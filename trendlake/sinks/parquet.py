@@ -1,7 +1,7 @@
 """Writers: partitioned Parquet datasets, registered tables and partition discovery.
 
-Every write replaces its target in full (static overwrite), so a rerun leaves
-no stale partition behind. Before a partitioned write the rows are rebalanced
+Every write replaces its target in full (static overwrite, whatever the
+session's default), so a rerun leaves no stale partition behind. Before a partitioned write the rows are rebalanced
 on the partition columns: Spark's adaptive execution then splits a partition
 that holds a large share of the rows into several files and merges small
 ones, instead of writing one file per partition value per task.
@@ -37,6 +37,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] =
     """Write ``df`` as Parquet at ``path``, partitioned by ``partition_cols``."""
     (_rebalanced(df, partition_cols).write.mode(mode)
      .option("compression", compression)
+     .option("partitionOverwriteMode", "static")
      .partitionBy(*partition_cols)
      .parquet(path))
 
@@ -58,6 +59,7 @@ def write_gold(gold: DataFrame, name: str, path: str, partition_col: str = "regi
     spark = gold.sparkSession
     (_rebalanced(gold, [partition_col]).write.mode("overwrite")
      .format("parquet").option("compression", "snappy").option("path", path)
+     .option("partitionOverwriteMode", "static")
      .partitionBy(partition_col)
      .saveAsTable(name))
     return spark.table(name)
