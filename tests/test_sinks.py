@@ -136,3 +136,14 @@ def test_day_range_reads_only_its_folders(spark, scratch):
     assert got == [dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_rerun_replaces_even_under_dynamic_overwrite(spark, scratch):
+    path = _fresh(scratch)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_silver(silver_rows(spark, clean_rows(10)), path)
+        write_silver(silver_rows(spark, clean_rows(1)), path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    assert builds.read_silver_output(spark, path).count() == 1
