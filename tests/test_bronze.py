@@ -105,3 +105,17 @@ def test_category_reference_files(spark, scratch):
 
     rows = category_reference_load(read_category_reference(spark, path)).collect()
     assert [tuple(r) for r in rows] == [(1, "Film", 2, True)]
+
+
+def test_landing_time_is_utc_whatever_the_session_zone(spark, scratch):
+    path = _fresh(scratch, "tz")
+    os.makedirs(f"{path}/region=us")
+    with open(f"{path}/region=us/a.jsonl", "w") as fh:
+        fh.write('{"video_id": "x"}\n')
+    utc = read_bronze_json(spark, path).first().landed_at
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = read_bronze_json(spark, path).first().landed_at
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other

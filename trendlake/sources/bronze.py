@@ -15,9 +15,13 @@ from trendlake.schemas import API_DOCUMENT_SCHEMA, CATEGORY_REF_SCHEMA, RAW_CSV_
 
 
 def _with_file_facts(df: DataFrame, file_col: str = "source_file", time_col: str = "landed_at") -> DataFrame:
+    # The modification time is an instant; landing times are kept as UTC wall
+    # clock without zone, whatever the session's time zone.
+    session_tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return df.withColumns({
         file_col: F.col("_metadata.file_path"),
-        time_col: F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+        time_col: F.convert_timezone(F.lit(session_tz), F.lit("UTC"), modified),
     })
 
 
