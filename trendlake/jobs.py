@@ -76,6 +76,7 @@ JOBS = {
     "source_coverage_counts": reports.source_coverage_counts,
     "region_coverage": reports.region_coverage,
     "repeated_ids_by_day": reports.repeated_ids_by_day,
+    "video_trending_spans": reports.video_trending_spans,
     "region_case_variants": reports.region_case_variants,
     "channel_name_variants": reports.channel_name_variants,
     "channel_rollup_normalised": reports.channel_rollup_normalised,

@@ -220,3 +220,17 @@ def channel_rollup_normalised(df: DataFrame) -> DataFrame:
                  F.count_distinct("video_id").alias("total_videos"),
                  F.sum("view_count").alias("total_views"),
                  F.max("view_count").alias("peak_views")))
+
+
+def video_trending_spans(df: DataFrame) -> DataFrame:
+    """How long videos trend: per (video, region), the first and last trending day,
+    the distinct days in between that it was seen, its sightings, peak views and
+    sources. Rows without a video id are left out; NULL days do not count as days."""
+    return (df.where(F.col("video_id").isNotNull())
+            .groupBy("video_id", "region")
+            .agg(F.min("trending_date").alias("first_trending_date"),
+                 F.max("trending_date").alias("last_trending_date"),
+                 F.count_distinct("trending_date").alias("trending_days"),
+                 _rows().alias("sightings"),
+                 F.max("view_count").alias("peak_views"),
+                 F.count_distinct("source_format").alias("sources")))

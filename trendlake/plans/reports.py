@@ -139,6 +139,11 @@ def repeated_ids_by_day(spark: SparkSession, root: str) -> DataFrame:
     return profiling.repeated_ids_by_day(_u(spark, root))
 
 
+def video_trending_spans(spark: SparkSession, root: str) -> DataFrame:
+    """How long each video trends in each region: first and last day, days seen, peak views."""
+    return profiling.video_trending_spans(_u(spark, root))
+
+
 def region_case_variants(spark: SparkSession, root: str) -> DataFrame:
     """Regions stored in several spellings."""
     return profiling.region_case_variants(_u(spark, root))
