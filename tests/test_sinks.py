@@ -147,3 +147,16 @@ def test_rerun_replaces_even_under_dynamic_overwrite(spark, scratch):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     assert builds.read_silver_output(spark, path).count() == 1
+
+
+def test_empty_inputs_write_and_read_back_empty(spark, scratch):
+    from trendlake.plans.workspace import fresh_database
+
+    empty = silver_rows(spark, [])
+    path = _fresh(scratch)
+    write_silver(empty, path)
+    assert builds.read_silver_output(spark, path).count() == 0
+    back = write_gold(gold.trending_analytics(empty), f"{fresh_database(spark, 'empty', f'{path}-c')}.t", f"{path}-g")
+    assert back.count() == 0
+    counts = {r.table_name: r.row_count for r in gold.gold_row_counts(gold.all_gold(empty)).collect()}
+    assert counts == {"trending_analytics": 0, "channel_analytics": 0, "category_analytics": 0}
