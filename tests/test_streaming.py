@@ -112,3 +112,20 @@ def test_continuous_csv_stream_stopped_and_restarted(spark, scratch, root_small)
         q.stop()
     got = read_silver_output(spark, f"{out}/silver")
     assert_same_rows(got.collect(), standardize.csv_rows_to_silver(raw).collect(), "csv stream")
+
+
+def test_csv_files_stream_with_region_folders(spark, scratch, root_small):
+    from trendlake.schemas import RAW_CSV_TEXT_FIELDS
+
+    out = f"{scratch}/stream-csvfiles-{uuid.uuid4().hex}"
+    raw = read_table(spark, root_small, "raw_trending_csv")
+    keyed = raw.withColumn("_o", F.unix_micros(F.col("landed_at").cast("timestamp")))
+    for i, (_, part) in enumerate(_land_in_waves(keyed, "_o", f"{out}/unused")):
+        (part.select(*RAW_CSV_TEXT_FIELDS, "region").write.mode("append").partitionBy("region")
+         .option("header", True).option("escape", '"').option("quoteAll", True).csv(f"{out}/landing"))
+        q = ingest.stream_csv_files_to_silver(spark, f"{out}/landing", f"{out}/silver", f"{out}/chk",
+                                              available_now=True)
+        q.awaitTermination()
+        assert q.exception() is None
+    got = read_silver_output(spark, f"{out}/silver")
+    assert_same_rows(got.collect(), standardize.csv_rows_to_silver(raw).collect(), "csv files stream")
