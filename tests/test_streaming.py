@@ -129,3 +129,26 @@ def test_csv_files_stream_with_region_folders(spark, scratch, root_small):
         assert q.exception() is None
     got = read_silver_output(spark, f"{out}/silver")
     assert_same_rows(got.collect(), standardize.csv_rows_to_silver(raw).collect(), "csv files stream")
+
+
+def test_json_files_stream_keeps_line_numbers(spark, scratch):
+    import os
+
+    out = f"{scratch}/stream-jsonfiles-{uuid.uuid4().hex}"
+    os.makedirs(f"{out}/landing/region=jp")
+    # Made-up landed lines for the test: two valid records around an empty line.
+    with open(f"{out}/landing/region=jp/w00.jsonl", "w") as fh:
+        fh.write('{"video_id": "a1", "view_count": 5}\n\n{"video_id": "a2", "view_count": "7"}\n')
+    lines = ingest.read_landing_json_files(spark, f"{out}/landing")
+    q = (lines.writeStream.format("parquet").option("path", f"{out}/lines")
+         .option("checkpointLocation", f"{out}/chk").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r.line_no, r.region, r.body) for r in spark.read.parquet(f"{out}/lines").collect())
+    assert got == [(1, "jp", '{"video_id": "a1", "view_count": 5}'), (2, "jp", ""),
+                   (3, "jp", '{"video_id": "a2", "view_count": "7"}')]
+    for q in ingest.stream_json_to_silver(spark, f"{out}/landing", f"{out}/silver", f"{out}/bad", f"{out}/chk2",
+                                          available_now=True, json_files=True):
+        q.awaitTermination()
+    assert sorted((r.video_id, r.view_count) for r in read_silver_output(spark, f"{out}/silver").collect()) == [
+        ("a1", 5), ("a2", 7)]
+    assert [r.line_no for r in scan_parquet(spark, f"{out}/bad", RAW_JSON_SCHEMA).collect()] == [2]
