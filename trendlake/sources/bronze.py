@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from trendlake.schemas import API_DOCUMENT_SCHEMA, CATEGORY_REF_SCHEMA, RAW_CSV_FILE_SCHEMA
 
 
-def _with_file_facts(df: DataFrame, file_col: str = "source_file", time_col: str = "landed_at") -> DataFrame:
+def with_file_facts(df: DataFrame, file_col: str = "source_file", time_col: str = "landed_at") -> DataFrame:
+    """Adds each row's source file and when that file landed (UTC wall clock, no zone)."""
     # The modification time is an instant; landing times are kept as UTC wall
     # clock without zone, whatever the session's time zone.
     session_tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
@@ -36,7 +37,17 @@ def read_bronze_csv(spark: SparkSession, root: str, schema: StructType = RAW_CSV
           .option("mode", "PERMISSIVE")
           .option("basePath", root)
           .csv(root))
-    return _with_file_facts(df)
+    return with_file_facts(df)
+
+
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """Whole files (``value``, with ``source_file``, ``region``, ``landed_at``) as one row
+    per line: ``source_file``, ``line_no`` (1-based), ``region``, ``landed_at``, ``body``.
+    A final line break ends the last line; it does not start an empty one."""
+    lines = files.select("source_file", "region", "landed_at",
+                         F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), r"\r?\n")).alias("pos", "body"))
+    return lines.select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "region",
+                        "landed_at", "body")
 
 
 def read_bronze_json(spark: SparkSession, root: str, with_line_numbers: bool = True) -> DataFrame:
@@ -49,12 +60,8 @@ def read_bronze_json(spark: SparkSession, root: str, with_line_numbers: bool = T
     files are split freely and ``line_no`` is NULL.
     """
     if with_line_numbers:
-        files = _with_file_facts(spark.read.option("basePath", root).text(root, wholetext=True))
-        lines = files.select("source_file", "region", "landed_at",
-                             F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), r"\r?\n")).alias("pos", "body"))
-        return lines.select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "region",
-                            "landed_at", "body")
-    lines = _with_file_facts(spark.read.option("basePath", root).text(root))
+        return numbered_lines(with_file_facts(spark.read.option("basePath", root).text(root, wholetext=True)))
+    lines = with_file_facts(spark.read.option("basePath", root).text(root))
     return lines.select("source_file", F.lit(None).cast("bigint").alias("line_no"), "region", "landed_at",
                         F.col("value").alias("body"))
 
@@ -66,7 +73,7 @@ def read_bronze_api(spark: SparkSession, root: str, schema: StructType = API_DOC
     the file path, so a page keeps its id across reruns.
     """
     docs = spark.read.schema(schema).option("multiLine", True).json(root)
-    docs = _with_file_facts(docs, "source_file", "stored_at")
+    docs = with_file_facts(docs, "source_file", "stored_at")
     return docs.withColumn("response_id", F.xxhash64("source_file"))
 
 
