@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.functions.parsing import region_key, strip_ws
+from trendlake.functions.stats import percent_of, round_half_up
+
 # Views above this count are implausible for a single video.
 EXTREME_VIEWS = 50_000_000_000
 
@@ -138,8 +141,6 @@ def region_coverage(df: DataFrame) -> DataFrame:
 
 def null_percentage_by_source(df: DataFrame, columns=("video_id", "title", "region"), max_percent: float = 5.0) -> DataFrame:
     """NULL rates per source and column, to find which source breaks the NULL check."""
-    from trendlake.functions.stats import percent_of, round_half_up
-
     counts = df.groupBy("source_format").agg(
         _rows().alias("row_count"), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]
     )
@@ -181,8 +182,6 @@ def repeated_ids_by_day(df: DataFrame) -> DataFrame:
 
 def region_case_variants(df: DataFrame) -> DataFrame:
     """Regions stored in more than one spelling (case or white space)."""
-    from trendlake.functions.parsing import region_key
-
     g = (df.where(F.col("region").isNotNull())
          .withColumn("region_norm", region_key("region"))
          .groupBy("region_norm")
@@ -194,8 +193,6 @@ def region_case_variants(df: DataFrame) -> DataFrame:
 
 def channel_name_variants(df: DataFrame) -> DataFrame:
     """Channels whose stored names differ only by case or surrounding white space."""
-    from trendlake.functions.parsing import strip_ws
-
     return (df.where(F.col("channel_title").isNotNull())
             .withColumn("channel_norm", F.lower(strip_ws("channel_title")))
             .groupBy("channel_norm")
@@ -211,8 +208,6 @@ def channel_rollup_normalised(df: DataFrame) -> DataFrame:
     'Zor ' count as one channel; ``spellings`` tells how many stored names
     were merged. NULL channels form their own group.
     """
-    from trendlake.functions.parsing import strip_ws
-
     return (df.withColumn("channel_norm", F.lower(strip_ws("channel_title")))
             .groupBy("channel_norm", "region")
             .agg(F.count_distinct("channel_title").alias("spellings"),
