@@ -74,3 +74,21 @@ def test_global_limit_can_drop_later_regions(edge):
 def test_top_n_per_region_keeps_null_region(edge):
     rows = rankings.top_channels_per_region(gold.channel_analytics(edge), n=1).collect()
     assert sorted((r.region or "", r.channel_title) for r in rows) == [("", "c3"), ("in", "c3"), ("us", "c1")]
+
+
+def test_union_keeps_every_source_row(spark, root_mid):
+    from trendlake.sources import read_table, unified_silver
+
+    u = unified_silver(spark, root_mid)
+    per_source = {r.source_format: r.row_count for r in profiling.rows_by_source(u).collect()}
+    assert per_source == {"csv": read_table(spark, root_mid, "silver_csv").count(),
+                          "json": read_table(spark, root_mid, "silver_json").count(),
+                          "api": read_table(spark, root_mid, "silver_api").count()}
+
+
+def test_gold_sums_match_silver_on_real_tables(spark, root_mid):
+    from trendlake.sources import unified_silver
+
+    u = unified_silver(spark, root_mid)
+    rows = gold.gold_consistency(u, gold.all_gold(u)).collect()
+    assert len(rows) == 3 and all(r.rows_match and r.views_match for r in rows)
