@@ -29,3 +29,16 @@ def test_bounds_hold_for_every_group(spark, root_mid):
             assert r.total_rows == r.exact_rows
             for m in measures:
                 assert within(r[m], r[f"exact_{m}"]), (keys, r)
+
+
+def test_daily_sketches_merge_over_a_range(spark, root_mid):
+    u = unified_silver(spark, root_mid)
+    sketches = gold.daily_video_sketches(u)
+    got = {r.region: r for r in gold.unique_videos_between(sketches, "2026-03-01", "2026-05-31").collect()}
+    in_range = u.where((F.col("trending_date") >= "2026-03-01") & (F.col("trending_date") <= "2026-05-31"))
+    exact = {r.region: r for r in in_range.groupBy("region").agg(F.count_distinct("video_id").alias("e"),
+                                                                 F.count(F.lit(1)).alias("n")).collect()}
+    assert set(got) == set(exact)
+    for region, r in got.items():
+        assert r.total_rows == exact[region].n
+        assert within(r.approx_unique_videos, exact[region].e), region

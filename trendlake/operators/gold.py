@@ -150,36 +150,76 @@ def daily_region_summary(df: DataFrame) -> DataFrame:
     )
 
 
-# Relative standard deviation of the HyperLogLog++ sketches behind the
-# approximate summaries. 1% keeps every group well inside a 5% error bound
-# (five standard deviations) at about 13 KB of sketch per group and task.
-APPROX_RSD = 0.01
+# Size of the HyperLogLog sketches behind the approximate summaries: 2^14
+# buckets, a relative standard error of about 0.8%, which keeps every group
+# well inside a 5% error bound (six standard errors). The sketches stay in a
+# compact sparse form, exact in practice, while a group is small, and grow to
+# at most 16 KB only for groups with many distinct values, so millions of small
+# (channel, region) groups stay cheap.
+SKETCH_LG_K = 14
 
 
-def approx_trending_analytics(df: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def _sketch(col: str, lg_k: int) -> F.Column:
+    return F.hll_sketch_agg(col, lg_k)
+
+
+def _estimate(sketch: F.Column) -> F.Column:
+    return F.hll_sketch_estimate(sketch).cast("bigint")
+
+
+def approx_trending_analytics(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Regional summary with sketch-based distinct counts: one pass, no distinct shuffle."""
     return df.groupBy("region").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.sum("view_count").alias("total_views"),
-        F.approx_count_distinct("video_id", rsd).alias("approx_unique_videos"),
-        F.approx_count_distinct("channel_title", rsd).alias("approx_unique_channels"),
+        _estimate(_sketch("video_id", lg_k)).alias("approx_unique_videos"),
+        _estimate(_sketch("channel_title", lg_k)).alias("approx_unique_channels"),
     )
 
 
-def approx_channel_analytics(df: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_channel_analytics(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Channel-region summary with a sketch-based distinct video count."""
     return df.groupBy("channel_title", "region").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.sum("view_count").alias("total_views"),
-        F.approx_count_distinct("video_id", rsd).alias("approx_total_videos"),
+        _estimate(_sketch("video_id", lg_k)).alias("approx_total_videos"),
     )
 
 
-def approx_daily_unique_videos(df: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Distinct videos per (trending day, region), estimated by sketches."""
+def daily_video_sketches(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per (trending day, region): rows and a mergeable sketch of the distinct videos.
+
+    Stored once per day, the sketches answer distinct-video questions over
+    any range of days without reading Silver again (:func:`unique_videos_between`).
+    """
     return df.groupBy("trending_date", "region").agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.approx_count_distinct("video_id", rsd).alias("approx_unique_videos"),
+        _sketch("video_id", lg_k).alias("video_sketch"),
+    )
+
+
+def approx_daily_unique_videos(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct videos per (trending day, region), estimated from the daily sketches."""
+    return daily_video_sketches(df, lg_k).select(
+        "trending_date", "region", "total_rows", _estimate(F.col("video_sketch")).alias("approx_unique_videos"),
+    )
+
+
+def unique_videos_between(sketches: DataFrame, first_day=None, last_day=None) -> DataFrame:
+    """Per region, distinct videos over a range of days, merged from daily sketches.
+
+    ``sketches`` is the output of :func:`daily_video_sketches` (or a stored
+    copy of it); days are inclusive, ``None`` leaves a side open, and undated
+    rows belong to no range.
+    """
+    days = sketches
+    if first_day is not None:
+        days = days.where(F.col("trending_date") >= F.lit(first_day).cast("date"))
+    if last_day is not None:
+        days = days.where(F.col("trending_date") <= F.lit(last_day).cast("date"))
+    return days.groupBy("region").agg(
+        F.sum("total_rows").cast("bigint").alias("total_rows"),
+        _estimate(F.hll_union_agg("video_sketch", True)).alias("approx_unique_videos"),
     )
 
 
