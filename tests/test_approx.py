@@ -42,3 +42,14 @@ def test_daily_sketches_merge_over_a_range(spark, root_mid):
     for region, r in got.items():
         assert r.total_rows == exact[region].n
         assert within(r.approx_unique_videos, exact[region].e), region
+
+
+def test_monthly_rollup_of_daily_sketches(spark, root_mid):
+    u = unified_silver(spark, root_mid)
+    got = gold.approx_monthly_unique_videos(gold.daily_video_sketches(u))
+    exact = (u.groupBy(F.trunc("trending_date", "month").alias("trending_month"), "region")
+             .agg(F.count_distinct("video_id").alias("e"), F.count(F.lit(1)).alias("n")))
+    joined = got.join(exact, [got.trending_month.eqNullSafe(exact.trending_month), got.region.eqNullSafe(exact.region)])
+    rows = joined.collect()
+    assert len(rows) == got.count() == exact.count()
+    assert all(r.total_rows == r.n and within(r.approx_unique_videos, r.e) for r in rows)

@@ -86,4 +86,5 @@ JOBS = {
     "approx_trending_analytics": reports.approx_trending_analytics,
     "approx_channel_analytics": reports.approx_channel_analytics,
     "approx_daily_unique_videos": reports.approx_daily_unique_videos,
+    "approx_monthly_unique_videos": reports.approx_monthly_unique_videos,
 }

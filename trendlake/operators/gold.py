@@ -205,6 +205,18 @@ def approx_daily_unique_videos(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFr
     )
 
 
+def approx_monthly_unique_videos(sketches: DataFrame) -> DataFrame:
+    """Distinct videos per (trending month, region), merged from daily sketches.
+
+    Months are the first day of each month; undated rows form their own
+    group. Only the small daily sketches are read, never Silver.
+    """
+    return sketches.groupBy(F.trunc("trending_date", "month").alias("trending_month"), "region").agg(
+        F.sum("total_rows").cast("bigint").alias("total_rows"),
+        _estimate(F.hll_union_agg("video_sketch", True)).alias("approx_unique_videos"),
+    )
+
+
 def unique_videos_between(sketches: DataFrame, first_day=None, last_day=None) -> DataFrame:
     """Per region, distinct videos over a range of days, merged from daily sketches.
 

@@ -275,6 +275,11 @@ def approx_channel_analytics(spark: SparkSession, root: str) -> DataFrame:
     return gold.approx_channel_analytics(_u(spark, root))
 
 
+def approx_monthly_unique_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct videos per trending month and region, merged from daily sketches."""
+    return gold.approx_monthly_unique_videos(gold.daily_video_sketches(_u(spark, root)))
+
+
 def approx_daily_unique_videos(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based distinct videos per trending day and region."""
     return gold.approx_daily_unique_videos(_u(spark, root))
