@@ -109,9 +109,11 @@ def test_refresh_from_raw_runs_end_to_end_and_resumes(spark, scratch, root_small
     from trendlake.sources import read_table
 
     loc = _fresh(scratch)
-    raw = {n: read_table(spark, root_small, n) for n in ("raw_trending_csv", "raw_trending_json", "raw_api_responses")}
+    raw = {n: read_table(spark, root_small, n)
+           for n in ("raw_trending_csv", "raw_trending_json", "raw_api_responses", "category_ref")}
     first = {r.step: r for r in builds.refresh_from_raw(raw, loc, fresh_database(spark, "e2e", f"{loc}/c1")).collect()}
     assert first["silver_csv"].row_count == raw["raw_trending_csv"].count()
+    assert first["category_lookup"].row_count == raw["category_ref"].select("category_id").distinct().count()
     assert {r.status for s, r in first.items() if s.endswith("_analytics")} <= {"REBUILT", "SKIPPED_FAILED"}
     import glob
     import os

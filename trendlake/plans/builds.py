@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.operators import gold, quality, standardize
+from trendlake.operators import enrich, gold, quality, standardize
 from trendlake.plans.workspace import fresh_database, run_dir, shared_dir
 from trendlake.schemas import DATED_SILVER_COLUMNS, UNIFIED_SILVER_SCHEMA
 from trendlake.sinks.parquet import (
@@ -225,14 +225,16 @@ def refresh_from_raw(raw: Mapping[str, DataFrame], location: str, database: str,
     """Raw landed data to Silver, the quality gate, then Gold when the gate passes.
 
     ``raw`` holds ``raw_trending_csv``, ``raw_trending_json`` and
-    ``raw_api_responses``. Every step replaces its output in full, so a rerun
-    after a failure repeats no partial work; with ``resume`` a Silver step whose
-    output was already committed in ``location`` is not redone. Returns one row
-    per step with its rows and status.
+    ``raw_api_responses``, and optionally ``category_ref``, which becomes the
+    category lookup (one row per id) beside Silver. Every step replaces its
+    output in full, so a rerun after a failure repeats no partial work; with
+    ``resume`` a Silver step whose output was already committed in ``location``
+    is not redone. Returns one row per step with its rows and status.
     """
     spark = next(iter(raw.values())).sparkSession
     paths = {"csv": f"{location}/silver/silver_csv", "json": f"{location}/silver/silver_json",
              "api": f"{location}/silver/silver_api"}
+    lookup_path = f"{location}/silver/category_lookup"
     steps = []
 
     def csv_step():
@@ -247,12 +249,19 @@ def refresh_from_raw(raw: Mapping[str, DataFrame], location: str, database: str,
     def api_step():
         write_silver(standardize.api_pages_to_silver(raw["raw_api_responses"]), paths["api"])
 
+    def lookup_step():
+        write_partitioned(enrich.category_reference_load(raw["category_ref"]), lookup_path)
+
     pending = {tag: step for tag, step in (("csv", csv_step), ("json", json_step), ("api", api_step))
                if not (resume and _committed(spark, paths[tag]))}
+    if "category_ref" in raw and not (resume and _committed(spark, lookup_path)):
+        pending["lookup"] = lookup_step
     run_concurrently(pending)
     sources = {tag: read_silver_output(spark, p).drop("source_format") for tag, p in paths.items()}
     for tag, df in sources.items():
         steps.append((f"silver_{tag}", df.count(), "WRITTEN"))
+    if "category_ref" in raw:
+        steps.append(("category_lookup", spark.read.parquet(lookup_path).count(), "WRITTEN"))
     silver = unify_sources(sources)
     outcome = gated_gold(silver, database, f"{location}/gold", config, notify).collect()
     for r in outcome:
@@ -266,6 +275,7 @@ def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Raw landed tables of a table root to Silver, the gate, and Gold when it passes."""
     out = run_dir(spark, "end_to_end_refresh")
     db = fresh_database(spark, "gold", f"{out}/catalog")
-    raw = {n: read_table(spark, root, n) for n in ("raw_trending_csv", "raw_trending_json", "raw_api_responses")}
+    raw = {n: read_table(spark, root, n)
+           for n in ("raw_trending_csv", "raw_trending_json", "raw_api_responses", "category_ref")}
     return refresh_from_raw(raw, out, db)
 
