@@ -268,9 +268,10 @@ def json_quarantine_summary(raw: DataFrame) -> DataFrame:
     kind = (F.when(is_blank("body"), "empty")
             .when(body.startswith("{") | F.try_parse_json("body").isNull(), "invalid_json")
             .otherwise("not_object"))
+    # A landed file sits in one region folder, so (file, region) is the file's
+    # key; grouping on both keeps the aggregation hash-based (no sort of lines).
     parsed = with_json_object(raw).withColumn("_kind", F.when(F.col("_obj").isNull(), kind))
-    per_file = parsed.groupBy("source_file").agg(
-        F.min(region_key("region")).alias("region"),
+    per_file = parsed.groupBy("source_file", region_key("region").alias("region")).agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(F.col("_kind") == "empty").alias("empty_lines"),
         F.count_if(F.col("_kind") == "invalid_json").alias("invalid_json_lines"),

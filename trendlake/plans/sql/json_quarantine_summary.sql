@@ -6,11 +6,11 @@ WITH k AS (
               ELSE 'not_object' END AS kind
   FROM raw_trending_json
 ), f AS (
-  SELECT source_file, min(region) AS region, count(*) AS total_lines,
+  SELECT source_file, region, count(*) AS total_lines,
          count(*) FILTER (WHERE kind = 'empty') AS empty_lines,
          count(*) FILTER (WHERE kind = 'invalid_json') AS invalid_json_lines,
          count(*) FILTER (WHERE kind = 'not_object') AS not_object_lines
-  FROM k GROUP BY source_file
+  FROM k GROUP BY source_file, region
 )
 SELECT *, empty_lines + invalid_json_lines + not_object_lines AS bad_lines
 FROM f
