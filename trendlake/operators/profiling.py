@@ -139,7 +139,8 @@ def region_coverage(df: DataFrame) -> DataFrame:
     return df.groupBy("region").agg(_rows().alias("row_count")).orderBy(*_asc("region"))
 
 
-def null_percentage_by_source(df: DataFrame, columns=("video_id", "title", "region"), max_percent: float = 5.0) -> DataFrame:
+def null_percentage_by_source(df: DataFrame, columns=("video_id", "title", "region"),
+                              max_percent: float = 5.0) -> DataFrame:
     """NULL rates per source and column, to find which source breaks the NULL check."""
     counts = df.groupBy("source_format").agg(
         _rows().alias("row_count"), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]
@@ -188,7 +189,8 @@ def region_case_variants(df: DataFrame) -> DataFrame:
          .agg(F.collect_set("region").alias("_s"), _rows().alias("row_count"),
               F.count_if(F.col("region") != F.col("region_norm")).alias("variant_rows"))
          .where(F.size("_s") >= 2))
-    return g.select("region_norm", F.array_join(F.array_sort("_s"), ",").alias("spellings"), "row_count", "variant_rows")
+    spellings = F.array_join(F.array_sort("_s"), ",").alias("spellings")
+    return g.select("region_norm", spellings, "row_count", "variant_rows")
 
 
 def channel_name_variants(df: DataFrame) -> DataFrame:

@@ -200,7 +200,8 @@ def _check_array(missing_cols: list[str], config: GateConfig) -> Column:
         entry("null_percentage", nulls_ok,
               F.when(rows == 0, F.lit("no rows, so NULL rates cannot be computed"))
               .when(nulls_ok, F.concat(F.lit(f"NULL rates within {config.max_null_percent}%: "), rates))
-              .otherwise(F.concat(F.lit(f"NULL rate above {config.max_null_percent}% in at least one column: "), rates))),
+              .otherwise(F.concat(F.lit(f"NULL rate above {config.max_null_percent}% in at least one column: "),
+                                  rates))),
         entry("value_range", range_ok,
               F.when(range_ok, F.lit(f"no {config.range_column} below {config.range_minimum}"))
               .otherwise(F.format_string(f"%d rows with {config.range_column} below {config.range_minimum}",

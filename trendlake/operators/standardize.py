@@ -215,7 +215,8 @@ def csv_unparseable_values(raw: DataFrame) -> DataFrame:
         aggs.append(F.count_if(~blank & rule(name).isNull()).alias(f"{name}__bad"))
     counts = raw.agg(*aggs)
     per_field = F.array(*[
-        F.struct(F.lit(n).alias("field"), F.col(f"{n}__empty").alias("empty_rows"), F.col(f"{n}__bad").alias("bad_rows"))
+        F.struct(F.lit(n).alias("field"), F.col(f"{n}__empty").alias("empty_rows"),
+                 F.col(f"{n}__bad").alias("bad_rows"))
         for n in CSV_TYPED_FIELDS
     ])
     return counts.select("total_rows", F.inline(per_field)).select("field", "empty_rows", "bad_rows", "total_rows")

@@ -21,7 +21,8 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "trendlake", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str = "trendlake", master: str | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf``; ``master`` only for local runs."""
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -22,7 +22,8 @@ from trendlake.sources.silver import unify_sources
 from trendlake.streaming.ingest import MAX_FILES_PER_TRIGGER, read_landing
 
 
-def silver_stream(spark: SparkSession, landing: Mapping[str, str], max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def silver_stream(spark: SparkSession, landing: Mapping[str, str],
+                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Unified Silver as one stream: ``landing`` maps Silver table names to landing folders."""
     return unify_sources({SILVER_SOURCES[name]: read_landing(spark, path, SILVER_SOURCE_SCHEMA, max_files_per_trigger)
                           for name, path in landing.items()})
@@ -56,7 +57,8 @@ def _publish(table_path: str):
     return publish
 
 
-def _start(result: DataFrame, handler, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+def _start(result: DataFrame, handler, checkpoint: str, available_now: bool,
+           processing_time: str | None) -> StreamingQuery:
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(handler)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -81,7 +83,8 @@ def null_rate_alerts(counts: DataFrame, max_percent: float = ALERT_NULL_PERCENT)
     """Sources whose NULL rate of id, title or region is above ``max_percent``."""
     rates = {c: percent_of(F.col(f"null_{c}s"), F.col("row_count")) for c in ("video_id", "title", "region")}
     over = F.filter(F.array(*[F.when(r > max_percent, F.lit(c)) for c, r in rates.items()]), lambda x: x.isNotNull())
-    return counts.select("source_format", "row_count", F.array_join(over, ",").alias("columns")).where(F.col("columns") != "")
+    flagged = counts.select("source_format", "row_count", F.array_join(over, ",").alias("columns"))
+    return flagged.where(F.col("columns") != "")
 
 
 def stream_quality_monitor(spark: SparkSession, landing: Mapping[str, str], counts_path: str, checkpoint: str,
