@@ -92,3 +92,29 @@ def test_gold_sums_match_silver_on_real_tables(spark, root_mid):
     u = unified_silver(spark, root_mid)
     rows = gold.gold_consistency(u, gold.all_gold(u)).collect()
     assert len(rows) == 3 and all(r.rows_match and r.views_match for r in rows)
+
+
+def test_rank_gold_on_any_measure(edge):
+    channels = gold.channel_analytics(edge)
+    rows = rankings.rank_gold(channels, "peak_views", ["channel_title", "region"], 2).collect()
+    assert [(r.channel_title, r.region, r.rank_no) for r in rows] == [("c3", "in", 1), ("c1", "in", 2)]
+    every = rankings.rank_gold(channels, ["total_videos", "total_rows"], ["channel_title", "region"]).collect()
+    assert [r.rank_no for r in every] == list(range(1, 7))
+    assert (every[0].channel_title, every[0].region) == ("c1", "us")
+
+
+def test_handle_nulls_drop_and_fill(edge):
+    from trendlake.operators import cleaning
+
+    out = cleaning.handle_nulls(edge, drop=["region"], fill={"view_count": 0, "title": ""})
+    assert out.count() == 9
+    assert out.where("view_count IS NULL OR title IS NULL").count() == 0
+
+
+def test_scan_by_table_name_and_global_view(spark, edge):
+    from trendlake.sources import publish_view, scan_parquet
+
+    view = publish_view(edge, "edge_unified_global", global_view=True)
+    assert view.count() == 10
+    publish_view(edge, "edge_unified")
+    assert scan_parquet(spark, "edge_unified").count() == 10
