@@ -77,7 +77,7 @@ def test_api_documents_flatten_to_items(spark, scratch):
     os.makedirs(path)
     # Made-up stored API pages for the test: one with an item lacking id and counts, one empty.
     docs = [
-        {"region": " US", "items": [
+        {"region": " US", "fetched_at": "2026-04-02T10:00:00Z", "page_token": "p1", "items": [
             {"id": "v1", "info": {"title": " T ", "channel_title": "C", "category_id": "24",
                                   "published_at": "2026-01-01T00:00:00Z", "duration": "PT1M"},
              "counts": {"views": "10", "comments": "1"}},
@@ -87,11 +87,13 @@ def test_api_documents_flatten_to_items(spark, scratch):
     for i, d in enumerate(docs):
         with open(f"{path}/page{i}.json", "w") as fh:
             json.dump(d, fh, indent=2)
-    pages = read_bronze_api(spark, path).withColumn("fetched_at", F.col("stored_at"))
+    pages = read_bronze_api(spark, path)
     rows = standardize.api_pages_to_silver(pages).orderBy(F.col("video_id").asc_nulls_last()).collect()
     assert [(r.video_id, r.title, r.view_count, r.like_count, r.region) for r in rows] == [
         ("v1", "T", 10, None, "us"), (None, None, None, None, "us")]
     assert standardize.api_empty_responses(pages).count() == 1
+    import datetime as dt
+    assert {r.trending_date for r in rows} == {dt.date(2026, 4, 2)}
 
 
 def test_category_reference_files(spark, scratch):

@@ -152,3 +152,24 @@ def test_json_files_stream_keeps_line_numbers(spark, scratch):
     assert sorted((r.video_id, r.view_count) for r in read_silver_output(spark, f"{out}/silver").collect()) == [
         ("a1", 5), ("a2", 7)]
     assert [r.line_no for r in scan_parquet(spark, f"{out}/bad", RAW_JSON_SCHEMA).collect()] == [2]
+
+
+def test_api_documents_stream(spark, scratch):
+    import json
+    import os
+
+    out = f"{scratch}/stream-apidocs-{uuid.uuid4().hex}"
+    os.makedirs(f"{out}/landing")
+    # Made-up stored API documents for the test.
+    for i in range(2):
+        doc = {"region": "GB", "fetched_at": f"2026-06-0{i + 1}T08:00:00Z", "page_token": f"t{i}",
+               "items": [{"id": f"v{i}", "info": {"title": f"T{i}"}, "counts": {"views": str(10 + i)}}]}
+        with open(f"{out}/landing/page{i}.json", "w") as fh:
+            json.dump(doc, fh, indent=1)
+        q = ingest.stream_api_to_silver(spark, f"{out}/landing", f"{out}/silver", f"{out}/chk",
+                                        available_now=True, api_documents=True)
+        q.awaitTermination()
+        assert q.exception() is None
+    rows = sorted((r.video_id, r.view_count, r.region, str(r.trending_date))
+                  for r in read_silver_output(spark, f"{out}/silver").collect())
+    assert rows == [("v0", 10, "gb", "2026-06-01"), ("v1", 11, "gb", "2026-06-02")]

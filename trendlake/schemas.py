@@ -148,10 +148,13 @@ RAW_API_SCHEMA = T.StructType(
     ]
 )
 
-# Shape of one stored API document as the fetcher writes it to storage.
+# Shape of one stored API document as the fetcher writes it to storage; the
+# fetch time ('yyyy-MM-ddTHH:mm:ss[.fraction]Z') and page token may be absent.
 API_DOCUMENT_SCHEMA = T.StructType(
     [
         T.StructField("region", T.StringType()),
+        T.StructField("fetched_at", T.StringType()),
+        T.StructField("page_token", T.StringType()),
         T.StructField("items", T.ArrayType(API_ITEM_SCHEMA)),
     ]
 )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trendlake.functions.parsing import utc_timestamp
 from trendlake.schemas import API_DOCUMENT_SCHEMA, CATEGORY_REF_SCHEMA, RAW_CSV_FILE_SCHEMA
 
 
@@ -66,15 +67,25 @@ def read_bronze_json(spark: SparkSession, root: str, with_line_numbers: bool = T
                         F.col("value").alias("body"))
 
 
-def read_bronze_api(spark: SparkSession, root: str, schema: StructType = API_DOCUMENT_SCHEMA) -> DataFrame:
-    """Stored API responses, one JSON document per file, as one row per page.
+def api_pages(docs: DataFrame) -> DataFrame:
+    """Stored API documents (with file facts) in the shape of landed API pages.
 
-    ``stored_at`` is when the file landed; ``response_id`` is a stable hash of
-    the file path, so a page keeps its id across reruns.
+    ``stored_at`` is when the file landed; ``fetched_at`` comes from the
+    document, or is the storing time when the document has none;
+    ``response_id`` is a stable hash of the file path, so a page keeps its id
+    across reruns.
     """
-    docs = spark.read.schema(schema).option("multiLine", True).json(root)
-    docs = with_file_facts(docs, "source_file", "stored_at")
-    return docs.withColumn("response_id", F.xxhash64("source_file"))
+    facts = with_file_facts(docs, "source_file", "stored_at")
+    return facts.select(
+        F.xxhash64("source_file").alias("response_id"), "region",
+        F.coalesce(utc_timestamp("fetched_at"), F.col("stored_at")).alias("fetched_at"),
+        "stored_at", "page_token", "items", "source_file",
+    )
+
+
+def read_bronze_api(spark: SparkSession, root: str, schema: StructType = API_DOCUMENT_SCHEMA) -> DataFrame:
+    """Stored API responses, one JSON document per file, as one row per page (see :func:`api_pages`)."""
+    return api_pages(spark.read.schema(schema).option("multiLine", True).json(root))
 
 
 def read_category_reference(spark: SparkSession, root: str, schema: StructType = CATEGORY_REF_SCHEMA) -> DataFrame:
