@@ -22,8 +22,8 @@ def gold_base(df: DataFrame) -> DataFrame:
     add up, maxima combine, and every distinct count of a Gold table counts
     base keys. A video sighted on many days collapses to one row per key, so
     the distinct counts that follow run over far fewer rows than Silver. When
-    several Gold tables are built in one plan, Spark computes the base shuffle
-    once and reuses it.
+    several Gold tables in one plan need the same base columns, Spark reuses
+    the base shuffle; the gated refresh checkpoints the base once instead.
     """
     return df.groupBy("region", "channel_title", "category_id", "video_id").agg(
         F.count(F.lit(1)).alias("rows"),
