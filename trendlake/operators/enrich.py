@@ -1,6 +1,6 @@
 """Category reference: the per-id lookup and its joins onto Silver.
 
-The reference is small by nature (one row per category id), but a broadcast
+The category reference is small by nature (one row per category id), but a broadcast
 is only planned after its size is checked, with a shuffle join beyond the bound.
 """
 

@@ -190,7 +190,7 @@ def enriched_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmatched_category_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Category ids used in Silver that the reference lacks."""
+    """Category ids used in Silver that the category reference lacks."""
     return enrich.unmatched_category_ids(_u(spark, root), read_table(spark, root, "category_ref"))
 
 
