@@ -18,13 +18,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("root", help="folder holding one <table>.parquet dataset per table")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
-    parser.add_argument("--out", help="write the full result as Parquet here instead of printing")
+    parser.add_argument("--out", help="write the full result as Parquet to this new folder instead of printing")
     parser.add_argument("--master", help="Spark master, for local runs")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     result = JOBS[args.job](spark, args.root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 
