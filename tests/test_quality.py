@@ -163,3 +163,11 @@ def test_source_schemas_see_what_the_union_pads(spark):
     rows = {r.source_format: r for r in quality.check_source_schemas({"csv": narrow, "api": full}).collect()}
     assert rows["csv"].missing_columns == "comment_count,duration,like_count,published_at" and not rows["csv"].passed
     assert rows["api"].passed
+
+
+def test_verdict_matches_the_lazy_frames(spark):
+    df = edge_silver(spark)
+    verdict = quality.run_quality_gate(df, notify=lambda s, b: None)
+    assert tuple(verdict.to_frame(spark).first()) == tuple(quality.quality_gate_summary(df).first())
+    assert sorted(map(tuple, verdict.details_frame(spark).collect())) == sorted(
+        map(tuple, quality.quality_gate_details(df).collect()))

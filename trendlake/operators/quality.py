@@ -265,7 +265,7 @@ def log_notice(subject: str, message: str) -> None:
 
 @dataclass
 class GateVerdict:
-    """Outcome of one gate run, materialised once on the driver (one row)."""
+    """Outcome of one gate run, materialised once on the driver (five small rows)."""
 
     status: str
     quality_passed: bool
@@ -274,31 +274,51 @@ class GateVerdict:
     failed_checks: str | None
     error: str | None
     table: str | None = None
+    details: tuple = ()
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The verdict as the one-row summary."""
         return spark.createDataFrame(
             [(self.status, self.quality_passed, self.checks_passed, self.checks_total, self.failed_checks, self.error)],
             SUMMARY_SCHEMA,
         )
 
+    def details_frame(self, spark: SparkSession) -> DataFrame:
+        """The checks behind the verdict: ``check_name``, ``passed``, ``message``; none on ERROR."""
+        return spark.createDataFrame(list(self.details), DETAIL_SCHEMA)
+
+
+def _evaluate(df: DataFrame, config: GateConfig, table: str | None) -> GateVerdict:
+    err = _error_message(df, config)
+    if err is not None:
+        return GateVerdict("ERROR", False, None, None, None, err, table)
+    checks = _check_array(missing_columns(df, config.expected_columns), config)
+    row = gate_metrics(df, config).select(checks.alias("checks")).first()
+    details = tuple((c["check_name"], c["passed"], c["message"]) for c in row["checks"])
+    failed = [name for name, ok, _ in details if not ok]
+    status = "FAILED" if failed else "PASSED"
+    return GateVerdict(status, not failed, len(details) - len(failed), len(CHECK_NAMES), ",".join(failed), None,
+                       table, details)
+
 
 def run_quality_gate(df: DataFrame, config: GateConfig = GateConfig(), notify: Notifier = log_notice,
                      table: str | None = None) -> GateVerdict:
-    """Evaluate the gate (one scan), emit a pass / fail / error notice, and return the verdict.
+    """Evaluate the gate in one scan, emit a pass / fail / error notice, and return the
+    verdict with every check's outcome.
 
     Any failure while evaluating gives an ERROR verdict instead of an exception.
     """
     try:
-        row = quality_gate_summary(df, config).first()
-        verdict = GateVerdict(row["status"], row["quality_passed"], row["checks_passed"], row["checks_total"],
-                              row["failed_checks"], row["error"], table)
+        verdict = _evaluate(df, config, table)
     except Exception as exc:  # any evaluation failure becomes an ERROR verdict
         verdict = GateVerdict("ERROR", False, None, None, None, f"{type(exc).__name__}: {exc}", table)
     subject = f"Silver quality gate {verdict.status}" + (f" for {table}" if table else "")
     if verdict.status == "PASSED":
         body = f"{verdict.checks_passed} of {verdict.checks_total} checks passed"
     elif verdict.status == "FAILED":
-        body = f"{verdict.checks_passed} of {verdict.checks_total} checks passed; failed: {verdict.failed_checks}"
+        reasons = "; ".join(f"{name}: {message}" for name, ok, message in verdict.details if not ok)
+        body = (f"{verdict.checks_passed} of {verdict.checks_total} checks passed; failed: {verdict.failed_checks}"
+                f" ({reasons})")
     else:
         body = f"gate could not run: {verdict.error}"
     notify(subject, body)
