@@ -95,3 +95,13 @@ def judge_documents(docs: DataFrame, least_kept_percent: int = LEAST_KEPT_PERCEN
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & (F.col("n_kept_words") * 100 >= F.col("n_words") * least_kept_percent)).alias("kept"),
         "n_kept_words", "clean_text")
+
+
+def clean_documents(docs: DataFrame, **options) -> DataFrame:
+    """The accepted rows of ``docs`` with their passing lines as ``text``, and ``n_chars`` to match if there is one.
+
+    Columns and their order stay as they are, and nothing is shuffled.
+    """
+    judged = judge_documents(docs.withColumn("doc_id", F.struct("*")), **options).where("kept")
+    changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return judged.select(*(changed.get(n, F.col("doc_id")[n]).alias(n) for n in docs.columns))
