@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from trendlake.llm.storage import share_model
 from trendlake.llm.text_bytes import TextBlock, text_blocks
 
 PER_LANGUAGE = 400
@@ -117,7 +118,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is NULL or has no letter is ``und`` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share_model(docs.sparkSession, model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(shared.value.languages, dtype=object)

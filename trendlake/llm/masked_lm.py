@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from trendlake.llm.storage import share_model
 from trendlake.llm.text_bytes import TextBlock, find_words, lower_ascii, text_blocks, word_hashes
 
 CLASSES = 256
@@ -121,7 +122,7 @@ def fit_masked_model(docs: DataFrame, rounds: int = ROUNDS, train_one_in: int =
     normal = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
     model = MaskedModel(words[order], order + 1, normal(len(AROUND), CLASSES, WIDTH), normal(CLASSES, WIDTH),
                         np.zeros(CLASSES, np.float32))
-    schema, context = "words double, weights binary", docs.sparkSession.sparkContext
+    schema = "words double, weights binary"
     pack = lambda words, weights: pa.record_batch(
         [pa.array([float(words)]), pa.array([weights.astype(np.float64).tobytes()], pa.binary())], names=["words", "weights"])
 
@@ -134,7 +135,7 @@ def fit_masked_model(docs: DataFrame, rounds: int = ROUNDS, train_one_in: int =
             yield pack(words, total)
 
     for turn in range(rounds):
-        start = context.broadcast(model)
+        start = share_model(docs.sparkSession, model)
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = MaskedModel(start.value.frequent, start.value.frequent_class, *(w.copy() for w in start.value.weights()))
@@ -179,7 +180,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     A text without words, NULL included, has log-likelihood 0 and no perplexity.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share_model(docs.sparkSession, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

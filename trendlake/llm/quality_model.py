@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from trendlake.llm.storage import share_model
 from trendlake.llm.text_bytes import TextBlock, find_words, text_blocks
 
 TRAINING_DOCUMENTS = 6_000
@@ -75,10 +76,13 @@ def learn_vectors(texts: pa.Array) -> np.ndarray:
 
 
 def document_features(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Mean and spread of each document's word vectors; zeros for a text without words."""
-    pooled = []
+    """Mean and spread of each document's word vectors, and how often they stand still; zeros without words."""
+    pooled, still = [], []
     for block in text_blocks(texts):
         bucket, doc = _endings(block)
+        size = block.last - block.first
+        held = (bucket[1:] == bucket[:-1]) & (doc[1:] == doc[:-1])
+        still.append(np.bincount(doc[1:][held], minlength=size) / np.maximum(np.bincount(doc, minlength=size), 1))
         for first in range(0, block.last - block.first, 256):
             size = min(256, block.last - block.first - first)
             begin, end = np.searchsorted(doc, [first, first + size])
@@ -87,7 +91,7 @@ def document_features(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
             pooled.append(counts @ vectors / np.maximum(counts.sum(1, keepdims=True), 1))
     means = np.vstack(pooled) if pooled else np.zeros((0, 2 * DIMENSIONS), np.float32)
     first, second = means[:, :DIMENSIONS], means[:, DIMENSIONS:]
-    return np.hstack([first, np.sqrt(np.maximum(second - first ** 2, 0))])
+    return np.hstack([first, np.sqrt(np.maximum(second - first ** 2, 0)), np.concatenate([*still, np.zeros(0)])[:, None]])
 
 
 def train(texts: pa.Array, labels: np.ndarray) -> QualityModel:
@@ -98,7 +102,7 @@ def train(texts: pa.Array, labels: np.ndarray) -> QualityModel:
     """
     vectors = learn_vectors(texts)
     features, labels = document_features(texts, vectors), labels.astype(np.float32)
-    width, rng = 2 * DIMENSIONS, np.random.default_rng(11)
+    width, rng = features.shape[1], np.random.default_rng(11)
     if len(set(labels.tolist())) < 2:
         share = float(np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99))
         return QualityModel(vectors, np.zeros(width), np.ones(width), np.zeros((width, 1)), np.zeros(1), np.zeros(1),
@@ -148,7 +152,7 @@ def score_documents(docs: DataFrame, model: QualityModel, column: str = "quality
     NULL text is scored as empty text. Other columns pass through unchanged;
     one that already has the name ``column`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share_model(docs.sparkSession, model)
     rest = docs.drop(column)
     schema = StructType([*rest.schema.fields, StructField(column, DoubleType())])
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from trendlake.plans.workspace import shared_dir
 
@@ -22,6 +22,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def share_model(spark: SparkSession, model):
+    """Broadcast a numpy model, and let Python workers use one thread for each task.
+
+    Spark already runs a task on every core; more threads for each matrix
+    product would only compete with them.
+    """
+    spark.sparkContext.environment.setdefault("OMP_NUM_THREADS", "1")
+    return spark.sparkContext.broadcast(model)
+
+
 def fold_of(doc_id: Column, folds: int) -> Column:
     """Stable fold of a document, from the CRC-32 of its id as text."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
