@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from trendlake.llm.storage import WORD, count_words
+from trendlake.llm.storage import WORD
 
 SYMBOLS = r"[#*$%&|<>]"
 SPACE = r"[\x20\x09-\x0D]"
@@ -18,6 +18,11 @@ BOILERPLATE = ("all rights reserved|privacy policy|terms of (use|service)|cookie
                "|enable javascript|sign up for our newsletter|subscribe to our|click here|read more|share this"
                "|skip to content|log ?in to (continue|comment)|lorem ipsum")
 
+#: A word with a capital and no small letter.
+SHOUTED = r"(?<![^\x20\x09-\x0D])[^\p{Ll}\x20\x09-\x0D]*\p{Lu}[^\p{Ll}\x20\x09-\x0D]*+(?![^\x20\x09-\x0D])"
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_kept_words",
+            "clean_text")
+
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 LONGEST_FURNITURE = 25
@@ -42,11 +47,11 @@ def repeated_words(words: Column) -> Column:
                           lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
 
     def covered(hashes: Column) -> Column:
-        placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         same = lambda s, j, k: F.get(s, j)["h"].eqNullSafe(F.get(s, k)["h"])
         repeated = _let(placed, lambda s: F.transform(
             F.filter(s, lambda x, j: ((j > 0) & same(s, j, j - 1)) | same(s, j, j + 1)), lambda x: x["i"]))
-        return _let(F.array_sort(repeated), lambda at: F.aggregate(
+        return _let(F.sort_array(repeated), lambda at: F.aggregate(
             F.transform(at, lambda x, j: F.least(F.lit(3), F.coalesce(F.get(at, j + 1) - x, F.lit(3)))),
             F.lit(0), lambda total, x: total + x))
 
@@ -54,47 +59,50 @@ def repeated_words(words: Column) -> Column:
                 .otherwise(0)).cast("long")
 
 
-def line_passes(line: Column) -> Column:
-    """Whether one line reads as content.
+def judge_line(line: Column) -> Column:
+    """A line with its word count and whether it reads as content.
 
-    A line fails when separators such as ``|`` stand between most of its
+    A line fails when separators such as ``|`` stand between many of its
     words, when too many words carry symbols, when it shouts, or when it is
     short page furniture.
     """
-    words = F.regexp_count(line, F.lit(WORD))
-    marked = F.regexp_count(line, F.lit(SYMBOLS + "+"))
-    shouted = F.regexp_count(line, F.lit(r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]*\p{Lu})[^\p{Ll}\x20\x09-\x0D]+"
-                                         r"(?![^\x20\x09-\x0D])"))
-    furniture = (words <= LONGEST_FURNITURE) & line.rlike(f"(?i){BOILERPLATE}")
-    return ~((marked * 100 > words * MOST_MARKED_PERCENT)
-             | ((words >= 5) & (shouted * 100 > words * MOST_SHOUTED_PERCENT)) | furniture)
+    counted = F.struct(line.alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words"),
+                       F.regexp_count(line, F.lit(SYMBOLS + "+")).alias("marked"),
+                       F.regexp_count(line, F.lit(SHOUTED)).alias("shouted"))
+    return _let(counted, lambda c: F.struct(
+        c["line"].alias("line"), c["words"].alias("words"),
+        (~((c["marked"] * 100 > c["words"] * MOST_MARKED_PERCENT)
+           | ((c["words"] >= 5) & (c["shouted"] * 100 > c["words"] * MOST_SHOUTED_PERCENT))
+           | ((c["words"] <= LONGEST_FURNITURE) & c["line"].rlike(f"(?i){BOILERPLATE}")))).alias("passes")))
 
 
 def judge_documents(docs: DataFrame, least_kept_percent: int = LEAST_KEPT_PERCENT) -> DataFrame:
-    """Line and document measures, the cleaned text, and the verdict for every row of ``docs``.
+    """``docs`` without ``text``, with line and document measures, the cleaned text and the verdict.
 
-    Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``,
-    ``n_kept_words`` and ``clean_text`` (the passing lines). NULL text counts
-    as empty, which has no words and fails. Nothing is shuffled.
+    Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
+    ``n_repeat_words``, ``base_failed``, ``kept``, ``n_kept_words`` and
+    ``clean_text`` (the passing lines); columns of ``docs`` with these names
+    are replaced. NULL text counts as empty, which has no words and fails.
+    Nothing is shuffled.
     """
+    rest = [n for n in docs.columns if n != "text" and n not in MEASURES]
     text = F.coalesce(F.col("text"), F.lit(""))
-    parts = docs.select("doc_id", text.alias("text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
-                        F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)).alias("lines"))
-    measured = parts.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"),
-        (F.length("text") - F.regexp_count("text", F.lit(SPACE))).cast("long").alias("word_chars"),
-        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).alias("n_repeat_words"),
-        F.filter("lines", line_passes).alias("passing"))
-    cleaned = measured.withColumn("clean_text", F.array_join("passing", "\n")).withColumn(
-        "n_kept_words", count_words(F.col("clean_text")))
+    parts = docs.select(*rest, text.alias("_text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("_words"),
+                        F.filter(F.transform(F.split(text, "\n"), judge_line), lambda x: x["words"] > 0).alias("_lines"))
+    lines, passing = F.col("_lines")["line"], F.filter("_lines", lambda x: x["passes"])
+    measured = F.struct(
+        F.size("_words").cast("long").alias("n_words"),
+        (F.length("_text") - F.regexp_count("_text", F.lit(SPACE))).cast("long").alias("word_chars"),
+        F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        (F.size("_lines") - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        repeated_words(F.col("_words")).alias("n_repeat_words"),
+        F.aggregate(passing["words"], F.lit(0), lambda total, n: total + n).cast("long").alias("n_kept_words"),
+        F.array_join(passing["line"], "\n").alias("clean_text"))
+    # A generator of one row keeps later filters from computing the measures a second time.
+    made = parts.select(*rest, F.inline(F.array(measured)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return cleaned.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        (~failed & (F.col("n_kept_words") * 100 >= F.col("n_words") * least_kept_percent)).alias("kept"),
-        "n_kept_words", "clean_text")
+    kept = ~failed & (F.col("n_kept_words") * 100 >= F.col("n_words") * least_kept_percent)
+    return made.withColumns({"base_failed": failed, "kept": kept}).select(*rest, *MEASURES)
 
 
 def clean_documents(docs: DataFrame, **options) -> DataFrame:
@@ -102,6 +110,6 @@ def clean_documents(docs: DataFrame, **options) -> DataFrame:
 
     Columns and their order stay as they are, and nothing is shuffled.
     """
-    judged = judge_documents(docs.withColumn("doc_id", F.struct("*")), **options).where("kept")
     changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    return judged.select(*(changed.get(n, F.col("doc_id")[n]).alias(n) for n in docs.columns))
+    return judge_documents(docs, **options).where("kept").select(
+        *(changed.get(n, F.col(n)).alias(n) for n in docs.columns))

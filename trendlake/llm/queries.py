@@ -17,7 +17,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and the keep-or-reject verdict of every document, judged line by line."""
-    return quality_rules.judge_documents(_table(spark, root, "documents")).drop("clean_text")
+    return quality_rules.judge_documents(_table(spark, root, "documents").select("doc_id", "text")).drop("clean_text")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
