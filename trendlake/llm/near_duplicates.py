@@ -10,8 +10,8 @@
 4. Links are confirmed on full sets, and linked sets form groups.
 5. Sets left outside their bucket's group may still have a partner other than
    the pivot. Shingles that no other set has bound how similar a set can be to
-   anything; the few sets that the bound leaves open are compared with all of
-   their bucket that the bound allows.
+   anything. The few sets that the bound leaves open are compared with all
+   mates that share one of their rarest shingles, which finds every partner.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from trendlake.llm.storage import cut_lineage
 from trendlake.llm.text_bytes import find_words, lower_ascii, mix, text_blocks, word_hashes, word_shingles
@@ -206,11 +206,31 @@ def _open_pairs(members: DataFrame, pivots: DataFrame, groups: DataFrame, sets:
     smallest = able.groupBy("bucket").agg(F.min("n").alias("smallest"))
     centre = pivots.join(groups, F.col("pivot") == F.col("id"), "left").select(
         "bucket", F.coalesce("component_id", "pivot").alias("centre"))
-    outside = (able.join(smallest, "bucket").where("largest_mate >= smallest").join(centre, "bucket").where("group != centre")
-               .select("bucket", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("group").alias("x_group"),
-                       F.col("largest_mate").alias("x_largest")))
-    return (able.join(outside, "bucket")
-            .where((F.col("group") != F.col("x_group")) & (F.col("n") <= F.col("x_largest")) & (F.col("x_n") <= F.col("largest_mate")))
+    outside = cut_lineage(able.join(smallest, "bucket").where("largest_mate >= smallest").join(centre, "bucket")
+                          .where("group != centre").select("bucket", "id"))
+    mates = able.join(outside.select("bucket").distinct(), "bucket", "left_semi").select("id", "n", "group").distinct()
+    return _pairs_by_rare_shingles(mates, outside.select("id").distinct(), sets, similar_percent)
+
+
+def _pairs_by_rare_shingles(mates: DataFrame, asked: DataFrame, sets: DataFrame, similar_percent: int) -> DataFrame:
+    """Pairs of an ``asked`` set and one of ``mates`` in another group that share an early, rare shingle.
+
+    With each set's shingles ordered from rare to common, the first common
+    one of a similar pair comes early in both: all shingles before it are
+    missing in the other set. Its places so bound what the two can have in common.
+    """
+    listed = sets.join(mates, F.col("doc_id") == F.col("id")).select("id", "n", "group", F.explode("shingles").alias("shingle"))
+    holders = listed.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    missing = listed.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id")).where("holders = 1")
+    own = missing.groupBy("id").agg(F.count("*").alias("own"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("holders", "shingle")) - 1
+    early = (listed.join(holders, "shingle").withColumn("place", place).join(own, "id", "left")
+             .withColumn("most", F.col("n") - F.coalesce("own", F.lit(0)) - F.col("place"))
+             .where(F.col("most") * 100 >= F.col("n") * similar_percent).select("id", "n", "group", "shingle", "most"))
+    early = cut_lineage(early)
+    left = early.join(asked, "id", "left_semi").toDF("x", "x_n", "x_group", "shingle", "x_most")
+    enough = F.least("most", "x_most") * (100 + similar_percent) >= (F.col("n") + F.col("x_n")) * similar_percent
+    return (early.join(left, "shingle").where((F.col("group") != F.col("x_group")) & enough)
             .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct())
 
 
