@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+import sys
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame, functions as F
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 BUNDLE_DOCUMENTS = 8192
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = ("<|endoftext|>", 50256)
 #: How the vocabulary splits a text before merging bytes.
@@ -55,18 +58,17 @@ def token_encoder(ranks: bytes):
     precedes other characters, so such texts are encoded word by word with a
     memory of frequent words. Texts with longer white space are encoded whole.
     """
-    import re
-
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=merges,
                                  special_tokens=dict([END_OF_TEXT]))
+    little = sys.byteorder == "little" and array("I").itemsize == 4
     plain, special = encoding.encode_ordinary, END_OF_TEXT[0]
 
     def encode_whole(text: str) -> bytes:
         ids = encoding.encode(text, allowed_special="all") if special in text else plain(text)
-        return np.array(ids, dtype="<u4").tobytes()
+        return array("I", ids).tobytes() if little else np.array(ids, dtype="<u4").tobytes()
 
     words, wide_space = _WordTokens(encode_whole), re.compile(r" (?:\s|$)")
 
