@@ -28,8 +28,8 @@ ENDINGS = 128
 FREQUENT = CLASSES - ENDINGS - 1
 WIDTH = 24
 AROUND = (-2, -1, 1, 2)
-ROUNDS = 2
-TRAIN_ONE_IN = 16
+ROUNDS = 1
+TRAIN_ONE_IN = 8
 _BATCH = 1024
 
 
