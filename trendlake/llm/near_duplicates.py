@@ -115,7 +115,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     while seen[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(
             F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")).select("e.*").where("a != b").distinct()
@@ -175,7 +175,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     groups = connected_groups(links)
     more = cut_lineage(confirmed(_open_pairs(members, pivots, groups, sets, similar_percent)))
     if not more.isEmpty():
-        groups = connected_groups(links.unionByName(more))
+        groups = connected_groups(groups.toDF("a", "b").unionByName(more))
 
     first_of = firsts.join(groups, F.col("first_id") == F.col("id"), "left").select(
         "key_a", "key_b", F.coalesce("component_id", "first_id").alias("component_id"))
