@@ -108,3 +108,22 @@ def test_json_fields_match_by_exact_name(spark):
         "source_file string, line_no long, region string, landed_at timestamp_ntz, body string")
     rows = standardize.json_lines_to_silver(standardize.with_json_object(raw)).collect()
     assert [(r.title, r.view_count, r.region) for r in rows] == [(None, None, "jp"), ("y", 3, "jp")]
+
+
+def test_only_exactly_one_json_object_is_parsed(spark):
+    """Bodies made up for the test."""
+    from pyspark.sql import functions as F
+
+    from trendlake.functions.json_fields import parse_object
+
+    bodies = {'{"a":1}': True, ' {"a":{"b":[1]}} ': True, '{}': True, '{"a":1}{"a":2}': False, '{"a":1},{"a":2}': False,
+              '{"a":1} junk}': False, '{"a":1}] [{}': False, '[{"a":1}]': False, '': False, '{"a":': False}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", parse_object("body").isNotNull().alias("ok"))
+    assert {r.body: r.ok for r in rows.collect()} == bodies
+
+
+def test_second_sixty_is_no_time(spark):
+    from trendlake.functions.parsing import utc_millis_timestamp
+
+    rows = spark.createDataFrame([("2026-01-02T10:00:59.000Z",), ("2026-01-02T10:00:60.000Z",)], "t string")
+    assert [r[0] is None for r in rows.select(utc_millis_timestamp("t")).collect()] == [False, True]

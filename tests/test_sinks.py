@@ -120,11 +120,19 @@ def test_refresh_from_raw_runs_end_to_end_and_resumes(spark, scratch, root_small
 
     marker = f"{loc}/silver/silver_csv/_SUCCESS"
     stamp = os.path.getmtime(marker)
-    again = {r.step: r for r in builds.refresh_from_raw(raw, loc, fresh_database(spark, "e2e", f"{loc}/c2")).collect()}
+    again = {r.step: r for r in builds.refresh_from_raw(raw, loc, fresh_database(spark, "e2e", f"{loc}/c2"),
+                                                        resume=True).collect()}
+    assert again["silver_csv"].status == "RESUMED"
     assert os.path.getmtime(marker) == stamp
     assert {s: r.row_count for s, r in again.items()} == {s: r.row_count for s, r in first.items()}
     assert glob.glob(f"{loc}/silver/json_quarantine/*.parquet")
 
+    # More rows land: a rerun at the same place takes them in.
+    raw["raw_trending_csv"] = raw["raw_trending_csv"].unionByName(raw["raw_trending_csv"].limit(7))
+    later = {r.step: r for r in builds.refresh_from_raw(raw, loc, fresh_database(spark, "e2e", f"{loc}/c3")).collect()}
+    assert later["silver_csv"].row_count == first["silver_csv"].row_count + 7
+    assert later["silver_csv"].status == "WRITTEN"
+
 
 def test_day_range_reads_only_its_folders(spark, scratch):
     import datetime as dt

@@ -21,12 +21,15 @@ INTEGER_TOKEN = r"^-?[0-9]+$"
 def parse_object(body: Column | str) -> Column:
     """The body as a VARIANT when it is exactly one JSON object, else NULL.
 
-    ``try_parse_json`` rejects empty, truncated and non-JSON text; the brace
-    checks reject other JSON values and text trailing after the object.
+    ``try_parse_json`` rejects empty, truncated and non-JSON text but stops
+    after the first value. The body is therefore parsed inside a list, where
+    trailing text is an error and a second object is a second element.
     """
     b = F.col(body) if isinstance(body, str) else body
     t = strip_ws(b)
-    return F.when(t.startswith("{") & t.endswith("}"), F.try_parse_json(b))
+    listed = F.try_parse_json(F.concat(F.lit('{"v":['), b, F.lit("]}")))
+    alone = F.try_variant_get(listed, "$.v[1]", "variant").isNull()
+    return F.when(t.startswith("{") & t.endswith("}") & alone, F.try_variant_get(listed, "$.v[0]", "variant"))
 
 
 def field_token(v: Column, name: str) -> Column:

@@ -23,9 +23,9 @@ WHITE_SPACE = (
 DIGITS = r"^[0-9]+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # 'yyyy-MM-ddTHH:mm:ss.SSSZ', the publish time of landed CSV rows.
-ISO_MILLIS_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+ISO_MILLIS_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]\.[0-9]{3}Z$"
 # 'yyyy-MM-ddTHH:mm:ss' with an optional fraction, then 'Z'.
-ISO_SECONDS_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
+ISO_SECONDS_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]+)?Z$"
 
 
 def _col(c: Column | str) -> Column:

@@ -221,15 +221,16 @@ def _committed(spark: SparkSession, path: str) -> bool:
 
 def refresh_from_raw(raw: Mapping[str, DataFrame], location: str, database: str,
                      config: quality.GateConfig = quality.GateConfig(),
-                     notify: quality.Notifier = quality.log_notice, resume: bool = True) -> DataFrame:
+                     notify: quality.Notifier = quality.log_notice, resume: bool = False) -> DataFrame:
     """Raw landed data to Silver, the quality gate, then Gold when the gate passes.
 
     ``raw`` holds ``raw_trending_csv``, ``raw_trending_json`` and
     ``raw_api_responses``, and optionally ``category_ref``, which becomes the
     category lookup (one row per id) beside Silver. Every step replaces its
-    output in full, so a rerun after a failure repeats no partial work; with
-    ``resume`` a Silver step whose output was already committed in ``location``
-    is not redone. Returns one row per step with its rows and status.
+    output in full and takes in whatever has landed since. ``resume`` continues
+    an interrupted run over the same raw data: a Silver step whose output is
+    already committed in ``location`` is reused and reported as ``RESUMED``.
+    Returns one row per step with its rows and status.
     """
     spark = next(iter(raw.values())).sparkSession
     paths = {"csv": f"{location}/silver/silver_csv", "json": f"{location}/silver/silver_json",
@@ -259,9 +260,10 @@ def refresh_from_raw(raw: Mapping[str, DataFrame], location: str, database: str,
     run_concurrently(pending)
     sources = {tag: read_silver_output(spark, p).drop("source_format") for tag, p in paths.items()}
     for tag, df in sources.items():
-        steps.append((f"silver_{tag}", df.count(), "WRITTEN"))
+        steps.append((f"silver_{tag}", df.count(), "WRITTEN" if tag in pending else "RESUMED"))
     if "category_ref" in raw:
-        steps.append(("category_lookup", spark.read.parquet(lookup_path).count(), "WRITTEN"))
+        steps.append(("category_lookup", spark.read.parquet(lookup_path).count(),
+                      "WRITTEN" if "lookup" in pending else "RESUMED"))
     silver = unify_sources(sources)
     outcome = gated_gold(silver, database, f"{location}/gold", config, notify).collect()
     for r in outcome:
