@@ -77,6 +77,9 @@ JOBS = {
     "region_coverage": reports.region_coverage,
     "repeated_ids_by_day": reports.repeated_ids_by_day,
     "video_trending_spans": reports.video_trending_spans,
+    "missing_trending_days": reports.missing_trending_days,
+    "source_agreement": reports.source_agreement,
+    "monthly_top_videos": reports.monthly_top_videos,
     "region_case_variants": reports.region_case_variants,
     "channel_name_variants": reports.channel_name_variants,
     "channel_rollup_normalised": reports.channel_rollup_normalised,

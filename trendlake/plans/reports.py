@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.operators import cleaning, enrich, gold, profiling, quality, rankings, standardize
+from trendlake.operators import cleaning, coverage, enrich, gold, profiling, quality, rankings, standardize
 from trendlake.sources.silver import narrow_unified_silver as _narrow
 from trendlake.sources.silver import publish_view
 from trendlake.sources.silver import unified_silver as _unified
@@ -389,3 +389,18 @@ def late_landed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Late arrivals in landed CSV rows and API pages, per source and region."""
     return standardize.late_landed_rows(read_table(spark, root, "raw_trending_csv"),
                                         read_table(spark, root, "raw_api_responses"))
+
+
+def missing_trending_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a source has nothing for a region, as runs."""
+    return coverage.missing_trending_days(_u(spark, root))
+
+
+def source_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How the view counts of two sources compare, per region."""
+    return coverage.source_agreement(_u(spark, root))
+
+
+def monthly_top_videos(spark: SparkSession, root: str) -> DataFrame:
+    """The ten videos with the most trending days in each month and region."""
+    return coverage.monthly_top_videos(_u(spark, root))
