@@ -121,3 +121,17 @@ def test_landing_time_is_utc_whatever_the_session_zone(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_csv_file_with_reordered_columns_is_an_error(spark, scratch):
+    import pytest
+
+    path = _fresh(scratch, "csvorder")
+    os.makedirs(f"{path}/region=us")
+    names = list(RAW_CSV_TEXT_FIELDS)
+    # A made-up file whose first two columns changed places.
+    names[:2] = names[1::-1]
+    with open(f"{path}/region=us/a.csv", "w") as fh:
+        fh.write(",".join(names) + "\n" + ",".join("x" for _ in names) + "\n")
+    with pytest.raises(Exception, match="header"):
+        read_bronze_csv(spark, path).collect()

@@ -29,6 +29,24 @@ def test_gold_write_round_trip_and_refresh_drops_stale_regions(spark, scratch):
     assert [r.region for r in spark.read.parquet(path).collect()] == ["us"]
 
 
+def test_gold_keeps_every_region_value_and_skips_other_folders(spark, scratch):
+    rows = [dict(row, region=region) for row, region in zip(clean_rows(4), ("", None, "us", "us "))]
+    back = write_gold(gold.trending_analytics(silver_rows(spark, rows)), "region_values", _fresh(scratch))
+    assert {r.region for r in back.collect()} == {"", None, "us", "us "}
+    assert [r.total_rows for r in back.where("region = ''").collect()] == [1]
+    plan = back.where("region = 'us'")._jdf.queryExecution().executedPlan().toString()
+    assert "(region#" in plan.split("PartitionFilters: [")[1].split("]")[0] and " = us" in plan
+
+
+def test_stale_regions_are_found_in_stored_gold(spark, scratch):
+    old = [dict(row, region=region) for row, region in zip(clean_rows(3), ("us", "gb", ""))]
+    new = [dict(row, region=region) for row, region in zip(clean_rows(2), ("us", None))]
+    stored = {"trending_analytics": write_gold(gold.trending_analytics(silver_rows(spark, old)), "old_gold", _fresh(scratch))}
+    found = gold.stale_regions(silver_rows(spark, old + new), stored).collect()
+    assert {r.region: (r.silver_rows, r.gold_rows, r.status) for r in found} == {
+        "us": (2, 1, "stale"), "gb": (1, 1, "fresh"), "": (1, 1, "fresh"), None: (1, 0, "missing")}
+
+
 def test_gold_files_are_snappy_parquet_by_region(spark, scratch):
     import glob
 

@@ -6,7 +6,7 @@ table root (see :mod:`trendlake.streaming`).
 
 from __future__ import annotations
 
-from trendlake.plans import builds, reports
+from trendlake.plans import builds, published, reports
 
 JOBS = {
     "csv_bronze_to_silver": builds.csv_bronze_to_silver,
@@ -41,6 +41,8 @@ JOBS = {
     "channel_analytics": builds.channel_analytics,
     "category_analytics": builds.category_analytics,
     "gated_gold_refresh": builds.gated_gold_refresh,
+    "catalog_publication": published.catalog_publication,
+    "gold_dashboard_feed": published.gold_dashboard_feed,
     "gold_row_counts": reports.gold_row_counts,
     "regions_by_views": reports.regions_by_views,
     "top_channels": reports.top_channels,

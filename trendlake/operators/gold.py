@@ -286,3 +286,27 @@ def gold_consistency(silver: DataFrame, golds: dict[str, DataFrame]) -> DataFram
         (F.col("silver_rows") == F.col("gold_rows")).alias("rows_match"),
         F.col("silver_views").eqNullSafe(F.col("gold_views")).alias("views_match"),
     )
+
+
+def stale_regions(silver: DataFrame, golds: dict[str, DataFrame]) -> DataFrame:
+    """Per Gold table and region of ``silver``: does the stored table still match?
+
+    ``status`` is ``missing`` when the table lacks the region, ``stale`` when
+    its rows or views differ from Silver's, else ``fresh``. Both sides are
+    folded by region and stacked, so the comparison needs no join.
+    """
+    null = F.lit(None).cast("bigint")
+    stacked = silver.groupBy("region").agg(
+        F.count(F.lit(1)).alias("silver_rows"), F.sum("view_count").alias("silver_views")
+    ).select(F.explode(F.array(*[F.lit(n) for n in golds])).alias("table_name"), "region", "silver_rows", "silver_views",
+             null.alias("gold_rows"), null.alias("gold_views"))
+    for name, stored in golds.items():
+        stacked = stacked.unionByName(stored.groupBy("region").agg(
+            F.sum(GOLD_ROW_MEASURE[name]).cast("bigint").alias("gold_rows"), F.sum("total_views").alias("gold_views")
+        ).select(F.lit(name).alias("table_name"), "region", null.alias("silver_rows"), null.alias("silver_views"),
+                 "gold_rows", "gold_views"))
+    measures = ("silver_rows", "gold_rows", "silver_views", "gold_views")
+    matched = stacked.groupBy("table_name", "region").agg(*[F.max(m).alias(m) for m in measures]).where("silver_rows IS NOT NULL")
+    same = (F.col("silver_rows") == F.col("gold_rows")) & F.col("silver_views").eqNullSafe(F.col("gold_views"))
+    return matched.withColumn("status", F.when(F.col("gold_rows").isNull(), "missing").when(same, "fresh").otherwise("stale")
+                              ).withColumn("gold_rows", F.coalesce("gold_rows", F.lit(0).cast("bigint")))

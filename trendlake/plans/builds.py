@@ -12,13 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlake.operators import enrich, gold, quality, standardize
-from trendlake.plans.workspace import fresh_database, run_dir, shared_dir
+from trendlake.plans.workspace import fresh_database, run_dir, use_database
 from trendlake.schemas import DATED_SILVER_COLUMNS, UNIFIED_SILVER_SCHEMA
 from trendlake.sinks.parquet import (
     DATE_PARTS,
@@ -28,7 +29,7 @@ from trendlake.sinks.parquet import (
     write_partitioned,
     write_silver,
 )
-from trendlake.sources.silver import unified_silver, unify_sources
+from trendlake.sources.silver import stored_silver, unified_silver, unify_sources
 from trendlake.sources.tables import read_table, scan_parquet
 
 SILVER_WRITE_SCHEMA = T.StructType(
@@ -143,9 +144,7 @@ def build_gold_table(silver: DataFrame, table: str, database: str, location: str
 
 
 def _gold_job(spark: SparkSession, root: str, table: str) -> DataFrame:
-    out = run_dir(spark, table)
-    db = fresh_database(spark, "gold", f"{out}/catalog")
-    return build_gold_table(unified_silver(spark, root), table, db, f"{out}/gold")
+    return build_gold_table(unified_silver(spark, root), table, use_database(spark), run_dir(spark, table))
 
 
 def trending_analytics(spark: SparkSession, root: str) -> DataFrame:
@@ -173,24 +172,27 @@ def gated_gold(silver: DataFrame, database: str, location: str,
     """Run the quality gate, then rebuild all three Gold tables only on PASSED.
 
     On FAILED or ERROR nothing is written and Gold stays as it was. The Silver
-    base aggregation is checkpointed once to the shared folder and all three
-    tables roll up from it, so Silver is scanned once for the gate and once for
-    Gold. Returns one row per table: rebuilt or not, rows held after the run,
+    base aggregation is kept on the executors until all three tables have
+    rolled up from it, so Silver is scanned once for the gate and once for
+    Gold; what a lost executor held is computed again. Returns one row per table: rebuilt or not, rows held after the run,
     and the gate's verdict.
     """
     spark = silver.sparkSession
     verdict = quality.run_quality_gate(silver, config, notify)
     rebuilt = verdict.status == "PASSED"
     if rebuilt:
-        shared_dir(spark)  # the checkpoint below needs the session's shared folder
-        base = gold.gold_base(silver).checkpoint(eager=True)
+        base = gold.gold_base(silver).persist(StorageLevel.DISK_ONLY)
+        base.count()
         builders = {
             "trending_analytics": gold.trending_from_base,
             "channel_analytics": gold.channel_from_base,
             "category_analytics": gold.category_from_base,
         }
-        run_concurrently({table: (lambda t=table, b=build: write_gold(b(base), f"{database}.{t}", f"{location}/{t}"))
-                          for table, build in builders.items()})
+        try:
+            run_concurrently({table: (lambda t=table, b=build: write_gold(b(base), f"{database}.{t}", f"{location}/{t}"))
+                              for table, build in builders.items()})
+        finally:
+            base.unpersist()
     rows = [(t, rebuilt, _table_rows(spark, f"{database}.{t}"), verdict.status) for t in gold.GOLD_TABLES]
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rebuilt", T.BooleanType()),
                            T.StructField("row_count", T.LongType()), T.StructField("gate_status", T.StringType())])
@@ -201,7 +203,7 @@ def gated_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The gated Gold refresh over a table root, starting from no Gold tables."""
     out = run_dir(spark, "gated_gold_refresh")
     db = fresh_database(spark, "gold", f"{out}/catalog")
-    return gated_gold(unified_silver(spark, root), db, f"{out}/gold")
+    return gated_gold(stored_silver(spark, root), db, f"{out}/gold")
 
 
 # --- raw to Gold --------------------------------------------------------------

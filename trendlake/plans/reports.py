@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.operators import cleaning, coverage, enrich, gold, profiling, quality, rankings, standardize
 from trendlake.sources.silver import narrow_unified_silver as _narrow
-from trendlake.sources.silver import publish_view
+from trendlake.sources.silver import publish_view, stored_silver
 from trendlake.sources.silver import unified_silver as _unified
 from trendlake.sources.tables import read_table
 
@@ -209,7 +209,7 @@ def check_row_count(spark: SparkSession, root: str) -> DataFrame:
 
 def check_schema(spark: SparkSession, root: str) -> DataFrame:
     """Expected Silver columns missing from unified Silver; reads no data."""
-    return quality.check_schema(_u(spark, root))
+    return quality.check_schema(stored_silver(spark, root))
 
 
 def check_null_percentage(spark: SparkSession, root: str) -> DataFrame:
@@ -234,12 +234,12 @@ def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_gate_details(spark: SparkSession, root: str) -> DataFrame:
     """The five checks of the gate, one row each, from one scan."""
-    return quality.quality_gate_details(_u(spark, root))
+    return quality.quality_gate_details(stored_silver(spark, root))
 
 
 def quality_gate_summary(spark: SparkSession, root: str) -> DataFrame:
     """Evaluates the gate once, emits its notice, and returns the one-row verdict."""
-    return quality.run_quality_gate(_u(spark, root), table="unified_silver").to_frame(spark)
+    return quality.run_quality_gate(stored_silver(spark, root), table="unified_silver").to_frame(spark)
 
 
 def strict_quality_gate(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Catalog database of the tables that jobs publish under fixed names.
+DATABASE = "trendlake"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
@@ -39,6 +42,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/trendlake/{job}/{uuid.uuid4().hex}"
 
 
+def use_database(spark: SparkSession, database: str = DATABASE) -> str:
+    """Create the catalog database for published tables if it is missing; returns its name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_dir(spark)}/trendlake/catalog/{database}'")
+    return database
+
+
 def fresh_database(spark: SparkSession, job: str, location: str) -> str:
     """Create a new catalog database for one run, stored under ``location``; returns its name."""
     name = f"{re.sub(r'[^a-z0-9_]', '_', job.lower())}_{uuid.uuid4().hex[:12]}"

@@ -2,6 +2,7 @@
 
 from trendlake.sinks.parquet import (
     DATE_PARTS,
+    read_gold,
     recover_partitions,
     refresh_gold,
     register_partitioned_table,
@@ -13,6 +14,7 @@ from trendlake.sinks.parquet import (
 
 __all__ = [
     "DATE_PARTS",
+    "read_gold",
     "recover_partitions",
     "refresh_gold",
     "register_partitioned_table",

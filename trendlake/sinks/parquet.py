@@ -50,19 +50,39 @@ def write_silver(df: DataFrame, path: str, date_col: str | None = "trending_date
         write_partitioned(with_date_parts(df, date_col), path, DATE_PARTS, mode)
 
 
+def _blank_marker(partition_col: str) -> str:
+    return f"blank_{partition_col}"
+
+
 def write_gold(gold: DataFrame, name: str, path: str, partition_col: str = "region") -> DataFrame:
     """Materialise ``gold`` as Snappy Parquet at ``path``, partitioned by ``partition_col``,
     registered as table ``name``. An existing table is dropped and rebuilt in full.
 
-    Returns a scan of the registered table.
+    Partition folders cannot tell an empty text from NULL. The column
+    ``blank_<partition_col>`` holds the empty text of such rows, and
+    :func:`read_gold`, whose result is returned, puts it back.
     """
     spark = gold.sparkSession
-    (_rebalanced(gold, [partition_col]).write.mode("overwrite")
+    blank = F.when(F.col(partition_col) == "", F.lit("")).alias(_blank_marker(partition_col))
+    (_rebalanced(gold.select(blank, "*"), [partition_col]).write.mode("overwrite")
      .format("parquet").option("compression", "snappy").option("path", path)
      .option("partitionOverwriteMode", "static")
      .partitionBy(partition_col)
      .saveAsTable(name))
-    return spark.table(name)
+    return read_gold(spark, name, partition_col)
+
+
+def read_gold(spark: SparkSession, name: str, partition_col: str = "region") -> DataFrame:
+    """Rows of Gold table ``name`` with their exact ``partition_col``, empty text and NULL apart.
+
+    Named partitions and the unnamed one are read as two branches, so a filter
+    on ``partition_col`` still skips the folders that it rules out.
+    """
+    stored, marker = spark.table(name), _blank_marker(partition_col)
+    columns = [c for c in stored.columns if c != marker]
+    unnamed = stored.where(F.col(partition_col).isNull()).select(
+        *(F.col(marker).alias(c) if c == partition_col else F.col(c) for c in columns))
+    return stored.where(F.col(partition_col).isNotNull()).select(*columns).unionByName(unnamed)
 
 
 def refresh_gold(gold: DataFrame, name: str, path: str, partition_col: str = "region") -> DataFrame:

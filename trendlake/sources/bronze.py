@@ -31,10 +31,11 @@ def read_bronze_csv(spark: SparkSession, root: str, schema: StructType = RAW_CSV
     """Historical CSV files under ``root/region=xx/``, every field as text.
 
     Quoted fields may hold commas, quotes (doubled) and line breaks, so files are
-    parsed whole (``multiLine``): one task per file, never split.
+    parsed whole (``multiLine``): one task per file, never split. A file whose
+    header names other columns, or the same ones in another order, is an error.
     """
     df = (spark.read.schema(schema)
-          .option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
+          .option("header", True).option("enforceSchema", False).option("multiLine", True).option("quote", '"').option("escape", '"')
           .option("mode", "PERMISSIVE")
           .option("basePath", root)
           .csv(root))

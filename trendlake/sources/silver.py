@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.schemas import DATED_SILVER_COLUMNS, NARROW_SILVER_COLUMNS, SILVER_SOURCE_SCHEMA, SILVER_SOURCES
-from trendlake.sources.tables import read_table
+from trendlake.sources.tables import read_table, scan_parquet, table_path
 
 _TYPES = {f.name: f.dataType for f in SILVER_SOURCE_SCHEMA.fields}
 
@@ -52,6 +52,18 @@ def unified_silver(spark: SparkSession, root: str, columns: Iterable[str] = DATE
     return unify_sources(silver_sources(spark, root), columns)
 
 
+def stored_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Unified Silver with only the columns that all three sources store.
+
+    :func:`unified_silver` fills a lost column with NULLs, which hides the
+    loss. Schema checks and the quality gate read this form instead. Names are
+    compared in exact case, and only file schemas are read to find them.
+    """
+    stored = [set(scan_parquet(spark, table_path(root, name)).columns) for name in SILVER_SOURCES]
+    return unified_silver(spark, root, [c for c in DATED_SILVER_COLUMNS
+                                        if c == "source_format" or all(c in names for names in stored)])
+
+
 def narrow_unified_silver(spark: SparkSession, root: str) -> DataFrame:
     """The seven-column unified view: id, title, channel, category, views, region, source."""
     return unified_silver(spark, root, NARROW_SILVER_COLUMNS)

@@ -53,7 +53,7 @@ def quality_counts(silver: DataFrame) -> DataFrame:
 
 def _publish(table_path: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(table_path)
+        batch.repartition(1).write.mode("overwrite").parquet(table_path)
     return publish
 
 
@@ -97,10 +97,14 @@ def stream_quality_monitor(spark: SparkSession, landing: Mapping[str, str], coun
     at most a handful of rows per batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(counts_path)
-        for row in null_rate_alerts(batch, max_percent).collect():
-            notify(f"Silver stream quality alert for {row['source_format']}",
-                   f"NULL rate above {max_percent}% in {row['columns']} after {row['row_count']} rows")
+        counts = batch.persist()  # both the table and the alerts read it; the state advances once
+        try:
+            counts.repartition(1).write.mode("overwrite").parquet(counts_path)
+            for row in null_rate_alerts(counts, max_percent).collect():
+                notify(f"Silver stream quality alert for {row['source_format']}",
+                       f"NULL rate above {max_percent}% in {row['columns']} after {row['row_count']} rows")
+        finally:
+            counts.unpersist()
 
     result = quality_counts(silver_stream(spark, landing, max_files_per_trigger))
     return _start(result, handle, checkpoint, available_now, processing_time)
