@@ -57,7 +57,9 @@ def write_archive(pages: DataFrame, path: str, segment_chars: int = SEGMENT_CHAR
     stored = stored.withColumn("digest", payload_digest(F.col("payload")))
     shared = (stored.where(F.octet_length("payload") >= least_revisit_bytes).groupBy(F.col("digest").alias("shared_digest"))
               .agg(F.max("page_id").alias("holder"), F.count("*").alias("uses")).where("uses > 1").drop("uses"))
-    chunks = F.filter(F.split("payload", r"(?<=WARC/1)(?=\.1\r\n)"), lambda c: c != "")
+    # Few payloads hold the mark, and only those need the slower search for places to split.
+    chunks = F.filter(F.when(F.contains("payload", F.lit(MARK)), F.split("payload", r"(?<=WARC/1)(?=\.1\r\n)"))
+                      .otherwise(F.array("payload")), lambda c: c != "")
     framed = F.concat(F.array_join(F.transform(chunks, lambda c: F.concat(
         F.lower(F.hex(F.octet_length(c))), F.lit("\r\n"), c, F.lit("\r\n"))), ""), F.lit("0" + BLANK))
     revisit = F.col("holder").isNotNull() & (F.col("holder") != F.col("page_id"))
@@ -65,9 +67,11 @@ def write_archive(pages: DataFrame, path: str, segment_chars: int = SEGMENT_CHAR
              .select("page_id", "url", "digest", F.when(revisit, F.col("holder")).alias("holder"),
                      F.octet_length("payload").alias("size"),
                      F.when(revisit, F.lit(HTTP_HEAD)).otherwise(F.concat(F.lit(HTTP_HEAD), framed)).alias("block")))
-    segments = F.transform(F.sequence(F.lit(0), F.greatest(F.floor((F.length("block") - 1) / segment_chars), F.lit(0)).cast("int")),
+    several = F.transform(F.sequence(F.lit(0), F.greatest(F.floor((F.length("block") - 1) / segment_chars), F.lit(0)).cast("int")),
                            lambda n: F.struct((n + 1).alias("number"), F.substr(F.col("block"), n * segment_chars + 1,
                                                                                F.lit(segment_chars)).alias("part")))
+    segments = F.when(F.octet_length("block") <= segment_chars, F.array(F.struct(
+        F.lit(1).alias("number"), F.col("block").alias("part")))).otherwise(several)
     split = known.select("*", F.size(segments).alias("parts"), F.explode(segments).alias("segment")).select(
         "page_id", "url", "digest", "holder", "size", "parts", "segment.*", F.octet_length("block").alias("total"))
     header = lambda name, value: F.concat(F.lit(name + ": "), value.cast("string"))
