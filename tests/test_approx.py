@@ -37,10 +37,11 @@ def test_daily_sketches_merge_over_a_range(spark, root_mid):
     got = {r.region: r for r in gold.unique_videos_between(sketches, "2026-03-01", "2026-05-31").collect()}
     in_range = u.where((F.col("trending_date") >= "2026-03-01") & (F.col("trending_date") <= "2026-05-31"))
     exact = {r.region: r for r in in_range.groupBy("region").agg(F.count_distinct("video_id").alias("e"),
-                                                                 F.count(F.lit(1)).alias("n")).collect()}
+                                                                 F.count(F.lit(1)).alias("n"),
+                                                                 F.count_distinct("trending_date").alias("d")).collect()}
     assert set(got) == set(exact)
     for region, r in got.items():
-        assert r.total_rows == exact[region].n
+        assert (r.days, r.total_rows) == (exact[region].d, exact[region].n)
         assert within(r.approx_unique_videos, exact[region].e), region
 
 

@@ -188,3 +188,20 @@ def test_empty_inputs_write_and_read_back_empty(spark, scratch):
     assert back.count() == 0
     counts = {r.table_name: r.row_count for r in gold.gold_row_counts(gold.all_gold(empty)).collect()}
     assert counts == {"trending_analytics": 0, "channel_analytics": 0, "category_analytics": 0}
+
+
+def test_changed_gold_rows_are_counted(spark):
+    schema = "region string, total_views bigint, avg_views_per_row double"
+    before = spark.createDataFrame([(None, 5, 1.0), ("us", None, None), ("in", 7, 3.0), ("fr", 1, 1.0)], schema)
+    after = spark.createDataFrame([(None, 5, 1.0 + 1e-12), ("us", None, None), ("in", 7, 3.1), ("", 1, 1.0)], schema)
+    assert gold.build_changes(before, after, ("region",)).first() == (4, 4, 3)
+    assert gold.build_changes(before, before.limit(0), ("region",)).first() == (4, 0, 4)
+    assert gold.build_changes(before.limit(0), before.limit(0), ("region",)).first() == (0, 0, 0)
+
+
+def test_second_refresh_changes_nothing(spark, root_small):
+    rows = builds.gold_refresh_idempotence(spark, root_small).collect()
+    assert [r.table_name for r in rows] == list(gold.GOLD_TABLES)
+    for r in rows:
+        assert r.gate_status == "PASSED" and r.first_row_count == r.second_row_count > 0
+        assert r.changed_rows == 0 and r.changed is False

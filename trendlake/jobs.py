@@ -43,6 +43,7 @@ JOBS = {
     "gated_gold_refresh": builds.gated_gold_refresh,
     "catalog_publication": published.catalog_publication,
     "gold_dashboard_feed": published.gold_dashboard_feed,
+    "gold_refresh_idempotence": builds.gold_refresh_idempotence,
     "gold_row_counts": reports.gold_row_counts,
     "regions_by_views": reports.regions_by_views,
     "top_channels": reports.top_channels,
@@ -92,4 +93,5 @@ JOBS = {
     "approx_channel_analytics": reports.approx_channel_analytics,
     "approx_daily_unique_videos": reports.approx_daily_unique_videos,
     "approx_monthly_unique_videos": reports.approx_monthly_unique_videos,
+    "unique_videos_between": published.unique_videos_between,
 }

@@ -132,6 +132,13 @@ GOLD_BUILDERS = {
     "category_analytics": category_analytics,
 }
 
+# Group keys of each Gold table.
+GOLD_KEYS = {
+    "trending_analytics": ("region",),
+    "channel_analytics": ("channel_title", "region"),
+    "category_analytics": ("category_id", "region"),
+}
+
 # Row-count column of each Gold table.
 GOLD_ROW_MEASURE = {
     "trending_analytics": "total_rows",
@@ -218,7 +225,7 @@ def approx_monthly_unique_videos(sketches: DataFrame) -> DataFrame:
 
 
 def unique_videos_between(sketches: DataFrame, first_day=None, last_day=None) -> DataFrame:
-    """Per region, distinct videos over a range of days, merged from daily sketches.
+    """Per region, days with rows, all rows and distinct videos over a range of days, merged from daily sketches.
 
     ``sketches`` is the output of :func:`daily_video_sketches` (or a stored
     copy of it); days are inclusive, ``None`` leaves a side open, and undated
@@ -230,6 +237,7 @@ def unique_videos_between(sketches: DataFrame, first_day=None, last_day=None) ->
     if last_day is not None:
         days = days.where(F.col("trending_date") <= F.lit(last_day).cast("date"))
     return days.groupBy("region").agg(
+        F.count("trending_date").alias("days"),
         F.sum("total_rows").cast("bigint").alias("total_rows"),
         _estimate(F.hll_union_agg("video_sketch", True)).alias("approx_unique_videos"),
     )
@@ -288,6 +296,34 @@ def gold_consistency(silver: DataFrame, golds: dict[str, DataFrame]) -> DataFram
     )
 
 
+def build_changes(before: DataFrame, after: DataFrame, keys: tuple[str, ...], tolerance: float = 1e-9) -> DataFrame:
+    """One row that compares two builds of a Gold table with group keys ``keys``.
+
+    ``first_row_count`` and ``second_row_count`` are the rows of each build.
+    ``changed_rows`` counts keys that only one build has, or whose measures
+    differ. NULL equals NULL, and fractions may differ by ``tolerance`` of the
+    larger one. Both builds are stacked and folded by key, so NULL keys meet
+    and no join is needed.
+    """
+    measures = [f for f in before.schema.fields if f.name not in keys]
+    stacked = before.withColumn("_build", F.lit(1)).unionByName(after.withColumn("_build", F.lit(2)))
+    held = lambda build, column: F.max(F.when(F.col("_build") == build, F.col(column)))
+    folded = stacked.groupBy(*keys).agg(
+        *(F.count_if(F.col("_build") == n).alias(f"_rows_{n}") for n in (1, 2)),
+        *(held(n, f.name).alias(f"{f.name}_{n}") for f in measures for n in (1, 2)))
+    same = F.col("_rows_1") == F.col("_rows_2")
+    for f in measures:
+        first, second = F.col(f"{f.name}_1"), F.col(f"{f.name}_2")
+        equal = first.eqNullSafe(second)
+        if f.dataType.typeName() == "double":
+            near = F.abs(first - second) <= F.greatest(F.abs(first), F.abs(second)) * tolerance
+            equal = equal | F.coalesce(near, F.lit(False))
+        same = same & equal
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+    return folded.agg(total("_rows_1").alias("first_row_count"), total("_rows_2").alias("second_row_count"),
+                      F.count_if(~same).alias("changed_rows"))
+
+
 def stale_regions(silver: DataFrame, golds: dict[str, DataFrame]) -> DataFrame:
     """Per Gold table and region of ``silver``: does the stored table still match?
 

@@ -23,6 +23,7 @@ from trendlake.plans.workspace import fresh_database, run_dir, use_database
 from trendlake.schemas import DATED_SILVER_COLUMNS, UNIFIED_SILVER_SCHEMA
 from trendlake.sinks.parquet import (
     DATE_PARTS,
+    read_gold,
     recover_partitions,
     register_partitioned_table,
     write_gold,
@@ -283,3 +284,35 @@ def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
            for n in ("raw_trending_csv", "raw_trending_json", "raw_api_responses", "category_ref")}
     return refresh_from_raw(raw, out, db)
 
+
+def gold_refresh_idempotence(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh twice over the same raw data and report, per Gold table, whether the second run changed a row.
+
+    The second run takes the Silver data that the first one wrote, then runs
+    the gate and replaces the Gold tables again. The first run's tables are
+    copied before that, so that all columns of both can be compared. A table
+    that the gate kept from being built has no rows in either run.
+    """
+    out = run_dir(spark, "gold_refresh_idempotence")
+    db = fresh_database(spark, "gold", f"{out}/catalog")
+    raw = {n: read_table(spark, root, n) for n in ("raw_trending_csv", "raw_trending_json", "raw_api_responses")}
+
+    def refresh() -> tuple[str, dict[str, DataFrame]]:
+        status = {r["step"]: r["status"] for r in refresh_from_raw(raw, out, db, resume=True).collect()}
+        verdict = status[gold.GOLD_TABLES[0]].removeprefix("SKIPPED_").replace("REBUILT", "PASSED")
+        return verdict, {t: read_gold(spark, f"{db}.{t}") for t in gold.GOLD_TABLES
+                         if spark.catalog.tableExists(f"{db}.{t}")}
+
+    _, built = refresh()
+    run_concurrently({t: (lambda t=t, rows=rows: write_partitioned(rows, f"{out}/first_run/{t}"))
+                      for t, rows in built.items()})
+    first = {t: spark.read.parquet(f"{out}/first_run/{t}") for t in built}
+    verdict, second = refresh()
+    found = []
+    for t in gold.GOLD_TABLES:
+        counts = (0, 0, 0)
+        if t in second:
+            counts = gold.build_changes(first.get(t, second[t].limit(0)), second[t], gold.GOLD_KEYS[t]).first()
+        found.append((t, verdict, *counts, counts[2] > 0))
+    return spark.createDataFrame(found, "table_name string, gate_status string, first_row_count bigint, "
+                                        "second_row_count bigint, changed_rows bigint, changed boolean")

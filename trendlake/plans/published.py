@@ -14,7 +14,7 @@ from trendlake.operators import gold, rankings
 from trendlake.plans.reports import UNIFIED_VIEW
 from trendlake.plans.workspace import DATABASE, run_dir, use_database
 from trendlake.schemas import DATED_SILVER_COLUMNS, SILVER_SOURCE_SCHEMA, SILVER_SOURCES
-from trendlake.sinks.parquet import read_gold, write_gold
+from trendlake.sinks.parquet import read_gold, write_gold, write_partitioned
 from trendlake.sources.silver import unified_silver
 from trendlake.sources.tables import table_path
 
@@ -94,3 +94,20 @@ def gold_dashboard_feed(spark: SparkSession, root: str) -> DataFrame:
     """Publish Gold of a table root once and rank the stored tables for dashboards."""
     return dashboard_feed(publish_gold(unified_silver(spark, root), use_database(spark),
                                        run_dir(spark, "gold_dashboard_feed")))
+
+
+def store_daily_sketches(silver: DataFrame, path: str) -> DataFrame:
+    """Write one mergeable sketch of the videos of each trending day and region to ``path``; returns what it holds."""
+    write_partitioned(gold.daily_video_sketches(silver), path)
+    return silver.sparkSession.read.parquet(path)
+
+
+def unique_videos_between(spark: SparkSession, root: str, first_day: str = "2026-04-01",
+                          last_day: str = "2026-06-30") -> DataFrame:
+    """Distinct videos per region over a range of trending days, answered from stored daily sketches.
+
+    The sketches cover all days, so :func:`trendlake.operators.gold.unique_videos_between`
+    answers any other range from the same files without reading Silver again.
+    """
+    sketches = store_daily_sketches(unified_silver(spark, root), f"{run_dir(spark, 'unique_videos_between')}/daily_sketches")
+    return gold.unique_videos_between(sketches, first_day, last_day)
