@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
@@ -181,3 +182,13 @@ def test_masked_model_prefers_text_like_the_corpus(spark):
     new = frame(spark, [prose(999, 200), " ".join(f"q{i}z{i * 7}k" for i in range(200)), None])
     rows = {r.doc_id: r for r in masked_lm.score_documents(new, model).collect()}
     assert rows[0].log_likelihood > rows[1].log_likelihood and rows[2].log_likelihood == 0 and rows[2].perplexity is None
+
+
+def test_rare_words_of_the_corpus_score_above_unknown_words_with_their_ending(spark):
+    texts = [prose(i, 200) for i in range(20)]
+    uses = Counter(w for t in texts for w in t.split())
+    rare = sorted(w for w, n in uses.items() if n == 2)[:20]
+    model = masked_lm.fit_masked_model(frame(spark, texts))
+    new = frame(spark, [" ".join(rare), " ".join("zqx" + w for w in rare)])
+    known, unknown = (r.log_likelihood for r in masked_lm.score_documents(new, model).orderBy("doc_id").collect())
+    assert len(rare) == 20 and known - unknown > 20 * math.log(3)

@@ -4,24 +4,28 @@ Every word of a document is hidden in turn and predicted from the two words on
 either side. The sum of these conditional log-probabilities scores the
 document: fluent text scores high for its length, noise scores low.
 
-Words are read as classes, so that unseen words can be predicted too: the most
-frequent words of the corpus have a class each, and all others share classes by
-their ending. The corpus is counted in full. The network trains where the data
+The network predicts classes of words: the most frequent words of the corpus
+have a class each, and all others share classes by their ending. A word's
+probability is that of its class times its own share of the class, which comes
+from the counts of all words of the corpus. These counts grow with the corpus, so
+they stay a table that Spark joins. The network trains where the data
 lies: each task starts from the same weights and learns from a fixed share
 of its own words, and the tasks' weights are averaged after each round.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from trendlake.llm.storage import share_model
-from trendlake.llm.text_bytes import TextBlock, find_words, lower_ascii, text_blocks, word_hashes
+from trendlake.llm.storage import cut_lineage, share_model
+from trendlake.llm.text_bytes import TextBlock, Words, find_words, lower_ascii, mix, text_blocks, word_hashes
 
 CLASSES = 256
 ENDINGS = 128
@@ -31,10 +35,18 @@ AROUND = (-2, -1, 1, 2)
 ROUNDS = 1
 TRAIN_ONE_IN = 8
 _BATCH = 1024
+_COUNTED_BYTES = 8 << 20
+
+
+def ending_classes(data: np.ndarray, words: Words) -> np.ndarray:
+    """The class that each word shares with others of its ending."""
+    last = words.ends - 1
+    before = np.where(last > words.starts, data[np.maximum(last - 1, 0)], 0) if len(last) else last
+    return 1 + FREQUENT + (before.astype(np.int64) * 31 + data[last]) % ENDINGS
 
 
 @dataclass
-class MaskedModel:
+class MaskedNetwork:
     """Hashes of the frequent words in order with their classes, and the network's weights.
 
     Class 0 stands for the text's edge. ``context`` has an embedding table for
@@ -50,18 +62,16 @@ class MaskedModel:
     def weights(self) -> list[np.ndarray]:
         return [self.context, self.out, self.bias]
 
-    def classes(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-        """The class of each word, and where each document's words begin."""
+    def classes(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The class and the hash of each word, and where each document's words begin."""
         data = lower_ascii(block.data)
         words = find_words(block)
         hashes = word_hashes(data, words)
-        last = words.ends - 1
-        before = np.where(last > words.starts, data[np.maximum(last - 1, 0)], 0) if len(last) else last
-        found = 1 + FREQUENT + (before.astype(np.int64) * 31 + data[last]) % ENDINGS
+        found = ending_classes(data, words)
         if len(self.frequent):
             at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
             found = np.where(self.frequent[at] == hashes, self.frequent_class[at], found)
-        return found, words.bounds
+        return found, hashes, words.bounds
 
     def neighbours(self, classes: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Classes around the words ``at``, one column per place; 0 beyond the document."""
@@ -77,19 +87,36 @@ class MaskedModel:
         return np.tanh(sum(self.context[k][around[:, k]] for k in range(len(AROUND))))
 
 
+@dataclass
+class MaskedModel:
+    """The network and each word's share of its class (Witten-Bell smoothing).
+
+    ``unknown`` is the log-probability within each class of a word that the
+    corpus does not have, and 0 for a class of one word. ``vocabulary`` has
+    every ``word`` of the corpus and, in ``gain``, how far its own lies above that.
+    """
+
+    network: MaskedNetwork
+    vocabulary: DataFrame
+    unknown: np.ndarray
+
+
 def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` (a hash of the lower-cased word) and ``uses`` over all documents."""
+    """``word`` (a hash of the lower-cased word), its ``ending`` class and ``uses`` over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column("text"), 8 << 20):
+            for block in text_blocks(batch.column("text"), _COUNTED_BYTES):
                 block.data = lower_ascii(block.data)
-                found, uses = np.unique(word_hashes(block.data, find_words(block)), return_counts=True)
-                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(uses)], names=["word", "uses"])
+                words = find_words(block)
+                found, first, uses = np.unique(word_hashes(block.data, words), return_index=True, return_counts=True)
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(ending_classes(block.data, words)[first]),
+                                       pa.array(uses)], names=["word", "ending", "uses"])
 
-    return docs.select("text").mapInArrow(count, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    return (docs.select("text").mapInArrow(count, "word long, ending long, uses long")
+            .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("uses").alias("uses")))
 
 
-def _learn(model: MaskedModel, classes: np.ndarray, bounds: np.ndarray, at: np.ndarray, squares: list[np.ndarray]) -> None:
+def _learn(model: MaskedNetwork, classes: np.ndarray, bounds: np.ndarray, at: np.ndarray, squares: list[np.ndarray]) -> None:
     """One pass over the words ``at`` in small batches, with a step size for each weight."""
     for first in range(0, len(at), _BATCH):
         some = at[first:first + _BATCH]
@@ -115,13 +142,25 @@ def fit_masked_model(docs: DataFrame, rounds: int = ROUNDS, train_one_in: int =
     Weight sums are first added up in a number of tasks that is the square root of the
     number of partitions.
     """
-    top = count_words(docs).orderBy(F.desc("uses"), "word").limit(FREQUENT).toArrow()
+    vocabulary = cut_lineage(count_words(docs))
+    top = vocabulary.orderBy(F.desc("uses"), "word").limit(FREQUENT).toArrow()
+    uses, kinds = np.zeros(CLASSES), np.ones(CLASSES)
+    for row in vocabulary.groupBy("ending").agg(F.sum("uses").alias("uses"), F.count("*").alias("kinds")).collect():
+        uses[row["ending"]] += row["uses"]
+        kinds[row["ending"]] += row["kinds"]
+    np.subtract.at(uses, top["ending"].to_numpy(), top["uses"].to_numpy())
+    np.subtract.at(kinds, top["ending"].to_numpy(), 1)
+    # New words take as many uses as a class has kinds of words, spread over as many words as the corpus has.
+    spread = kinds / kinds[FREQUENT + 1:].sum()
+    unknown = np.where(np.arange(CLASSES) > FREQUENT, np.log(spread / (uses + kinds)), 0.0)
+    each = F.element_at(F.array(*map(F.lit, spread.tolist())), (F.col("ending") + 1).cast("int"))
+    gains = vocabulary.select("word", F.log1p(F.col("uses") / each).alias("gain"))
     words = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
     rng = np.random.default_rng(3)
     normal = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    model = MaskedModel(words[order], order + 1, normal(len(AROUND), CLASSES, WIDTH), normal(CLASSES, WIDTH),
-                        np.zeros(CLASSES, np.float32))
+    model = MaskedNetwork(words[order], order + 1, normal(len(AROUND), CLASSES, WIDTH), normal(CLASSES, WIDTH),
+                          np.zeros(CLASSES, np.float32))
     schema = "words double, weights binary"
     pack = lambda words, weights: pa.record_batch(
         [pa.array([float(words)]), pa.array([weights.astype(np.float64).tobytes()], pa.binary())], names=["words", "weights"])
@@ -138,11 +177,11 @@ def fit_masked_model(docs: DataFrame, rounds: int = ROUNDS, train_one_in: int =
         start = share_model(docs.sparkSession, model)
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = MaskedModel(start.value.frequent, start.value.frequent_class, *(w.copy() for w in start.value.weights()))
+            own = MaskedNetwork(start.value.frequent, start.value.frequent_class, *(w.copy() for w in start.value.weights()))
             squares, seen = [np.zeros_like(w) for w in own.weights()], 0
             for batch in batches:
                 for block in text_blocks(batch.column("text")):
-                    classes, bounds = own.classes(block)
+                    classes, _, bounds = own.classes(block)
                     at = np.arange(turn % train_one_in, len(classes), train_one_in)
                     _learn(own, classes, bounds, at, squares)
                     seen += len(at)
@@ -156,14 +195,13 @@ def fit_masked_model(docs: DataFrame, rounds: int = ROUNDS, train_one_in: int =
             break
         mean = sum(np.frombuffer(r["weights"]) for r in sums) / sum(r["words"] for r in sums)
         ends = np.cumsum([w.size for w in model.weights()])[:-1]
-        model = MaskedModel(model.frequent, model.frequent_class, *(
+        model = MaskedNetwork(model.frequent, model.frequent_class, *(
             part.reshape(w.shape).astype(np.float32) for part, w in zip(np.split(mean, ends), model.weights())))
-    return model
+    return MaskedModel(model, gains, unknown)
 
 
-def word_log_probabilities(model: MaskedModel, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of each word given its neighbours, and where each document's words begin."""
-    classes, bounds = model.classes(block)
+def class_log_probabilities(model: MaskedNetwork, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Log-probability of each word's class given the word's neighbours."""
     out, scores = np.ascontiguousarray(model.out.T), np.empty(len(classes))
     for first in range(0, len(classes), 4 * _BATCH):
         at = np.arange(first, min(first + 4 * _BATCH, len(classes)))
@@ -172,28 +210,57 @@ def word_log_probabilities(model: MaskedModel, block: TextBlock) -> tuple[np.nda
         top = logits.max(1)
         logits -= top[:, None]
         scores[at] = own - top - np.log(np.exp(logits, out=logits).sum(1))
-    return scores, bounds
+    return scores
+
+
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each document's values."""
+    running = np.concatenate([[0.0], np.cumsum(values)])
+    return running[bounds[1:]] - running[bounds[:-1]]
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (the sum) and ``perplexity`` for every row of ``docs``.
 
     A text without words, NULL included, has log-likelihood 0 and no perplexity.
+
+    Documents are scored in blocks. A block asks the vocabulary once for each
+    of its distinct words, so common words do not pile up in one task. Its
+    documents travel with the words as a row of their own, at place -1, and
+    add up the answers when all are back.
     """
-    shared = share_model(docs.sparkSession, model)
+    shared = share_model(docs.sparkSession, (model.network, model.unknown))
+    schema = "block long, place int, word long, documents binary"
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, unknown = shared.value
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            words, sums = [], []
-            for block in text_blocks(batch.column("text")):
-                scores, bounds = word_log_probabilities(shared.value, block)
-                running = np.concatenate([[0.0], np.cumsum(scores)])
-                words.append(np.diff(bounds))
-                sums.append(running[bounds[1:]] - running[bounds[:-1]])
-            join = lambda parts, kind: pa.array(np.concatenate(parts) if parts else [], kind)
-            yield pa.record_batch([batch.column("doc_id"), join(words, pa.int64()), join(sums, pa.float64())],
-                                  names=["doc_id", "n_words", "log_likelihood"])
-
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "doc_id long, n_words long, log_likelihood double")
+            for block in text_blocks(batch.column("text"), _COUNTED_BYTES):
+                classes, hashes, bounds = network.classes(block)
+                scores = class_log_probabilities(network, classes, bounds) + unknown[classes]
+                sharing = np.flatnonzero(classes > FREQUENT)
+                words, which = np.unique(hashes[sharing], return_inverse=True)
+                documents = pickle.dumps((
+                    batch.column("doc_id")[block.first:block.last].to_pylist(), np.diff(bounds), _sums(scores, bounds),
+                    np.searchsorted(sharing, bounds), which.astype(np.uint32)), protocol=5)
+                spread = mix(np.array([number], np.uint64))
+                yield pa.record_batch([
+                    pa.array(np.full(len(words) + 1, number)), pa.array(np.arange(-1, len(words), dtype=np.int32)),
+                    pa.array(np.concatenate([spread, words]).view(np.int64)),
+                    pa.array([documents] + [None] * len(words), pa.binary())], names=["block", "place", "word", "documents"])
+                number += 1
+
+    def add_up(block: pa.Table) -> pa.Table:
+        place, gain = block["place"].to_numpy(), block["gain"].to_numpy()
+        ids, n_words, sums, bounds, which = pickle.loads(block["documents"].drop_null()[0].as_py())
+        found = np.zeros(len(place))
+        found[place] = gain
+        return pa.table([pa.array(ids, pa.int64()), pa.array(n_words), pa.array(sums + _sums(found[which], bounds))],
+                        names=["doc_id", "n_words", "log_likelihood"])
+
+    asked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, schema)
+    scored = (asked.join(model.vocabulary, "word", "left")
+              .select("block", "place", F.coalesce("gain", F.lit(0.0)).alias("gain"), "documents")
+              .groupBy("block").applyInArrow(add_up, "doc_id long, n_words long, log_likelihood double"))
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
