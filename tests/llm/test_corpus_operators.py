@@ -16,6 +16,7 @@ import pytest
 
 from trendlake.llm import (fingerprints, language, main_content, masked_lm, mixing, near_duplicates, packing,
                            quality_model, quality_rules, web_archive)
+from trendlake.llm.text_bytes import text_blocks
 
 SYLLABLES = {"en": "the and ing er on ation th ed re ly".split(), "es": "cion que ado ez mente ar los ía ñu ll".split()}
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -192,3 +193,13 @@ def test_rare_words_of_the_corpus_score_above_unknown_words_with_their_ending(sp
     new = frame(spark, [" ".join(rare), " ".join("zqx" + w for w in rare)])
     known, unknown = (r.log_likelihood for r in masked_lm.score_documents(new, model).orderBy("doc_id").collect())
     assert len(rare) == 20 and known - unknown > 20 * math.log(3)
+
+
+def test_masked_model_learns_from_every_word(spark):
+    # Eight-word documents that differ in one place only: each place has to teach its own word.
+    same = "a b c d e f g h".split()
+    texts = [" ".join(w if i == k else "x" for i, w in enumerate(same)) for k in range(8)] * 150
+    network = masked_lm.fit_masked_model(frame(spark, texts)).network
+    block = next(text_blocks(pa.array([" ".join(same)])))
+    # A class that never was the word to predict only loses weight.
+    assert (network.bias[network.classes(block)[0]] > 0).all()

@@ -9,8 +9,8 @@ have a class each, and all others share classes by their ending. A word's
 probability is that of its class times its own share of the class, which comes
 from the counts of all words of the corpus. These counts grow with the corpus, so
 they stay a table that Spark joins. The network trains where the data
-lies: each task starts from the same weights and learns from a fixed share
-of its own words, and the tasks' weights are averaged after each round.
+lies: each task starts from the same weights and learns from all of its own
+words, and the tasks' weights are averaged after each round.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ FREQUENT = CLASSES - ENDINGS - 1
 WIDTH = 24
 AROUND = (-2, -1, 1, 2)
 ROUNDS = 1
-TRAIN_ONE_IN = 8
 _BATCH = 1024
 _COUNTED_BYTES = 8 << 20
 
@@ -86,6 +85,13 @@ class MaskedNetwork:
     def hidden(self, around: np.ndarray) -> np.ndarray:
         return np.tanh(sum(self.context[k][around[:, k]] for k in range(len(AROUND))))
 
+    def chances(self, layer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each class's chance for each row of ``layer``, not yet divided by the row's total, and the totals."""
+        found = layer @ self.out.T
+        found += self.bias
+        np.exp(np.clip(found, -40, 40, out=found), out=found)
+        return found, found @ np.ones(CLASSES, np.float32)
+
 
 @dataclass
 class MaskedModel:
@@ -116,27 +122,34 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("uses").alias("uses")))
 
 
-def _learn(model: MaskedNetwork, classes: np.ndarray, bounds: np.ndarray, at: np.ndarray, squares: list[np.ndarray]) -> None:
-    """One pass over the words ``at`` in small batches, with a step size for each weight."""
-    for first in range(0, len(at), _BATCH):
-        some = at[first:first + _BATCH]
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each of ``values`` to its row of ``table``; two numbers go as one complex number, which halves the additions."""
+    half = table.shape[1] // 2
+    places = rows[:, None] * half + np.arange(half)
+    np.add.at(table.view(np.complex64).reshape(-1), places.reshape(-1), values.view(np.complex64).reshape(-1))
+
+
+def _learn(model: MaskedNetwork, classes: np.ndarray, bounds: np.ndarray, squares: list[np.ndarray]) -> None:
+    """One pass over all words in small batches, with a step size for each weight."""
+    for first in range(0, len(classes), _BATCH):
+        some = np.arange(first, min(first + _BATCH, len(classes)))
         around, goal = model.neighbours(classes, bounds, some), classes[some]
         layer = model.hidden(around)
-        chance = np.exp(np.clip(layer @ model.out.T + model.bias, -40, 40))
-        chance /= chance.sum(1, keepdims=True)
-        chance[np.arange(len(some)), goal] -= 1
-        chance /= len(some)
-        back = (chance @ model.out) * (1 - layer ** 2)
+        # Rows stay unscaled; their totals divide the much narrower factors instead.
+        chance, total = model.chances(layer)
+        chance[np.arange(len(some)), goal] -= total
+        share = 1 / (total * len(some))
+        back = (chance @ model.out) * share[:, None] * (1 - layer ** 2)
         context = np.zeros_like(model.context)
         for k in range(len(AROUND)):
-            np.add.at(context[k], around[:, k], back)
-        for weight, slope, square in zip(model.weights(), (context, chance.T @ layer, chance.sum(0)), squares):
+            _add_rows(context[k], around[:, k], back)
+        for weight, slope, square in zip(model.weights(), (context, chance.T @ (layer * share[:, None]), share @ chance), squares):
             square += slope ** 2
             weight -= 0.05 * slope / (np.sqrt(square) + 1e-6)
 
 
-def fit_masked_model(docs: DataFrame, rounds: int = ROUNDS, train_one_in: int = TRAIN_ONE_IN) -> MaskedModel:
-    """Count all words, then train on one in ``train_one_in`` words of the whole corpus.
+def fit_masked_model(docs: DataFrame, rounds: int = ROUNDS) -> MaskedModel:
+    """Count all words, then train on every word of the corpus in each round.
 
     The driver receives the frequent words and sums of weights, never text.
     Weight sums are first added up in a number of tasks that is the square root of the
@@ -173,7 +186,7 @@ def fit_masked_model(docs: DataFrame, rounds: int = ROUNDS, train_one_in: int =
         if words:
             yield pack(words, total)
 
-    for turn in range(rounds):
+    for _ in range(rounds):
         start = share_model(docs.sparkSession, model)
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,9 +195,8 @@ def fit_masked_model(docs: DataFrame, rounds: int = ROUNDS, train_one_in: int =
             for batch in batches:
                 for block in text_blocks(batch.column("text")):
                     classes, _, bounds = own.classes(block)
-                    at = np.arange(turn % train_one_in, len(classes), train_one_in)
-                    _learn(own, classes, bounds, at, squares)
-                    seen += len(at)
+                    _learn(own, classes, bounds, squares)
+                    seen += len(classes)
             if seen:
                 yield pack(seen, seen * np.concatenate([w.ravel() for w in own.weights()]))
 
@@ -202,14 +214,11 @@ def fit_masked_model(docs: DataFrame, rounds: int = ROUNDS, train_one_in: int =
 
 def class_log_probabilities(model: MaskedNetwork, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Log-probability of each word's class given the word's neighbours."""
-    out, scores = np.ascontiguousarray(model.out.T), np.empty(len(classes))
-    for first in range(0, len(classes), 4 * _BATCH):
-        at = np.arange(first, min(first + 4 * _BATCH, len(classes)))
-        logits = model.hidden(model.neighbours(classes, bounds, at)) @ out + model.bias
-        own = logits[np.arange(len(at)), classes[at]]
-        top = logits.max(1)
-        logits -= top[:, None]
-        scores[at] = own - top - np.log(np.exp(logits, out=logits).sum(1))
+    scores = np.empty(len(classes))
+    for first in range(0, len(classes), _BATCH):
+        at = np.arange(first, min(first + _BATCH, len(classes)))
+        chance, total = model.chances(model.hidden(model.neighbours(classes, bounds, at)))
+        scores[at] = np.log(chance[np.arange(len(at)), classes[at]] / total)
     return scores
 
 
