@@ -154,6 +154,15 @@ def test_sketches_merge_and_estimate():
     assert fingerprints.containment(b, whole) == 1.0 and fingerprints.likeness(a, b) < 0.2
 
 
+def test_only_empty_texts_have_empty_sketches():
+    texts = [hashlib.sha256(b"%d" % i).hexdigest()[:12 + i % 20] for i in range(200)]
+    *made, same, empty, null = fingerprints.sketches(pa.array([*texts, texts[5], "", None]))
+    assert all(len(s) for s in made) and not len(empty) and not len(null)
+    assert len({fingerprints.as_text(s) for s in made}) == len(set(texts))
+    assert fingerprints.likeness(made[5], same) == 1.0 == fingerprints.likeness(empty, null)
+    assert all(fingerprints.likeness(s, empty) == 0.0 for s in made)
+
+
 def test_next_text_follows_descending_ids(spark):
     docs = frame(spark, [f"t{i}" for i in range(40)], start=7)
     found = {r.doc_id: r.next_text for r in fingerprints.with_next_text(docs, ranges=6).collect()}

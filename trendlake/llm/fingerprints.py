@@ -4,6 +4,10 @@ A shingle is a run of twelve bytes. Its 32-bit hash is kept when it lies below
 a fixed fraction of the range, whatever the text's length. Sketches of parts
 therefore merge into the sketch of the whole, and a short text's containment
 in a very long one can be estimated as well as the likeness of equals.
+
+A text with no hash below that limit keeps its smallest one, so only empty text
+has an empty sketch. Such a hash is above the limit; a merged sketch drops it
+when it has others.
 """
 
 from __future__ import annotations
@@ -44,7 +48,8 @@ def sketches(texts: pa.Array, kept_one_in: int = KEPT_ONE_IN) -> list[np.ndarray
                 value = (mix(whole[:1] * np.uint64(31) + whole[1:]) >> np.uint64(32)).astype(np.uint32) % limit
                 out.append(value)
             else:
-                out.append(np.unique(hashes[low[begin:end]]))
+                kept = np.unique(hashes[low[begin:end]])
+                out.append(kept if len(kept) or first == last else hashes[first:last - SHINGLE_BYTES + 1].min(keepdims=True))
     return out
 
 
@@ -54,14 +59,14 @@ def as_text(sketch: np.ndarray) -> str:
 
 
 def likeness(left: np.ndarray, right: np.ndarray) -> float:
-    """Estimated share of common shingles among all shingles of two texts; 1 for equal sketches."""
+    """Estimated share of common shingles among all shingles of two texts; 1 for two empty texts."""
     both = len(np.intersect1d(left, right, assume_unique=True))
     union = len(left) + len(right) - both
     return both / union if union else 1.0
 
 
 def containment(part: np.ndarray, whole: np.ndarray) -> float:
-    """Estimated share of the first text's shingles that the second one holds; 1 for an empty sketch."""
+    """Estimated share of the first text's shingles that the second one holds; 1 for an empty text."""
     return len(np.intersect1d(part, whole, assume_unique=True)) / len(part) if len(part) else 1.0
 
 
