@@ -61,6 +61,14 @@ def test_main_text_leaves_boilerplate_and_keeps_short_paragraphs():
     assert main_content.main_text("") == "" and main_content.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("markup", [
+    '<svg class="i" viewBox="0 0 1 1"/>', '<svg aria-label="a > b" />', "<math/>", "<video-js id=v></video-js>", '<a href="x""></a>',
+    "<a title=it's></a>", '<svg data-path="/>"><text>no</text></svg>', '<script src="a.js"/>var a = "<p>";</script>'])
+def test_main_text_goes_on_after_odd_markup(markup):
+    page = f'<article><p>First part.</p>{markup}<p>Second part.</p><p><a href="y">Third</a> part is \'here\'.</p></article>'
+    assert main_content.main_text(page) == "First part. Second part. Third part is 'here'."
+
+
 def test_main_text_of_null_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<article>x</article>")], "page_id long, text string, html string")
     assert {r.page_id: r.text for r in main_content.extract_main_text(pages).collect()} == {1: "", 2: "x"}

@@ -39,9 +39,12 @@ BOILERPLATE_NAMES = frozenset(
     "reply replies respond disqus copyright legal pagination pager toolbar skip complementary contentinfo".split())
 CONTENT_NAMES = frozenset("article content main post story entry body text".split())
 
+#: The rest of a tag up to its ">". A quote opens a value only directly after "=".
+_ATTRIBUTES = r"(?:[^>=]+|=(?:\s*(?:\"[^\"]*\"|'[^']*'))?)*+"
+#: Of the silent elements only svg and math can close themselves.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(?=({SILENT})[\s/>])(?:(?:svg|math)(?=[\s/]){_ATTRIBUTES}(?<=/)>|{_ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z))"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
