@@ -69,6 +69,18 @@ def test_main_text_goes_on_after_odd_markup(markup):
     assert main_content.main_text(page) == "First part. Second part. Third part is 'here'."
 
 
+@pytest.mark.parametrize("comments", [
+    '<article class="comment"><p>{}</p></article>', '<article id="c-1" class="comment-body"><p>{}</p></article>',
+    '<section id="comments"><h2>Comments</h2><article><p>{}</p></article><article class="entry"><p>{}</p></article></section>',
+    '<aside><article><p>{}</p></article></aside>'])
+def test_main_text_leaves_articles_that_are_comments_or_teasers(comments):
+    said = "I read this with great interest and agree with every word of it."  # made up for the test
+    story = '<article class="post with-sidebar"><p>The story of the day is told here.</p>{}</article>{}'
+    for inside, after in ((comments, ""), ("", comments)):
+        page = story.format(inside.replace("{}", said), after.replace("{}", said))
+        assert main_content.main_text(page) == "The story of the day is told here."
+
+
 def test_main_text_of_null_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<article>x</article>")], "page_id long, text string, html string")
     assert {r.page_id: r.text for r in main_content.extract_main_text(pages).collect()} == {1: "", 2: "x"}

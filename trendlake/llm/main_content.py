@@ -38,6 +38,8 @@ BOILERPLATE_NAMES = frozenset(
     "popup modal overlay newsletter subscribe signup login search share sharing social related recommended comment comments "
     "reply replies respond disqus copyright legal pagination pager toolbar skip complementary contentinfo".split())
 CONTENT_NAMES = frozenset("article content main post story entry body text".split())
+#: Names that say what an article is. "comment-body" has none of them, "post with-sidebar" has one.
+ARTICLE_NAMES = frozenset("article main post story entry".split())
 
 #: The rest of a tag up to its ">". A quote opens a value only directly after "=".
 _ATTRIBUTES = r"(?:[^>=]+|=(?:\s*(?:\"[^\"]*\"|'[^']*'))?)*+"
@@ -68,14 +70,20 @@ class Run:
 
 
 def _evidence(tag: str, attributes: str, above: float) -> float:
-    """Evidence of an element: its own if it has any, else that of the element around it."""
+    """Evidence of an element: its own if it has any, else that of the element around it.
+
+    An article inside clear boilerplate is part of it, such as a reader comment
+    or a teaser, and so is one whose names speak for boilerplate only.
+    """
     own = ELEMENT_EVIDENCE.get(tag, 0.0)
-    if tag == "header" and above > 0:
+    if tag == "header" and above > 0 or tag == "article" and above <= -8:
         own = 0.0
     if attributes:
         if _HIDDEN.search(attributes):
             return -10.0
         names = {w for groups in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(groups).lower())}
+        if tag == "article" and names & BOILERPLATE_NAMES and not names & ARTICLE_NAMES:
+            own = 0.0
         if own <= 0 and names & BOILERPLATE_NAMES and tag not in ("body", "html"):
             own = min(own, -4.0 if names & CONTENT_NAMES else -8.0)
         elif not own and names & CONTENT_NAMES and above >= 0:
