@@ -167,6 +167,15 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_documents(docs).count() == plan["copies"].sum()
 
 
+def test_mix_takes_rows_without_an_id_and_with_a_repeated_one(spark):
+    docs = frame(spark, [prose(i, 20 + i % 50) for i in range(300)]).selectExpr(
+        "if(doc_id % 3 = 0, null, doc_id % 10) as doc_id", "text", "lang", "source", "n_chars")
+    plan = mixing.plan_copies(docs).toPandas()
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and mixed.count() == plan["copies"].sum()
+    assert mixed.where("doc_id is null").count() == plan[plan["doc_id"].isna()]["copies"].sum() > 0
+
+
 def test_sketches_merge_and_estimate():
     left, right = prose(1, 3000), prose(2, 300)
     whole, a, b = fingerprints.sketches(pa.array([left + " " + right, left, right]))

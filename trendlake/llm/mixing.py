@@ -62,7 +62,13 @@ def plan_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share_perce
     0, and a source without words has target 0 and no copies. Rows that repeat
     an id are separate documents. Same input and seed, same copies.
     """
-    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    return _with_copies(docs, weights, share_percent, largest_repeat, seed).drop("row")
+
+
+def _with_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share_percent: int = SHARE_PERCENT,
+                 largest_repeat: int = LARGEST_REPEAT, seed: int = 17) -> DataFrame:
+    """The plan of :func:`plan_copies` with each whole row of ``docs`` in ``row``."""
+    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), F.struct(*docs.columns).alias("row"))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, share_percent, largest_repeat)
     grouped = sized.withColumns({
@@ -82,20 +88,16 @@ def plan_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share_perce
     named = targets.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("origin"),
                            "source_size", "target", each.alias("each"), offset.alias("offset"))
     return (grouped.withColumn("rank", F.row_number().over(inside))
-            .join(groups, keys).join(named, "origin")
+            .join(groups, keys).join(F.broadcast(named), "origin")
             .withColumn("rank", F.col("rank") + F.col("ahead"))
             .select("doc_id", "source", "size", "source_size", "target",
-                    (reached(F.col("rank")) - reached(F.col("rank") - 1)).cast("long").alias("copies")))
+                    (reached(F.col("rank")) - reached(F.col("rank") - 1)).cast("long").alias("copies"), "row"))
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as :func:`plan_copies` says, all columns kept.
 
-    Rows are matched by ``doc_id``; rows without an id leave the mix, because
-    their copies cannot be told apart.
+    Rows carry their own number of copies, so ids may be missing or repeated.
     """
-    copies = (plan_copies(docs, **options).where("copies > 0")
-              .groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies")))
-    return (docs.join(copies, F.col("doc_id") == F.col("_mixed_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .drop("_mixed_id", "_copies", "_copy"))
+    return (_with_copies(docs, **options).where("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*"))
