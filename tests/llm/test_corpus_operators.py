@@ -52,6 +52,12 @@ def test_line_measures_equal_a_plain_count(spark):
     assert kept[len(texts) - 2] == prose(3, 60) and len(texts) - 1 not in kept
 
 
+def test_clean_text_keeps_paragraph_breaks(spark):
+    text = f"{prose(1, 40)}\n\nHOME | NEWS | CONTACT\n{prose(2, 40)}\n \n{prose(3, 40)}\n"
+    row = quality_rules.judge_documents(frame(spark, [text])).first()
+    assert row.kept and row.clean_text == text.replace("HOME | NEWS | CONTACT\n", "") and row.n_dup_lines == 0
+
+
 def test_main_text_leaves_boilerplate_and_keeps_short_paragraphs():
     page = ('<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><a href="/x">Home</a></nav>'
             '<div class="cookie-notice">We use cookies.</div><article><h1>Head &amp; line</h1><p>First  part<br>second.'

@@ -81,15 +81,16 @@ def judge_documents(docs: DataFrame, least_kept_percent: int = LEAST_KEPT_PERCEN
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``kept``, ``n_kept_words`` and
-    ``clean_text`` (the passing lines); columns of ``docs`` with these names
+    ``clean_text`` (the passing lines, and blank ones as they stand); columns of ``docs`` with these names
     are replaced. NULL text counts as empty, which has no words and fails.
     Nothing is shuffled.
     """
     rest = [n for n in docs.columns if n != "text" and n not in MEASURES]
     text = F.coalesce(F.col("text"), F.lit(""))
     parts = docs.select(*rest, text.alias("_text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("_words"),
-                        F.filter(F.transform(F.split(text, "\n"), judge_line), lambda x: x["words"] > 0).alias("_lines"))
-    lines, passing = F.col("_lines")["line"], F.filter("_lines", lambda x: x["passes"])
+                        F.transform(F.split(text, "\n"), judge_line).alias("_all_lines"))
+    parts = parts.withColumn("_lines", F.filter("_all_lines", lambda x: x["words"] > 0))
+    lines, passing = F.col("_lines")["line"], F.filter("_all_lines", lambda x: x["passes"])
     measured = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         (F.length("_text") - F.regexp_count("_text", F.lit(SPACE))).cast("long").alias("word_chars"),
