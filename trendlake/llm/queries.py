@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trendlake.llm import (fingerprints, language, main_content, masked_lm, mixing, near_duplicates, packing,
-                           quality_model, quality_rules, web_archive)
+from trendlake.llm import (exact_copies, fingerprints, language, main_content, masked_lm, mixing, near_duplicates, packing,
+                           phrases, quality_model, quality_rules, vector_codes, web_archive)
 from trendlake.llm.storage import fold_of
 from trendlake.plans.workspace import run_dir
 from trendlake.sources.tables import table_path
@@ -91,3 +91,18 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How well a masked language model of the whole corpus predicts the words of each document."""
     docs = _table(spark, root, "documents")
     return masked_lm.score_documents(docs, masked_lm.fit_masked_model(docs))
+
+
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are equal but for white space, and which one of each group stays."""
+    return exact_copies.copy_groups(_table(spark, root, "documents"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-byte codes of the embeddings, with the error that each code leaves."""
+    return vector_codes.encode_vectors(_table(spark, root, "embeddings"))
+
+
+def corpus_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return phrases.collocations(_table(spark, root, "documents"))
