@@ -36,7 +36,7 @@ SAMPLE_USES = 4
 #: Bits for each proposed phrase, and the most bits that a bitmap has (64 MB).
 BITS_PER_PHRASE = 32
 MOST_BITS = 1 << 29
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 RANK_GROUPS = 64
 
 _GAP, _END = np.zeros(256, bool), np.zeros(256, bool)
@@ -115,14 +115,16 @@ def as_batch(langs, phrases: pa.Array, words: int, codes: np.ndarray, proposed:
 def _count_phrases(shared, more, longest: int, sample_one_in: int = 1):
     """Uses of each phrase to count, in blocks of text; with ``more``, only of those that the first pass left out.
 
-    The first pass also gives all words of each language, as uses of the empty phrase.
+    The first pass also gives all words of each language, as uses of the empty
+    phrase. Without a bitmap, as in a sample, phrases are told apart by their
+    hashes alone.
     """
     def count_block(texts: list[bytes], names: list[str]) -> Iterator[pa.RecordBatch]:
         langs, lang_names = pd.factorize(np.array(names, object))
         block = Block(texts, langs, sample_one_in)
         lang_hashes = np.array([int.from_bytes(blake2b(n.encode(), digest_size=8).digest()) for n in lang_names], np.uint64)
         bits, more_bits = (None if b is None else b.value for b in (shared, more))
-        if more is None:
+        if shared is not None and more is None:
             words_of = np.bincount(block.lang, minlength=len(lang_names))
             none = np.zeros(len(lang_names), np.int64)
             yield as_batch(lang_names, pa.array([""] * len(lang_names)), 0, none, none.astype(bool), words_of)
@@ -142,11 +144,14 @@ def _count_phrases(shared, more, longest: int, sample_one_in: int = 1):
             head = np.zeros(len(uses), np.int64)
             head[numbers] = at
             head, uses = head[uses > 0], uses[uses > 0]
+            if shared is None:
+                yield pa.record_batch([pa.array(codes[head].view(np.int64)), pa.array(uses.astype(np.int64))], names=["code", "uses"])
+                continue
             parts = [block.words.take(pa.array(block.word[head + k])) for k in range(length)]
             phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if length > 1 else parts[0]
             code = codes[head]
             yield as_batch(np.asarray(lang_names, object)[block.lang[head]], phrase.cast(pa.large_string()).cast(pa.string()), length,
-                           codes[head].view(np.int64), np.zeros(len(head), bool) if bits is None else _is_set(bits, codes[head]), uses)
+                           codes[head].view(np.int64), _is_set(bits, codes[head]), uses)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, langs, size = [], [], 0
@@ -186,8 +191,8 @@ def frequent_phrases(docs: DataFrame, least_uses: int = LEAST_USES, sample_one_i
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     summed = lambda count: texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(
         *(F.max(c).alias(c) for c in ("words", "code", "proposed")), F.sum("uses").alias("uses"))
-    sampled = cut_lineage(summed(_count_phrases(None, None, LONGEST - 1, sample_one_in)).where(
-        (F.col("uses") >= sample_uses) & (F.col("words") > 0)).select("code"))
+    sampled = cut_lineage(texts.mapInArrow(_count_phrases(None, None, LONGEST - 1, sample_one_in), "code long, uses long").groupBy("code").agg(
+        F.sum("uses").alias("uses")).where(F.col("uses") >= sample_uses).select("code"))
     bits = min(max(1 << (BITS_PER_PHRASE * sampled.count()).bit_length(), 32768), MOST_BITS)
     proposed = share_model(spark, _bitmap(sampled, bits))
     enough = (F.col("uses") >= least_uses) | (F.col("words") == 0)
