@@ -1,15 +1,19 @@
 """Collocations: phrases whose words stand together far more often than chance would have it.
 
 Phrases are found by Toivonen's method. A sample of the text proposes the
-phrases that look frequent. One pass over all text then counts, exactly, these
-phrases and their negative border: phrases that were not proposed but whose
-shorter parts all were. A frequent phrase on the border means that longer ones
-may have been missed. Then another pass counts what the first one left out. It
-goes on from every phrase that it meets for the first time, whatever its
-length, so that no frequent phrase is left to find after it.
-
-The proposed phrases are shared as a bitmap of bounded size. Two phrases may
-fall on one bit; then a phrase too many is counted, never one too few.
+phrases that look frequent. One pass over all text then counts these phrases
+and their negative border: phrases that were not proposed but whose shorter
+parts all were. A frequent phrase on the border means that longer ones may
+have been missed. The next pass counts what the first one left out. It goes on
+from every phrase that it meets for the first time, whatever its length, so
+that no frequent phrase is left to find after it.
+
+Most phrases on the border are rare, so the first pass adds up their hashes
+only. That can make a phrase look too frequent, never too rare. The next pass
+counts the words themselves of all phrases that may be frequent.
+
+Sets of phrases are shared as bitmaps of bounded size. Two phrases may fall on
+one bit; then a phrase too many is counted, never one too few.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ KEPT_PHRASES = 2000
 SAMPLE_ONE_IN = 8
 SAMPLE_USES = 4
 #: Bits for each proposed phrase, and the most bits that a bitmap has (64 MB).
-BITS_PER_PHRASE = 32
+BITS_PER_PHRASE = 16
 MOST_BITS = 1 << 29
 BLOCK_BYTES = 4 << 20
 RANK_GROUPS = 64
@@ -42,7 +46,6 @@ RANK_GROUPS = 64
 _GAP, _END = np.zeros(256, bool), np.zeros(256, bool)
 _GAP[[0x20, 0x09]] = True
 _END[list(b".,;:!?\n\x0b\x0c\r")] = True
-COUNTS = "lang string, phrase string, words int, code long, proposed boolean, uses long"
 
 
 class Block:
@@ -77,59 +80,50 @@ def _is_set(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def phrase_levels(block: Block, lang_hashes: np.ndarray, bits: np.ndarray | None, more_bits: np.ndarray | None,
+def phrase_levels(block: Block, lang_hashes: np.ndarray, proposed: np.ndarray | None, frequent: np.ndarray | None,
                   longest: int) -> Iterator[tuple]:
-    """For each length: which positions start a phrase to count, which of them start a new one, and every phrase's hash.
+    """For each length: which positions start a phrase to count, which of those phrases to report, and every phrase's hash.
 
-    A phrase counts if both of its parts one word shorter were counted and are
-    in ``bits``. Without ``bits``, every phrase counts. With ``more_bits``, the
-    phrases that count under ``bits`` alone are known, and all others are new.
-    A new phrase then counts if each part is in ``more_bits`` or new itself.
+    The first pass knows only ``proposed``: a phrase counts if both of its parts
+    one word shorter were counted and are proposed. Without a bitmap, every
+    phrase counts. The next pass also knows which of these phrases turned out
+    ``frequent`` and reports them anew. All other phrases are new to it, and
+    count if each part is frequent or new itself.
     """
     size = len(block.word)
     hashes = block.hashes[block.word]
     codes, known = mix(hashes + lang_hashes[block.lang]), np.ones(size, bool)
     counted = known
-
-    def longer(usable: np.ndarray) -> np.ndarray:
-        return np.append(usable[:-1] & usable[1:], False) & fit if size else usable
-
     for length in range(1, longest + 1):
-        yield counted, counted if more_bits is None else counted & ~known, codes
+        usable = counted if frequent is None else counted & (~known | _is_set(frequent, codes))
+        yield counted, usable, codes
         fit, last = np.zeros(size, bool), max(size - length, 0)
         fit[:last] = block.piece[length:] == block.piece[:last]
-        usable = counted if more_bits is None else counted & (~known | _is_set(more_bits, codes))
-        known = longer(known if bits is None else known & _is_set(bits, codes))
-        counted = known if more_bits is None else known | longer(usable)
+        longer = lambda parts: fit & parts & np.append(parts[1:], [False] * min(size, 1))
+        known = longer(known if proposed is None else known & _is_set(proposed, codes))
+        counted = known if frequent is None else known | longer(usable)
         following = np.zeros(size, np.uint64)
         following[:last] = hashes[length:]
         codes = mix(codes * np.uint64(0x9E3779B97F4A7C15) + following)
 
 
-def as_batch(langs, phrases: pa.Array, words: int, codes: np.ndarray, proposed: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
-    """Counted phrases of one length in the columns of ``COUNTS``."""
-    return pa.record_batch([pa.array(langs, pa.string()), phrases, pa.array(np.full(len(phrases), words, np.int32)), pa.array(codes),
-                            pa.array(proposed), pa.array(uses.astype(np.int64))], names=["lang", "phrase", "words", "code", "proposed", "uses"])
-
+def _count_phrases(proposed, frequent, longest: int, sample_one_in: int = 1):
+    """Uses of each phrase to report (see :func:`phrase_levels`), in blocks of text.
 
-def _count_phrases(shared, more, longest: int, sample_one_in: int = 1):
-    """Uses of each phrase to count, in blocks of text; with ``more``, only of those that the first pass left out.
-
-    The first pass also gives all words of each language, as uses of the empty
-    phrase. Without a bitmap, as in a sample, phrases are told apart by their
-    hashes alone.
+    With ``frequent``, phrases come with their words, and all words of a
+    language as uses of the empty phrase; otherwise as hashes.
     """
     def count_block(texts: list[bytes], names: list[str]) -> Iterator[pa.RecordBatch]:
         langs, lang_names = pd.factorize(np.array(names, object))
         block = Block(texts, langs, sample_one_in)
         lang_hashes = np.array([int.from_bytes(blake2b(n.encode(), digest_size=8).digest()) for n in lang_names], np.uint64)
-        bits, more_bits = (None if b is None else b.value for b in (shared, more))
-        if shared is not None and more is None:
-            words_of = np.bincount(block.lang, minlength=len(lang_names))
-            none = np.zeros(len(lang_names), np.int64)
-            yield as_batch(lang_names, pa.array([""] * len(lang_names)), 0, none, none.astype(bool), words_of)
+        bitmaps = (None if b is None else b.value for b in (proposed, frequent))
+        if frequent:
+            words = np.bincount(block.lang, minlength=len(lang_names))
+            yield pa.record_batch([pa.array(lang_names, pa.string()), pa.array([""] * len(words)), pa.array(np.zeros(len(words), np.int32)),
+                                   pa.array(words)], names=["lang", "phrase", "words", "uses"])
         group = block.lang
-        for length, (counted, new, codes) in enumerate(phrase_levels(block, lang_hashes, bits, more_bits, longest), 1):
+        for length, (counted, reported, codes) in enumerate(phrase_levels(block, lang_hashes, *bitmaps, longest), 1):
             following = np.zeros(len(group), np.int64)
             following[:max(len(group) - length + 1, 0)] = block.word[length - 1:]
             at = np.flatnonzero(counted)
@@ -137,21 +131,21 @@ def _count_phrases(shared, more, longest: int, sample_one_in: int = 1):
             numbers, _ = pd.factorize(group[at] * (len(block.words) + 1) + following[at])
             group = np.zeros(len(group), np.int64)
             group[at] = numbers
-            at, numbers = at[new[at]], numbers[new[at]]
+            at, numbers = at[reported[at]], numbers[reported[at]]
             if not len(at):
                 continue
             uses = np.bincount(numbers)
             head = np.zeros(len(uses), np.int64)
             head[numbers] = at
             head, uses = head[uses > 0], uses[uses > 0]
-            if shared is None:
-                yield pa.record_batch([pa.array(codes[head].view(np.int64)), pa.array(uses.astype(np.int64))], names=["code", "uses"])
+            if not frequent:
+                yield pa.record_batch([pa.array(codes[head].view(np.int64)), pa.array(uses)], names=["code", "uses"])
                 continue
             parts = [block.words.take(pa.array(block.word[head + k])) for k in range(length)]
             phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if length > 1 else parts[0]
-            code = codes[head]
-            yield as_batch(np.asarray(lang_names, object)[block.lang[head]], phrase.cast(pa.large_string()).cast(pa.string()), length,
-                           codes[head].view(np.int64), _is_set(bits, codes[head]), uses)
+            yield pa.record_batch([pa.array(np.asarray(lang_names, object)[block.lang[head]], pa.string()),
+                                   phrase.cast(pa.large_string()).cast(pa.string()), pa.array(np.full(len(head), length, np.int32)),
+                                   pa.array(uses)], names=["lang", "phrase", "words", "uses"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, langs, size = [], [], 0
@@ -168,8 +162,9 @@ def _count_phrases(shared, more, longest: int, sample_one_in: int = 1):
     return count
 
 
-def _bitmap(phrases: DataFrame, bits: int) -> np.ndarray:
+def _bitmap(phrases: DataFrame) -> np.ndarray:
     """A bitmap with one bit set for each phrase's ``code``."""
+    bits = min(max(1 << (BITS_PER_PHRASE * phrases.count()).bit_length(), 32768), MOST_BITS)
     place = F.col("code").bitwiseAND(F.lit(bits - 1)) + 1
     filled = phrases.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     out = np.zeros((bits // 32768, 4096), np.uint8)
@@ -184,24 +179,21 @@ def frequent_phrases(docs: DataFrame, least_uses: int = LEAST_USES, sample_one_i
 
     Columns ``lang``, ``phrase``, ``words`` and ``uses``. The empty phrase
     stands for all words of a language. The sample's size and threshold only
-    decide how much is counted and whether a second pass is needed, never the
-    result.
+    decide in which pass a phrase is counted, never the result.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    summed = lambda count: texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(
-        *(F.max(c).alias(c) for c in ("words", "code", "proposed")), F.sum("uses").alias("uses"))
-    sampled = cut_lineage(texts.mapInArrow(_count_phrases(None, None, LONGEST - 1, sample_one_in), "code long, uses long").groupBy("code").agg(
-        F.sum("uses").alias("uses")).where(F.col("uses") >= sample_uses).select("code"))
-    bits = min(max(1 << (BITS_PER_PHRASE * sampled.count()).bit_length(), 32768), MOST_BITS)
-    proposed = share_model(spark, _bitmap(sampled, bits))
-    enough = (F.col("uses") >= least_uses) | (F.col("words") == 0)
-    found = cut_lineage(summed(_count_phrases(proposed, None, LONGEST)).where(enough))
-    on_border = found.where(~F.col("proposed") & F.col("words").between(1, LONGEST - 1))
-    if not on_border.isEmpty():
-        more = share_model(spark, proposed.value | _bitmap(on_border, bits))
-        found = found.unionByName(cut_lineage(summed(_count_phrases(proposed, more, LONGEST)).where(enough)))
-    return found.select("lang", "phrase", "words", "uses")
+
+    def common(count, least: int):
+        """A bitmap of the phrases whose hashes are used often enough."""
+        hashed = texts.mapInArrow(count, "code long, uses long").groupBy("code").agg(F.sum("uses").alias("uses"))
+        return share_model(spark, _bitmap(cut_lineage(hashed.where(F.col("uses") >= least).select("code"))))
+
+    proposed = common(_count_phrases(None, None, LONGEST - 1, sample_one_in), sample_uses)
+    frequent = common(_count_phrases(proposed, None, LONGEST), least_uses)
+    counted = texts.mapInArrow(_count_phrases(proposed, frequent, LONGEST), "lang string, phrase string, words int, uses long")
+    return cut_lineage(counted.groupBy("lang", "phrase").agg(F.max("words").alias("words"), F.sum("uses").alias("uses")).where(
+        (F.col("uses") >= least_uses) | (F.col("words") == 0)))
 
 
 def collocations(docs: DataFrame, kept: int = KEPT_PHRASES, least_uses: int = LEAST_USES, **sample) -> DataFrame:
