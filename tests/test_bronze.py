@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from trendlake.operators import standardize
 from trendlake.schemas import RAW_CSV_TEXT_FIELDS
 from trendlake.sources import read_table
-from trendlake.sources.bronze import read_bronze_api, read_bronze_csv, read_bronze_json, read_category_reference
+from trendlake.sources.bronze import (numbered_lines, read_bronze_api, read_bronze_csv, read_bronze_json,
+                                      read_category_reference)
 
 SILVER_WITHOUT_REGION = ["video_id", "title", "channel_title", "category_id", "view_count", "like_count",
                          "comment_count", "published_at", "duration", "source_format", "trending_date"]
@@ -135,3 +136,15 @@ def test_csv_file_with_reordered_columns_is_an_error(spark, scratch):
         fh.write(",".join(names) + "\n" + ",".join("x" for _ in names) + "\n")
     with pytest.raises(Exception, match="header"):
         read_bronze_csv(spark, path).collect()
+
+
+def test_every_json_line_keeps_its_number(spark):
+    """Empty lines count, also at the end; a final line break starts no line. Files made up for the test."""
+    files = {"a": '{"n":1}\n\n', "b": '{"n":1}\r\n{"n":2}\r\n', "c": "x", "d": "", "e": "\n", "f": "x\r\n\r\n"}
+    frame = spark.createDataFrame([(n, "jp", None, v) for n, v in files.items()],
+                                  "source_file string, region string, landed_at timestamp_ntz, value string")
+    found = {}
+    for r in numbered_lines(frame).orderBy("source_file", "line_no").collect():
+        found.setdefault(r.source_file, []).append(r.body)
+        assert r.line_no == len(found[r.source_file])
+    assert found == {"a": ['{"n":1}', ""], "b": ['{"n":1}', '{"n":2}'], "c": ["x"], "e": [""], "f": ["x", ""]}

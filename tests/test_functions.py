@@ -5,20 +5,22 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlake.functions import (
     clean_text,
     digits_as,
-    integral_field,
+    integral_from,
     iso_date,
     parse_object,
     percent_of,
     region_key,
     round_half_up,
-    text_field,
+    text_from,
     utc_millis_timestamp,
     utc_timestamp,
 )
+from trendlake.functions.json_fields import value_kind, value_text
 
 
 def one_col(spark, values, expr, type_name="string"):
@@ -70,12 +72,15 @@ def test_json_fields_keep_their_kind(spark):
         '{"v": "-3", "t": "", "c": "7a"}',
         '{"v": 99999999999999999999, "t": "\\u00e9t\\u00e9"}',
         '{"t": "été"}',
+        '{"v": 12.0, "t": "a", "c": 1e2, "t": "b"}',
     ]
-    df = spark.createDataFrame([(b,) for b in bodies], "body string").select(parse_object("body").alias("o"))
-    rows = df.select(integral_field(F.col("o"), "v", "bigint").alias("v"), text_field(F.col("o"), "t").alias("t"),
-                     integral_field(F.col("o"), "c", "int").alias("c")).collect()
+    schema = T.StructType([T.StructField(n, T.VariantType()) for n in ("v", "t", "c")])
+    df = spark.createDataFrame([(b,) for b in bodies], "body string").select(parse_object("body", schema).alias("o"))
+    field = lambda rule, name, *kind: rule(value_kind(F.col(f"o.{name}")), value_text(F.col(f"o.{name}")), *kind).alias(name)
+    rows = df.select(field(integral_from, "v", "bigint"), field(text_from, "t"), field(integral_from, "c", "int")).collect()
     assert [tuple(r) for r in rows] == [
-        (5, "hi", 7), (12, None, None), (-3, None, None), (None, None, None), (None, "été", None), (None, "été", None)]
+        (5, "hi", 7), (12, None, None), (-3, None, None), (None, None, None), (None, "été", None), (None, "été", None),
+        (None, "b", None)]
 
 
 def test_parse_object_rejects_non_objects(spark):
@@ -117,6 +122,8 @@ def test_only_exactly_one_json_object_is_parsed(spark):
     from trendlake.functions.json_fields import parse_object
 
     bodies = {'{"a":1}': True, ' {"a":{"b":[1]}} ': True, '{}': True, '{"a":1}{"a":2}': False, '{"a":1},{"a":2}': False,
+              '{"a":1,"a":2}': True, '{"x":{"a":1,"a":2}}': True, '{"a":1}],"w":[{"b":2}': False, '{"a":1}],"list":[{"b":2}': False,
+              "{'a':1}": False, '{"a":NaN}': False, '{"a":1,}': False, 'null': False, '5': False,
               '{"a":1} junk}': False, '{"a":1}] [{}': False, '[{"a":1}]': False, '': False, '{"a":': False}
     rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", parse_object("body").isNotNull().alias("ok"))
     assert {r.body: r.ok for r in rows.collect()} == bodies

@@ -47,7 +47,10 @@ def test_missing_checked_column_is_an_error_not_a_crash(spark):
     s = summary(df)
     assert (s.status, s.quality_passed, s.checks_passed, s.checks_total) == ("ERROR", False, None, None)
     assert "title" in s.error
-    assert quality.quality_gate_details(df).count() == 0
+    details = {r.check_name: r for r in quality.quality_gate_details(df).collect()}
+    assert {name: r.passed for name, r in details.items()} == {
+        "row_count": True, "schema": False, "null_percentage": False, "value_range": True, "source_coverage": True}
+    assert "title" in details["null_percentage"].message
     notices = []
     verdict = quality.run_quality_gate(df, notify=lambda subject, body: notices.append((subject, body)))
     assert verdict.status == "ERROR" and "ERROR" in notices[0][0]

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import edge_silver, silver_rows, clean_rows
-from trendlake.operators import gold
+from trendlake.operators import gold, standardize
 from trendlake.plans import builds
+from trendlake.plans.workspace import fresh_database
 from trendlake.sinks import recover_partitions, register_partitioned_table, write_gold, write_silver
 from trendlake.schemas import UNIFIED_SILVER_SCHEMA
+from trendlake.sources import read_table
 
 
 def _fresh(scratch):
@@ -129,7 +132,7 @@ def test_refresh_from_raw_runs_end_to_end_and_resumes(spark, scratch, root_small
     loc = _fresh(scratch)
     raw = {n: read_table(spark, root_small, n)
            for n in ("raw_trending_csv", "raw_trending_json", "raw_api_responses", "category_ref")}
-    first = {r.step: r for r in builds.refresh_from_raw(raw, loc, fresh_database(spark, "e2e", f"{loc}/c1")).collect()}
+    first = {r.step: r for r in builds.refresh_from_raw(raw, loc, fresh_database(spark, "e2e", f"{loc}/c1"), run_id="monday").collect()}
     assert first["silver_csv"].row_count == raw["raw_trending_csv"].count()
     assert first["category_lookup"].row_count == raw["category_ref"].select("category_id").distinct().count()
     assert {r.status for s, r in first.items() if s.endswith("_analytics")} <= {"REBUILT", "SKIPPED_FAILED"}
@@ -139,7 +142,7 @@ def test_refresh_from_raw_runs_end_to_end_and_resumes(spark, scratch, root_small
     marker = f"{loc}/silver/silver_csv/_SUCCESS"
     stamp = os.path.getmtime(marker)
     again = {r.step: r for r in builds.refresh_from_raw(raw, loc, fresh_database(spark, "e2e", f"{loc}/c2"),
-                                                        resume=True).collect()}
+                                                        run_id="monday").collect()}
     assert again["silver_csv"].status == "RESUMED"
     assert os.path.getmtime(marker) == stamp
     assert {s: r.row_count for s, r in again.items()} == {s: r.row_count for s, r in first.items()}
@@ -205,3 +208,18 @@ def test_second_refresh_changes_nothing(spark, root_small):
     for r in rows:
         assert r.gate_status == "PASSED" and r.first_row_count == r.second_row_count > 0
         assert r.changed_rows == 0 and r.changed is False
+
+
+def test_resuming_a_run_never_takes_silver_of_another(spark, scratch, root_small):
+    """Run 1 finds half of the data, run 2 finds all and fails on its JSON lines, then run 2 is resumed."""
+    raw = {n: read_table(spark, root_small, n) for n in ("raw_trending_csv", "raw_trending_json", "raw_api_responses")}
+    loc = f"{scratch}/two_runs"
+    half = {n: df.where(F.xxhash64(*[c for c in df.columns if c != "items"]) % 2 == 0) for n, df in raw.items()}
+    builds.refresh_from_raw(half, loc, fresh_database(spark, "two", f"{loc}/c1"), run_id="first")
+    broken = {**raw, "raw_trending_json": raw["raw_trending_json"].withColumn("body", F.raise_error("made-up failure").cast("string"))}
+    with pytest.raises(Exception, match="made-up failure"):
+        builds.refresh_from_raw(broken, loc, fresh_database(spark, "two", f"{loc}/c2"), run_id="second")
+    steps = {r.step: r for r in builds.refresh_from_raw(raw, loc, fresh_database(spark, "two", f"{loc}/c3"), run_id="second").collect()}
+    assert [steps[f"silver_{tag}"].status for tag in ("csv", "json", "api")] == ["RESUMED", "WRITTEN", "RESUMED"]
+    valid = standardize.json_lines_to_silver(standardize.with_json_object(raw["raw_trending_json"])).count()
+    assert steps["silver_json"].row_count == valid and steps["silver_csv"].row_count == raw["raw_trending_csv"].count()

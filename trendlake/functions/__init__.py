@@ -1,6 +1,6 @@
 """Reusable column expressions: text cleaning, strict parsing and JSON field access."""
 
-from trendlake.functions.json_fields import integral_field, parse_object, text_field
+from trendlake.functions.json_fields import integral_from, parse_object, text_from
 from trendlake.functions.parsing import (
     clean_text,
     digits_as,
@@ -16,7 +16,7 @@ from trendlake.functions.stats import percent_of, round_half_up
 __all__ = [
     "clean_text",
     "digits_as",
-    "integral_field",
+    "integral_from",
     "is_blank",
     "iso_date",
     "parse_object",
@@ -24,7 +24,7 @@ __all__ = [
     "region_key",
     "round_half_up",
     "strip_ws",
-    "text_field",
+    "text_from",
     "utc_millis_timestamp",
     "utc_timestamp",
 ]

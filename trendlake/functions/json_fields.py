@@ -1,10 +1,9 @@
-"""Typed access to fields of a JSON object held as a Spark VARIANT.
+"""Typed access to the fields of a landed JSON object.
 
-Parsing a body once with ``try_parse_json`` keeps both the value and its JSON
-kind (string, integer, other), which a text-typed ``from_json`` would lose.
-Each field is read as two values: its JSON token (``to_json`` of the field,
-so strings keep their quotes and numbers do not) and its text. Jobs project
-both once per field and derive the typed value from them in a second step.
+A body is read against a declared struct whose fields are VARIANTs, which keep
+each value's JSON kind (string, integer, other); a text-typed read would lose
+it. Jobs project the kind and the text of each field once and derive the typed
+value from them in a second step.
 """
 
 from __future__ import annotations
@@ -14,43 +13,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendlake.functions.parsing import DIGITS, empty_as_null, strip_ws
+from trendlake.schemas import JSON_BODY_SCHEMA
 
-INTEGER_TOKEN = r"^-?[0-9]+$"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(body: Column | str) -> Column:
-    """The body as a VARIANT when it is exactly one JSON object, else NULL.
+def parse_object(body: Column | str, schema: StructType = JSON_BODY_SCHEMA) -> Column:
+    """The body as a struct of ``schema`` when it is exactly one JSON object, else NULL.
 
-    ``try_parse_json`` rejects empty, truncated and non-JSON text but stops
-    after the first value. The body is therefore parsed inside a list, where
-    trailing text is an error and a second object is a second element.
+    Fields are matched by exact name, missing ones are NULL and others are
+    dropped. Of a repeated key the last value counts. Spark's readers stop after
+    the first value, so the body is read as a list that must hold one object,
+    and the list must be the first of two fields of an object: a body that
+    closes the list by itself shows up as a further field.
     """
     b = F.col(body) if isinstance(body, str) else body
-    t = strip_ws(b)
-    listed = F.try_parse_json(F.concat(F.lit('{"v":['), b, F.lit("]}")))
-    alone = F.try_variant_get(listed, "$.v[1]", "variant").isNull()
-    return F.when(t.startswith("{") & t.endswith("}") & alone, F.try_variant_get(listed, "$.v[0]", "variant"))
+    fields = F.json_object_keys(F.concat(F.lit('{"list":['), b, F.lit('],"end":1}')))
+    listed = F.from_json(F.concat(F.lit("["), b, F.lit("]")), f"array<{schema.simpleString()}>", STRICT)
+    whole = strip_ws(b).startswith("{") & (fields == F.array(F.lit("list"), F.lit("end"))) & (F.size(listed) == 1)
+    return F.when(whole, F.get(listed, F.lit(0)))
 
 
-def field_token(v: Column, name: str) -> Column:
-    """The field's JSON token as text (``"abc"``, ``12``, ``null``); NULL when the field is missing."""
-    return F.to_json(F.try_variant_get(v, f"$.{name}", "variant"))
-
-
-def field_text(v: Column, name: str) -> Column:
-    """The field's value as trimmed text (strings unescaped, numbers written out)."""
-    return strip_ws(F.try_variant_get(v, f"$.{name}", "string"))
-
-
-def as_declared(v: Column, schema: StructType) -> Column:
-    """The parsed object cast to a declared struct whose fields are VARIANTs: fields
-    are matched by exact name, missing ones are NULL and others are dropped."""
-    return F.try_variant_get(v, "$", schema.simpleString())
-
-
-def value_token(x: Column) -> Column:
-    """A VARIANT value's JSON token as text (``"abc"``, ``12``, ``null``)."""
-    return F.to_json(x)
+def value_kind(x: Column) -> Column:
+    """A VARIANT value's kind: ``STRING``, ``BIGINT`` for a JSON integer, ``VOID`` for null, or another type's name."""
+    return F.schema_of_variant(x)
 
 
 def value_text(x: Column) -> Column:
@@ -58,22 +44,11 @@ def value_text(x: Column) -> Column:
     return strip_ws(F.try_variant_get(x, "$", "string"))
 
 
-def text_from(token: Column, text: Column) -> Column:
+def text_from(kind: Column, text: Column) -> Column:
     """A JSON string's trimmed text, empty as NULL; missing, null and non-string values give NULL."""
-    return F.when(token.startswith('"'), empty_as_null(text))
-
-
-def integral_from(token: Column, text: Column, type_name: str) -> Column:
-    """A JSON integer, or a string of decimal digits, that fits ``type_name``; else NULL."""
-    return (F.when(token.startswith('"'), F.when(text.rlike(DIGITS), text.try_cast(type_name)))
-            .when(token.rlike(INTEGER_TOKEN), token.try_cast(type_name)))
-
-
-def text_field(v: Column, name: str) -> Column:
-    """:func:`text_from` in one expression, for occasional use."""
-    return text_from(field_token(v, name), field_text(v, name))
+    return F.when(kind == "STRING", empty_as_null(text))
 
 
-def integral_field(v: Column, name: str, type_name: str) -> Column:
-    """:func:`integral_from` in one expression, for occasional use."""
-    return integral_from(field_token(v, name), field_text(v, name), type_name)
+def integral_from(kind: Column, text: Column, type_name: str) -> Column:
+    """A JSON integer, or a string of decimal digits, that fits ``type_name``; else NULL. ``12.0`` is no integer."""
+    return F.when((kind == "BIGINT") | ((kind == "STRING") & text.rlike(DIGITS)), text.try_cast(type_name))

@@ -218,12 +218,21 @@ def _error_message(df: DataFrame, config: GateConfig) -> str | None:
 
 
 def quality_gate_details(df: DataFrame, config: GateConfig = GateConfig()) -> DataFrame:
-    """One row per check: ``check_name``, ``passed``, ``message``; no rows when the gate errors."""
-    if _error_message(df, config) is not None:
-        return _spark(df).createDataFrame([], DETAIL_SCHEMA)
-    metrics = gate_metrics(df, config)
-    checks = _check_array(missing_columns(df, config.expected_columns), config)
-    return metrics.select(F.inline(checks))
+    """One row per check: ``check_name``, ``passed``, ``message``.
+
+    A check whose column is missing fails and says so; the others still run.
+    """
+    readers = {"null_percentage": config.null_columns, "value_range": [config.range_column], "source_coverage": [config.source_column]}
+    absent = {check: missing_columns(df, columns) for check, columns in readers.items()}
+    padded = df.select("*", *(F.lit(None).cast("string").alias(c) for c in missing_columns(df, config.read_columns())))
+    details = gate_metrics(padded, config).select(F.inline(_check_array(missing_columns(df, config.expected_columns), config)))
+    passed, message = F.col("passed"), F.col("message")
+    for check, columns in absent.items():
+        if columns:
+            here = F.col("check_name") == check
+            passed = F.when(here, False).otherwise(passed)
+            message = F.when(here, "checked columns missing: " + _sorted_csv(columns)).otherwise(message)
+    return details.select("check_name", passed.alias("passed"), message.alias("message"))
 
 
 def quality_gate_summary(df: DataFrame, config: GateConfig = GateConfig()) -> DataFrame:

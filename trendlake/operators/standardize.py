@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.json_fields import (
-    as_declared,
     integral_from,
     parse_object,
     text_from,
+    value_kind,
     value_text,
-    value_token,
 )
 from trendlake.functions.parsing import (
     digits_as,
@@ -108,7 +107,7 @@ def csv_rows_to_silver(raw: DataFrame) -> DataFrame:
 
 
 def with_json_object(raw: DataFrame) -> DataFrame:
-    """Adds ``_obj``: the body as a VARIANT when it is exactly one JSON object, else NULL.
+    """Adds ``_obj``: the fields of the body when it is exactly one JSON object, else NULL.
 
     The parse is produced by a one-element ``explode``, so its result is an
     attribute of the plan: the validity filter and the field extractions that
@@ -121,30 +120,28 @@ def with_json_object(raw: DataFrame) -> DataFrame:
 def json_lines_to_silver(parsed: DataFrame) -> DataFrame:
     """Valid landed JSON lines (with ``_obj``) as Silver json rows.
 
-    The body is read against :data:`JSON_BODY_SCHEMA`: fields by exact name,
-    other fields ignored. Then each field's JSON token and text are taken
-    once, and the typing rules run on those.
+    Each field's JSON kind and text are taken once, and the typing rules run on those.
     """
     declared = parsed.where(F.col("_obj").isNotNull()).select(
-        strip_ws("region").alias("_region"), as_declared(F.col("_obj"), JSON_BODY_SCHEMA).alias("_b"))
+        strip_ws("region").alias("_region"), F.col("_obj").alias("_b"))
     names = JSON_BODY_SCHEMA.fieldNames()
     fields = declared.select(
         "_region",
-        *[value_token(F.col(f"_b.{n}")).alias(f"{n}__tok") for n in names],
+        *[value_kind(F.col(f"_b.{n}")).alias(f"{n}__kind") for n in names],
         *[value_text(F.col(f"_b.{n}")).alias(f"{n}__txt") for n in names],
     )
 
-    def tok(n):
-        return F.col(f"{n}__tok")
+    def kind(n):
+        return F.col(f"{n}__kind")
 
     def txt(n):
         return F.col(f"{n}__txt")
 
-    cols = {n: text_from(tok(n), txt(n)) for n in JSON_TEXT_FIELDS}
-    cols.update({n: integral_from(tok(n), txt(n), "int") for n in JSON_INT_FIELDS})
-    cols.update({n: integral_from(tok(n), txt(n), "bigint") for n in JSON_BIGINT_FIELDS})
-    cols["published_at"] = parse_utc(text_from(tok("published_at"), txt("published_at")))
-    cols["trending_date"] = parse_iso_date(text_from(tok("trending_date"), txt("trending_date")))
+    cols = {n: text_from(kind(n), txt(n)) for n in JSON_TEXT_FIELDS}
+    cols.update({n: integral_from(kind(n), txt(n), "int") for n in JSON_INT_FIELDS})
+    cols.update({n: integral_from(kind(n), txt(n), "bigint") for n in JSON_BIGINT_FIELDS})
+    cols["published_at"] = parse_utc(text_from(kind("published_at"), txt("published_at")))
+    cols["trending_date"] = parse_iso_date(text_from(kind("trending_date"), txt("trending_date")))
     cols["region"] = F.lower(F.col("_region"))
     cols["source_format"] = F.lit("json")
     return fields.select(*[cols[c].alias(c) for c in DATED_SILVER_COLUMNS])

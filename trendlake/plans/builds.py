@@ -9,6 +9,7 @@ a fresh run folder of the session's shared folder (see
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 
@@ -224,15 +225,16 @@ def _committed(spark: SparkSession, path: str) -> bool:
 
 def refresh_from_raw(raw: Mapping[str, DataFrame], location: str, database: str,
                      config: quality.GateConfig = quality.GateConfig(),
-                     notify: quality.Notifier = quality.log_notice, resume: bool = False) -> DataFrame:
+                     notify: quality.Notifier = quality.log_notice, run_id: str | None = None) -> DataFrame:
     """Raw landed data to Silver, the quality gate, then Gold when the gate passes.
 
     ``raw`` holds ``raw_trending_csv``, ``raw_trending_json`` and
     ``raw_api_responses``, and optionally ``category_ref``, which becomes the
     category lookup (one row per id) beside Silver. Every step replaces its
-    output in full and takes in whatever has landed since. ``resume`` continues
-    an interrupted run over the same raw data: a Silver step whose output is
-    already committed in ``location`` is reused and reported as ``RESUMED``.
+    output in full and takes in whatever has landed since. To go on with an
+    interrupted run over the same raw data, give its ``run_id`` again: a Silver
+    step that this very run has finished is reused and reported as ``RESUMED``.
+    What other runs left in ``location`` is always written anew.
     Returns one row per step with its rows and status.
     """
     spark = next(iter(raw.values())).sparkSession
@@ -256,10 +258,18 @@ def refresh_from_raw(raw: Mapping[str, DataFrame], location: str, database: str,
     def lookup_step():
         write_partitioned(enrich.category_reference_load(raw["category_ref"]), lookup_path)
 
-    pending = {tag: step for tag, step in (("csv", csv_step), ("json", json_step), ("api", api_step))
-               if not (resume and _committed(spark, paths[tag]))}
-    if "category_ref" in raw and not (resume and _committed(spark, lookup_path)):
-        pending["lookup"] = lookup_step
+    steps_of = {"csv": (csv_step, paths["csv"]), "json": (json_step, paths["json"]), "api": (api_step, paths["api"])}
+    if "category_ref" in raw:
+        steps_of["lookup"] = (lookup_step, lookup_path)
+    run_id = run_id or uuid.uuid4().hex
+
+    def finish(step: Callable[[], object], path: str) -> None:
+        # The mark lies inside the step's output, so whoever writes that anew removes it too.
+        step()
+        spark.range(0).write.parquet(f"{path}/_finished_by_{run_id}")
+
+    pending = {tag: (lambda s=step, p=path: finish(s, p)) for tag, (step, path) in steps_of.items()
+               if not _committed(spark, f"{path}/_finished_by_{run_id}")}
     run_concurrently(pending)
     sources = {tag: read_silver_output(spark, p).drop("source_format") for tag, p in paths.items()}
     for tag, df in sources.items():
@@ -276,13 +286,16 @@ def refresh_from_raw(raw: Mapping[str, DataFrame], location: str, database: str,
     return spark.createDataFrame(steps, schema)
 
 
-def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Raw landed tables of a table root to Silver, the gate, and Gold when it passes."""
-    out = run_dir(spark, "end_to_end_refresh")
+def end_to_end_refresh(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Raw landed tables of a table root to Silver, the gate, and Gold when it passes.
+
+    A run that was given a ``run_id`` goes on from its finished steps when it is started again with the same one.
+    """
+    out = run_dir(spark, "end_to_end_refresh", run_id)
     db = fresh_database(spark, "gold", f"{out}/catalog")
     raw = {n: read_table(spark, root, n)
            for n in ("raw_trending_csv", "raw_trending_json", "raw_api_responses", "category_ref")}
-    return refresh_from_raw(raw, out, db)
+    return refresh_from_raw(raw, out, db, run_id=run_id)
 
 
 def gold_refresh_idempotence(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +311,7 @@ def gold_refresh_idempotence(spark: SparkSession, root: str) -> DataFrame:
     raw = {n: read_table(spark, root, n) for n in ("raw_trending_csv", "raw_trending_json", "raw_api_responses")}
 
     def refresh() -> tuple[str, dict[str, DataFrame]]:
-        status = {r["step"]: r["status"] for r in refresh_from_raw(raw, out, db, resume=True).collect()}
+        status = {r["step"]: r["status"] for r in refresh_from_raw(raw, out, db, run_id="both").collect()}
         verdict = status[gold.GOLD_TABLES[0]].removeprefix("SKIPPED_").replace("REBUILT", "PASSED")
         return verdict, {t: read_gold(spark, f"{db}.{t}") for t in gold.GOLD_TABLES
                          if spark.catalog.tableExists(f"{db}.{t}")}

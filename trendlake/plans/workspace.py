@@ -37,9 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the shared folder."""
-    return f"{shared_dir(spark)}/trendlake/{job}/{uuid.uuid4().hex}"
+def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
+    """The folder of one run of ``job`` under the shared folder: a new, empty one unless a run is named."""
+    return f"{shared_dir(spark)}/trendlake/{job}/{run_id or uuid.uuid4().hex}"
 
 
 def use_database(spark: SparkSession, database: str = DATABASE) -> str:

@@ -45,9 +45,10 @@ def read_bronze_csv(spark: SparkSession, root: str, schema: StructType = RAW_CSV
 def numbered_lines(files: DataFrame) -> DataFrame:
     """Whole files (``value``, with ``source_file``, ``region``, ``landed_at``) as one row
     per line: ``source_file``, ``line_no`` (1-based), ``region``, ``landed_at``, ``body``.
-    A final line break ends the last line; it does not start an empty one."""
-    lines = files.select("source_file", "region", "landed_at",
-                         F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), r"\r?\n")).alias("pos", "body"))
+    A final line break ends the last line, which may be empty; an empty file has no lines."""
+    lines = files.where("value <> ''").select(
+        "source_file", "region", "landed_at",
+        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("pos", "body"))
     return lines.select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "region",
                         "landed_at", "body")
 
