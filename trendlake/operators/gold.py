@@ -35,6 +35,13 @@ def gold_base(df: DataFrame) -> DataFrame:
     )
 
 
+def merged_base(parts: DataFrame) -> DataFrame:
+    """The :func:`gold_base` of all data, from the bases of its parts."""
+    return parts.groupBy("region", "channel_title", "category_id", "video_id").agg(
+        *(F.sum(c).cast("bigint").alias(c) for c in ("rows", "views", "views_n")), F.max("views_max").alias("views_max"),
+        *(F.sum(c).alias(c) for c in ("likes", "comments")))
+
+
 def _rollup() -> dict[str, F.Column]:
     # Mean of non-NULL views: exact sum over the count of non-NULL values.
     return {

@@ -175,6 +175,12 @@ def gate_metrics(df: DataFrame, config: GateConfig = GateConfig()) -> DataFrame:
     )
 
 
+def combined_metrics(parts: DataFrame) -> DataFrame:
+    """The measures of all data, from the :func:`gate_metrics` rows of its parts."""
+    sources = F.array_sort(F.array_distinct(F.flatten(F.collect_list("sources_found"))))
+    return parts.agg(*(sources.alias(c) if c == "sources_found" else F.sum(c).alias(c) for c in parts.columns))
+
+
 def _check_array(missing_cols: list[str], config: GateConfig) -> Column:
     """The five checks as an array of (check_name, passed, message), over the columns of :func:`gate_metrics`."""
     rows = F.col("rows")
@@ -297,12 +303,13 @@ class GateVerdict:
         return spark.createDataFrame(list(self.details), DETAIL_SCHEMA)
 
 
-def _evaluate(df: DataFrame, config: GateConfig, table: str | None) -> GateVerdict:
+def _evaluate(df: DataFrame, config: GateConfig, table: str | None, metrics: DataFrame | None) -> GateVerdict:
     err = _error_message(df, config)
     if err is not None:
         return GateVerdict("ERROR", False, None, None, None, err, table)
     checks = _check_array(missing_columns(df, config.expected_columns), config)
-    row = gate_metrics(df, config).select(checks.alias("checks")).first()
+    metrics = gate_metrics(df, config) if metrics is None else metrics
+    row = metrics.select(checks.alias("checks")).first()
     details = tuple((c["check_name"], c["passed"], c["message"]) for c in row["checks"])
     failed = [name for name, ok, _ in details if not ok]
     status = "FAILED" if failed else "PASSED"
@@ -311,14 +318,16 @@ def _evaluate(df: DataFrame, config: GateConfig, table: str | None) -> GateVerdi
 
 
 def run_quality_gate(df: DataFrame, config: GateConfig = GateConfig(), notify: Notifier = log_notice,
-                     table: str | None = None) -> GateVerdict:
+                     table: str | None = None, metrics: DataFrame | None = None) -> GateVerdict:
     """Evaluate the gate in one scan, emit a pass / fail / error notice, and return the
     verdict with every check's outcome.
 
+    With ``metrics``, measured before, only the columns of ``df`` are looked at.
+
     Any failure while evaluating gives an ERROR verdict instead of an exception.
     """
     try:
-        verdict = _evaluate(df, config, table)
+        verdict = _evaluate(df, config, table, metrics)
     except Exception as exc:  # any evaluation failure becomes an ERROR verdict
         verdict = GateVerdict("ERROR", False, None, None, None, f"{type(exc).__name__}: {exc}", table)
     subject = f"Silver quality gate {verdict.status}" + (f" for {table}" if table else "")
