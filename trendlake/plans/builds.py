@@ -210,7 +210,7 @@ def gated_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 # --- raw to Gold --------------------------------------------------------------
 
-def _committed(spark: SparkSession, path: str) -> bool:
+def is_written(spark: SparkSession, path: str) -> bool:
     """True when a finished Spark write left its ``_SUCCESS`` marker at ``path``.
 
     Opening the marker as a text dataset only lists it; a missing path fails
@@ -269,7 +269,7 @@ def refresh_from_raw(raw: Mapping[str, DataFrame], location: str, database: str,
         spark.range(0).write.parquet(f"{path}/_finished_by_{run_id}")
 
     pending = {tag: (lambda s=step, p=path: finish(s, p)) for tag, (step, path) in steps_of.items()
-               if not _committed(spark, f"{path}/_finished_by_{run_id}")}
+               if not is_written(spark, f"{path}/_finished_by_{run_id}")}
     run_concurrently(pending)
     sources = {tag: read_silver_output(spark, p).drop("source_format") for tag, p in paths.items()}
     for tag, df in sources.items():
