@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import edge_silver, silver_rows, clean_rows
+from tests.helpers import assert_same_rows
 from trendlake.operators import gold, standardize
 from trendlake.plans import builds
 from trendlake.plans.workspace import fresh_database
@@ -223,3 +224,17 @@ def test_resuming_a_run_never_takes_silver_of_another(spark, scratch, root_small
     assert [steps[f"silver_{tag}"].status for tag in ("csv", "json", "api")] == ["RESUMED", "WRITTEN", "RESUMED"]
     valid = standardize.json_lines_to_silver(standardize.with_json_object(raw["raw_trending_json"])).count()
     assert steps["silver_json"].row_count == valid and steps["silver_csv"].row_count == raw["raw_trending_csv"].count()
+
+
+def test_reloaded_days_equal_a_full_build_and_others_stay(spark, scratch, root_small):
+    raw = {n: read_table(spark, root_small, n) for n in ("raw_trending_csv", "raw_trending_json", "raw_api_responses")}
+    loc = _fresh(scratch)
+    full = builds.csv_to_silver(raw["raw_trending_csv"], f"{loc}/full")
+    half = raw["raw_trending_csv"].where(F.dayofmonth("landed_at") < 15)
+    in_range = F.coalesce(F.col("trending_date").between("2026-03-05", "2026-05-10"), F.lit(False))
+    others = builds.csv_to_silver(half, f"{loc}/silver_csv").where(~in_range).collect()
+    for _ in range(2):
+        builds.reload_days(raw, loc, "2026-03-05", "2026-05-10")
+        after = builds.read_silver_output(spark, f"{loc}/silver_csv")
+        assert_same_rows(after.where(in_range).collect(), full.where(in_range).collect())
+        assert_same_rows(after.where(~in_range).collect(), others)

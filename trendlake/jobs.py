@@ -93,5 +93,10 @@ JOBS = {
     "approx_channel_analytics": reports.approx_channel_analytics,
     "approx_daily_unique_videos": reports.approx_daily_unique_videos,
     "approx_monthly_unique_videos": reports.approx_monthly_unique_videos,
+    "clean_silver": builds.clean_silver,
+    "silver_profile_cube": reports.silver_profile_cube,
+    "rising_videos": reports.rising_videos,
+    "days_to_trend": reports.days_to_trend,
+    "trending_tags": reports.trending_tags,
     "unique_videos_between": published.unique_videos_between,
 }

@@ -231,3 +231,17 @@ def video_trending_spans(df: DataFrame) -> DataFrame:
                  _rows().alias("sightings"),
                  F.max("view_count").alias("peak_views"),
                  F.count_distinct("source_format").alias("sources")))
+
+
+def silver_profile_cube(df: DataFrame) -> DataFrame:
+    """Rows and exact distinct videos at every level of source, region and month, from one scan.
+
+    A key that is summed over is NULL and has its ``all_`` flag set, which
+    tells a subtotal from a group whose key is NULL. Rows are first folded by
+    video, so that each level counts videos over few rows.
+    """
+    keys = {"source_format": "all_sources", "region": "all_regions", "month": "all_months"}
+    folded = df.groupBy("source_format", "region", F.trunc("trending_date", "month").alias("month"), "video_id").agg(F.count(F.lit(1)).alias("n"))
+    return folded.cube(*keys).agg(
+        *((F.grouping(key) == 1).alias(flag) for key, flag in keys.items()), F.sum("n").cast("bigint").alias("total_rows"),
+        F.count_distinct("video_id").alias("unique_videos")).select(*keys.values(), *keys, "total_rows", "unique_videos")

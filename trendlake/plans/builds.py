@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.operators import enrich, gold, quality, standardize
+from trendlake.operators import enrich, gold, quality, standardize, videos
 from trendlake.plans.workspace import fresh_database, run_dir, use_database
 from trendlake.schemas import DATED_SILVER_COLUMNS, UNIFIED_SILVER_SCHEMA
 from trendlake.sinks.parquet import (
@@ -27,6 +27,7 @@ from trendlake.sinks.parquet import (
     read_gold,
     recover_partitions,
     register_partitioned_table,
+    write_days,
     write_gold,
     write_partitioned,
     write_silver,
@@ -137,6 +138,28 @@ def silver_dated_write(spark: SparkSession, root: str) -> DataFrame:
     return dated_silver_write(unified_silver(spark, root), f"{db}.trending_silver_dated", f"{out}/silver_dated")
 
 
+def clean_silver(spark: SparkSession, root: str) -> DataFrame:
+    """One row per video, region and trending day, written by day under a fresh run folder; unified Silver stays as it is."""
+    path = f"{run_dir(spark, 'clean_silver')}/silver_clean"
+    rows = videos.clean_silver(unified_silver(spark, root))
+    write_silver(rows, path)
+    return scan_parquet(spark, path, T.StructType([*rows.schema.fields, *(T.StructField(p, T.StringType()) for p in DATE_PARTS)])).drop(*DATE_PARTS)
+
+
+def reload_days(raw: Mapping[str, DataFrame], location: str, first_day: str, last_day: str) -> None:
+    """Replace the trending days from ``first_day`` to ``last_day`` ('yyyy-MM-dd') in the Silver tables at ``location``.
+
+    All landed rows of these days are taken, whenever they landed. Only the
+    folders of the days are written, so other days and rows without a day
+    stay as stored. Landed data only grows, so a day never becomes empty.
+    """
+    rows = {"silver_csv": standardize.csv_rows_to_silver(raw["raw_trending_csv"]),
+            "silver_json": standardize.json_lines_to_silver(standardize.with_json_object(raw["raw_trending_json"])),
+            "silver_api": standardize.api_pages_to_silver(raw["raw_api_responses"])}
+    run_concurrently({name: (lambda name=name, df=df: write_days(df.where(F.col("trending_date").between(first_day, last_day)),
+                                                                 f"{location}/{name}")) for name, df in rows.items()})
+
+
 # --- Gold ---------------------------------------------------------------------
 
 def build_gold_table(silver: DataFrame, table: str, database: str, location: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.operators import cleaning, coverage, enrich, gold, profiling, quality, rankings, standardize
+from trendlake.operators import cleaning, coverage, enrich, gold, profiling, quality, rankings, standardize, videos
 from trendlake.sources.silver import narrow_unified_silver as _narrow
 from trendlake.sources.silver import publish_view, stored_silver
 from trendlake.sources.silver import unified_silver as _unified
@@ -404,3 +404,24 @@ def source_agreement(spark: SparkSession, root: str) -> DataFrame:
 def monthly_top_videos(spark: SparkSession, root: str) -> DataFrame:
     """The ten videos with the most trending days in each month and region."""
     return coverage.monthly_top_videos(_u(spark, root))
+
+
+def silver_profile_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and exact distinct videos at every level of source, region and month."""
+    return profiling.silver_profile_cube(_u(spark, root))
+
+
+def rising_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Videos ranked by the views gained per day, within each region and trending day."""
+    return videos.rising_videos(videos.clean_silver(_u(spark, root)))
+
+
+def days_to_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Days from publication to the first trending day, per region and category."""
+    return videos.days_to_trend(videos.clean_silver(_u(spark, root)),
+                                enrich.category_reference_load(read_table(spark, root, "category_ref")))
+
+
+def trending_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct videos and channels per tag and region of landed CSV rows."""
+    return videos.trending_tags(read_table(spark, root, "raw_trending_csv"))

@@ -50,6 +50,13 @@ def write_silver(df: DataFrame, path: str, date_col: str | None = "trending_date
         write_partitioned(with_date_parts(df, date_col), path, DATE_PARTS, mode)
 
 
+def write_days(df: DataFrame, path: str, date_col: str = "trending_date") -> None:
+    """Replace in the Silver dataset at ``path`` the days that ``df`` has rows of, and no other day."""
+    (_rebalanced(with_date_parts(df, date_col), DATE_PARTS).write.mode("overwrite")
+     .option("compression", "snappy").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*DATE_PARTS).parquet(path))
+
+
 def _blank_marker(partition_col: str) -> str:
     return f"blank_{partition_col}"
 
