@@ -99,4 +99,7 @@ JOBS = {
     "days_to_trend": reports.days_to_trend,
     "trending_tags": reports.trending_tags,
     "unique_videos_between": published.unique_videos_between,
+    "region_video_overlap": published.region_video_overlap,
+    "most_sighted_videos_between": published.most_sighted_videos_between,
+    "typical_channel_views": published.typical_channel_views,
 }

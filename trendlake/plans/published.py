@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators import gold, rankings
+from trendlake.operators import gold, rankings, summaries
 from trendlake.plans.reports import UNIFIED_VIEW
 from trendlake.plans.workspace import DATABASE, run_dir, use_database
 from trendlake.schemas import DATED_SILVER_COLUMNS, SILVER_SOURCE_SCHEMA, SILVER_SOURCES
@@ -111,3 +111,28 @@ def unique_videos_between(spark: SparkSession, root: str, first_day: str = "2026
     """
     sketches = store_daily_sketches(unified_silver(spark, root), f"{run_dir(spark, 'unique_videos_between')}/daily_sketches")
     return gold.unique_videos_between(sketches, first_day, last_day)
+
+
+def _stored(spark: SparkSession, days: DataFrame, job: str) -> DataFrame:
+    """Daily summaries written under a fresh run folder, read back."""
+    path = f"{run_dir(spark, job)}/days"
+    write_partitioned(days, path)
+    return spark.read.parquet(path)
+
+
+def region_video_overlap(spark: SparkSession, root: str, first_day: str = "2026-04-01", last_day: str = "2026-06-30") -> DataFrame:
+    """Videos that any two regions share over a range of trending days, from stored daily sets."""
+    days = summaries.daily_video_sets(unified_silver(spark, root))
+    return summaries.region_video_overlap(_stored(spark, days, "region_video_overlap"), first_day, last_day)
+
+
+def most_sighted_videos_between(spark: SparkSession, root: str, first_day: str = "2026-04-01", last_day: str = "2026-06-30") -> DataFrame:
+    """The 20 most sighted videos of each region over a range of trending days, from stored daily summaries."""
+    days = summaries.daily_sightings(unified_silver(spark, root))
+    return summaries.most_sighted_videos(_stored(spark, days, "most_sighted_videos_between"), first_day, last_day)
+
+
+def typical_channel_views(spark: SparkSession, root: str, first_day: str = "2026-04-01", last_day: str = "2026-06-30") -> DataFrame:
+    """Median and 95th percentile of views per region and channel over a range of trending days, from stored daily summaries."""
+    days = summaries.daily_channel_views(unified_silver(spark, root))
+    return summaries.typical_channel_views(_stored(spark, days, "typical_channel_views"), first_day, last_day)
