@@ -173,3 +173,20 @@ def test_api_documents_stream(spark, scratch):
     rows = sorted((r.video_id, r.view_count, r.region, str(r.trending_date))
                   for r in read_silver_output(spark, f"{out}/silver").collect())
     assert rows == [("v0", 10, "gb", "2026-06-01"), ("v1", 11, "gb", "2026-06-02")]
+
+
+def test_copies_of_a_page_are_dropped_across_restarts(spark, scratch, root_small):
+    """The second wave repeats late pages of the first one; both waves hold copies already."""
+    out = f"{scratch}/stream-once-{uuid.uuid4().hex}"
+    pages = read_table(spark, root_small, "raw_api_responses")
+    cut = pages.agg(F.percentile_approx(F.unix_micros(F.col("stored_at").cast("timestamp")), 0.5)).first()[0]
+    stored = F.unix_micros(F.col("stored_at").cast("timestamp"))
+    day = 86_400_000_000
+    for number, wave in enumerate((pages.where(stored <= cut), pages.where(stored > cut - 3 * day))):
+        wave.write.parquet(f"{out}/landing/wave_{number}")
+        query = ingest.stream_api_to_silver(spark, f"{out}/landing/*", f"{out}/silver", f"{out}/chk", available_now=True,
+                                            repeats_within="7 days")
+        query.awaitTermination()
+        assert query.exception() is None
+    once = standardize.api_pages_to_silver(pages.dropDuplicates(["response_id"]))
+    assert_same_rows(read_silver_output(spark, f"{out}/silver").collect(), once.collect(), "pages taken once")

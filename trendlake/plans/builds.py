@@ -32,6 +32,7 @@ from trendlake.sinks.parquet import (
     write_partitioned,
     write_silver,
 )
+from trendlake.sources import bronze
 from trendlake.sources.silver import stored_silver, unified_silver, unify_sources
 from trendlake.sources.tables import read_table, scan_parquet
 
@@ -118,6 +119,22 @@ def api_bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
     return api_to_silver(read_table(spark, root, "raw_api_responses"), f"{out}/silver_api")
 
 
+def landed_files_to_silver(spark: SparkSession, landing: str, location: str) -> DataFrame:
+    """Landed files to typed Silver rows of all sources, with category names.
+
+    ``landing`` holds ``csv``, ``json`` and ``api`` with their ``region=xx`` folders
+    (API documents one per line), and ``category_ref``. Silver and the
+    quarantine of malformed JSON lines are written below ``location``; the
+    landed files are only read.
+    """
+    sources = {
+        "csv": csv_to_silver(bronze.read_bronze_csv(spark, f"{landing}/csv"), f"{location}/silver_csv"),
+        "json": json_to_silver(bronze.read_bronze_json(spark, f"{landing}/json"), f"{location}/silver_json", f"{location}/json_quarantine"),
+        "api": api_to_silver(bronze.read_bronze_api(spark, f"{landing}/api", one_per_line=True), f"{location}/silver_api")}
+    names = enrich.category_reference_load(bronze.read_category_reference(spark, f"{landing}/category_ref"))
+    return enrich.enrich_categories(unify_sources(sources), names)
+
+
 # --- dated Silver -------------------------------------------------------------
 
 def dated_silver_write(silver: DataFrame, name: str, path: str) -> DataFrame:

@@ -85,9 +85,12 @@ def api_pages(docs: DataFrame) -> DataFrame:
     )
 
 
-def read_bronze_api(spark: SparkSession, root: str, schema: StructType = API_DOCUMENT_SCHEMA) -> DataFrame:
-    """Stored API responses, one JSON document per file, as one row per page (see :func:`api_pages`)."""
-    return api_pages(spark.read.schema(schema).option("multiLine", True).json(root))
+def read_bronze_api(spark: SparkSession, root: str, schema: StructType = API_DOCUMENT_SCHEMA, one_per_line: bool = False) -> DataFrame:
+    """Stored API responses as one row per page (see :func:`api_pages`).
+
+    Each file holds one JSON document, or with ``one_per_line`` a document on each line.
+    """
+    return api_pages(spark.read.schema(schema).option("multiLine", not one_per_line).json(root))
 
 
 def read_category_reference(spark: SparkSession, root: str, schema: StructType = CATEGORY_REF_SCHEMA) -> DataFrame:
