@@ -1,22 +1,28 @@
 """The main text of web pages, separated from boilerplate by a minimum cut.
 
 A page is read into runs of text blocks that share a container element. Each
-run is a node. What its elements, class names and wording say gives the cost of
-calling it content or boilerplate, which become the capacities to the two
-terminals. Neighbouring runs, and runs close in the element tree, are tied by
-smoothness edges. The minimum cut is the labelling with the least total cost.
+run is a node. What its elements and class names say, and what a classifier
+makes of its text, gives the cost of calling it content or boilerplate, which
+become the capacities to the two terminals. Neighbouring runs, and runs close
+in the element tree, are tied by smoothness edges. The minimum cut is the
+labelling with the least total cost.
+
+The classifier learns from the pages themselves: runs whose markup is clear
+teach it how long, how linked and how punctuated text of either kind is. That
+decides, together with the ties, where markup says nothing.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType
 
 #: Elements whose content is never text of the page.
@@ -147,8 +153,74 @@ def page_runs(page: str) -> list[Run]:
     return runs
 
 
-def run_cost(run: Run) -> float:
-    """Cost of calling a run boilerplate, less the cost of calling it content."""
+#: How many classes each feature of a run's text has.
+FEATURES = {"words a block": 6, "share of sentences": 4, "share of linked text": 5, "blocks": 3}
+#: Markup at least this clear labels a run for the classifier.
+CLEAR_EVIDENCE = 6.0
+#: The most that the text of a run can say for or against it: less than the ties of a run amid others of one kind.
+TEXT_LIMIT = 1.5
+
+
+def text_features(run: Run) -> tuple[int, ...]:
+    """The class of a run's text in each of :data:`FEATURES`."""
+    blocks = len(run.blocks)
+    words = sum(b.count(" ") + 1 for b in run.blocks) / blocks
+    sentences = sum(b[-1] in ".!?…\"”»。！？" for b in run.blocks) / blocks
+    linked = run.linked / sum(map(len, run.blocks))
+    return (min(int(words).bit_length() - 1, 5), 0 if not sentences else 3 if sentences == 1 else 1 + (sentences > 0.5),
+            0 if not linked else min(int(linked * 4), 3) + 1, min(blocks.bit_length() - 1, 2))
+
+
+def fit_text_weights(counts: dict[tuple[tuple[int, ...], bool], int]) -> list[np.ndarray]:
+    """Logistic regression on counted runs: for each feature, how much each class speaks for content.
+
+    Both kinds weigh the same in total, so zero means undecided. Without runs
+    of both kinds, every weight is zero.
+    """
+    sizes, totals = list(FEATURES.values()), Counter()
+    for (_, content), n in counts.items():
+        totals[content] += n
+    weights = np.zeros(sum(sizes) + 1)
+    if len(totals) == 2:
+        starts = np.cumsum([0, *sizes[:-1]])
+        rows, labels, shares = np.zeros((len(counts), len(weights))), np.zeros(len(counts)), np.zeros(len(counts))
+        for i, ((classes, content), n) in enumerate(counts.items()):
+            rows[i, [*(starts + classes), -1]], labels[i], shares[i] = 1.0, content, 100.0 * n / totals[content]
+        for _ in range(25):
+            odds = 1 / (1 + np.exp(-rows @ weights))
+            curve = (rows * (shares * odds * (1 - odds))[:, None]).T @ rows + np.eye(len(weights))
+            weights += np.linalg.solve(curve, rows.T @ (shares * (labels - odds)) - weights)
+    return np.split(weights, np.cumsum(sizes))
+
+
+def fit_page_model(pages: DataFrame) -> list[np.ndarray]:
+    """Learn :func:`fit_text_weights` from every run with clear markup in ``html``.
+
+    Tasks send counts of feature classes, of which there are a few hundred.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
+        for batch in batches:
+            for page in batch.column("html"):
+                seen.update((text_features(run), run.container.evidence > 0) for run in page_runs(page.as_py() or "")
+                            if abs(run.container.evidence) >= CLEAR_EVIDENCE)
+        yield pa.record_batch([pa.array([list(classes) for classes, _ in seen], pa.list_(pa.int32())),
+                               pa.array([content for _, content in seen], pa.bool_()), pa.array(seen.values(), pa.int64())],
+                              names=["classes", "content", "n"])
+
+    found = pages.select("html").mapInArrow(count, "classes array<int>, content boolean, n long")
+    counts = found.groupBy("classes", "content").agg(F.sum("n").alias("n")).collect()
+    return fit_text_weights({(tuple(r["classes"]), r["content"]): r["n"] for r in counts})
+
+
+def run_cost(run: Run, weights: list[np.ndarray] | None = None) -> float:
+    """Cost of calling a run boilerplate, less the cost of calling it content.
+
+    Without learned ``weights``, long sentences speak for content and links against it.
+    """
+    if weights is not None:
+        text = weights[-1][0] + sum(w[c] for w, c in zip(weights, text_features(run)))
+        return run.container.evidence + float(np.clip(text, -TEXT_LIMIT, TEXT_LIMIT))
     joined = sum(map(len, run.blocks))
     words = sum(b.count(" ") + 1 for b in run.blocks)
     sentences = sum(b[-1] in ".!?…\"”»" for b in run.blocks)
@@ -157,24 +229,46 @@ def run_cost(run: Run) -> float:
 
 
 def minimum_cut(costs: list[float], ties: dict[tuple[int, int], float]) -> list[bool]:
-    """Which nodes stay on the content side of the minimum cut.
+    """Which nodes stay on the content side of the minimum cut; a node that fits both sides is boilerplate.
 
     A positive cost is the node's capacity from the content terminal, a
     negative one its capacity to the boilerplate terminal; ties hold in both
-    directions. Flow is pushed along shortest paths until none is left.
+    directions. A node whose cost outweighs all its ties is settled at once,
+    and its ties become costs of its neighbours. Flow is only pushed through
+    what is left, one connected part at a time.
     """
-    source, sink = len(costs), len(costs) + 1
-    room: list[dict[int, float]] = [{} for _ in range(len(costs) + 2)]
-
-    def edge(a: int, b: int, forth: float, back: float) -> None:
-        room[a][b] = room[a].get(b, 0.0) + forth
-        room[b][a] = room[b].get(a, 0.0) + back
-
-    for node, cost in enumerate(costs):
-        edge(source, node, max(cost, 0.0), 0.0)
-        edge(node, sink, max(-cost, 0.0), 0.0)
+    costs, near = list(costs), [{} for _ in costs]
     for (a, b), tie in ties.items():
-        edge(a, b, tie, tie)
+        near[a][b] = near[b][a] = near[a].get(b, 0.0) + tie
+    kept: list[bool | None] = [None] * len(costs)
+    waiting = deque(range(len(costs)))
+    while waiting:
+        node = waiting.popleft()
+        held = sum(near[node].values())
+        if kept[node] is None and (costs[node] > held or costs[node] <= -held):
+            kept[node] = costs[node] > held
+            for other, tie in near[node].items():
+                costs[other] += tie if kept[node] else -tie
+                del near[other][node]
+                waiting.append(other)
+            near[node] = {}
+    for first in range(len(costs)):
+        if kept[first] is None:
+            part, found = [first], {first}
+            for node in part:
+                part += [other for other in near[node] if other not in found]
+                found.update(near[node])
+            content = _push_flow(part, costs, near)
+            for node in part:
+                kept[node] = node in content
+    return kept
+
+
+def _push_flow(part: list[int], costs: list[float], near: list[dict[int, float]]) -> set[int]:
+    """The nodes of ``part`` that still have room from the content terminal once no more flow fits."""
+    source, sink = -1, -2
+    room = {node: {**near[node], sink: max(-costs[node], 0.0), source: 0.0} for node in part}
+    room[source], room[sink] = {node: max(costs[node], 0.0) for node in part}, dict.fromkeys(part, 0.0)
     while True:
         came, queue = {source: source}, deque([source])
         while queue and sink not in came:
@@ -184,7 +278,7 @@ def minimum_cut(costs: list[float], ties: dict[tuple[int, int], float]) -> list[
                     came[other] = node
                     queue.append(other)
         if sink not in came:
-            return [node in came for node in range(len(costs))]
+            return set(came)
         path, node = [], sink
         while node != source:
             path.append((came[node], node))
@@ -195,11 +289,11 @@ def minimum_cut(costs: list[float], ties: dict[tuple[int, int], float]) -> list[
             room[b][a] += flow
 
 
-def main_text(page: str) -> str:
+def main_text(page: str, weights: list[np.ndarray] | None = None) -> str:
     """The page's content blocks in order, joined by one space; empty if it has none.
 
     White space inside a block becomes one space and character references are
-    decoded. A page without any content evidence is judged by its wording.
+    decoded. Where markup says nothing, text is judged by the learned ``weights``.
     """
     runs = page_runs(page)
     if not runs:
@@ -213,13 +307,15 @@ def main_text(page: str) -> str:
             if level in latest:
                 ties[latest[level], i] = ties.get((latest[level], i), 0.0) + (1.0 if level == run.container.path else 0.5)
             latest[level] = i
-    content = minimum_cut([run_cost(r) for r in runs], ties)
+    content = minimum_cut([run_cost(r, weights) for r in runs], ties)
     return " ".join(block for run, kept in zip(runs, content) if kept for block in run.blocks)
 
 
-def extract_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
+def extract_main_text(pages: DataFrame, column: str = "text", weights: list[np.ndarray] | None = None) -> DataFrame:
     """``pages`` with the main text of its ``html`` in ``column`` instead of the html.
 
+    ``weights`` come from :func:`fit_page_model`, for these pages or others like them.
+
     NULL html gives empty text. Other columns pass through; one that already
     has the name ``column`` is replaced.
     """
@@ -229,7 +325,7 @@ def extract_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page.as_py() or "") for page in batch.column("html")]
+            texts = [main_text(page.as_py() or "", weights) for page in batch.column("html")]
             yield pa.record_batch([*(batch.column(n) for n in keep), pa.array(texts, pa.string())], names=schema.names)
 
     return rest.mapInArrow(extract, schema)

@@ -50,7 +50,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page, without menus, adverts and other boilerplate."""
-    found = main_content.extract_main_text(_table(spark, root, "pages").select("page_id", "url", "html"))
+    pages = _table(spark, root, "pages").select("page_id", "url", "html")
+    found = main_content.extract_main_text(pages, weights=main_content.fit_page_model(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
