@@ -52,6 +52,20 @@ def test_line_measures_equal_a_plain_count(spark):
     assert kept[len(texts) - 2] == prose(3, 60) and len(texts) - 1 not in kept
 
 
+@pytest.mark.parametrize("menu", ["Home\nAbout us\nSports news", "Startseite\nÜber uns\nKontakt", "Accueil\nÀ propos\nNous écrire", "Inicio\nNoticias\nQuiénes somos"])
+def test_menus_with_one_entry_a_line_are_removed(spark, menu):
+    """Menus made up for the test. A title or a few short answers are no menu."""
+    story = f"{prose(1, 40)}\nA title\nYes.\nNo.\nMaybe!\n{prose(2, 40)}"
+    found = quality_rules.clean_documents(frame(spark, [f"{menu}\n{story}\n{menu}", "\n".join([menu] * 30)])).collect()
+    assert [r.text for r in found] == [story]
+
+
+def test_cleaning_keeps_columns_with_any_name(spark):
+    row = {"doc_id": 1, "text": prose(1, 80), "kept": "x", "n_words": 111, "_text": "t", "_words": "w", "_lines": "l", "row": 5}
+    assert quality_rules.clean_documents(spark.createDataFrame([row])).first().asDict() == row
+    assert quality_rules.clean_documents(spark.createDataFrame([(row["text"],)], "text string")).count() == 1
+
+
 def test_clean_text_keeps_paragraph_breaks(spark):
     text = f"{prose(1, 40)}\n\nHOME | NEWS | CONTACT\n{prose(2, 40)}\n \n{prose(3, 40)}\n"
     row = quality_rules.judge_documents(frame(spark, [text])).first()

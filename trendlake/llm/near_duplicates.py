@@ -239,5 +239,5 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     Documents without words, and rows without an id, are kept.
     """
-    copies = near_duplicate_groups(docs, **options).where("not kept").select(F.col("doc_id").alias("_copy_id")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("_copy_id"), "left_anti")
+    copies = near_duplicate_groups(docs, **options).where("not kept").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*(F.col(f"`{n}`") for n in docs.columns))

@@ -1,7 +1,7 @@
 """Line-first cleaning with Spark's own expressions only.
 
-Every line is judged by itself: navigation bars, boilerplate phrases, symbol
-noise, shouting, and lines without a sentence. Failing lines are removed, and
+Every line is judged: navigation bars, menus with one entry on each line,
+boilerplate phrases, symbol noise and shouting. Failing lines are removed, and
 a document that loses too many of its words with them is rejected.
 """
 
@@ -23,6 +23,10 @@ SHOUTED = r"(?<![^\x20\x09-\x0D])[^\p{Ll}\x20\x09-\x0D]*\p{Lu}[^\p{Ll}\x20\x09-\
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_kept_words",
             "clean_text")
 
+#: A menu entry: a few words without the punctuation that ends a sentence or a clause.
+ENTRY_WORDS = 3
+SENTENCE_END = r"[\p{Po}\p{Pf}\p{Pe}\"'][\x20\x09-\x0D]*\z"
+
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 LONGEST_FURNITURE = 25
@@ -73,22 +77,28 @@ def judge_line(line: Column) -> Column:
         c["line"].alias("line"), c["words"].alias("words"),
         (~((c["marked"] * 100 > c["words"] * MOST_MARKED_PERCENT)
            | ((c["words"] >= 5) & (c["shouted"] * 100 > c["words"] * MOST_SHOUTED_PERCENT))
-           | ((c["words"] <= LONGEST_FURNITURE) & c["line"].rlike(f"(?i){BOILERPLATE}")))).alias("passes")))
+           | ((c["words"] <= LONGEST_FURNITURE) & c["line"].rlike(f"(?i){BOILERPLATE}")))).alias("passes"),
+        (c["words"].between(1, ENTRY_WORDS) & ~c["line"].rlike(SENTENCE_END)).alias("entry")))
 
 
-def judge_documents(docs: DataFrame, least_kept_percent: int = LEAST_KEPT_PERCENT) -> DataFrame:
-    """``docs`` without ``text``, with line and document measures, the cleaned text and the verdict.
+def without_menus(lines: Column) -> Column:
+    """Judged lines, of which three or more menu entries in a row fail."""
+    def in_menu(judged: Column, i: Column) -> Column:
+        entry = lambda step: (i + step >= 0) & F.coalesce(F.get(judged, i + step)["entry"], F.lit(False))
+        return entry(0) & ((entry(-1) & (entry(-2) | entry(1))) | (entry(1) & entry(2)))
 
-    Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words``, ``base_failed``, ``kept``, ``n_kept_words`` and
-    ``clean_text`` (the passing lines, and blank ones as they stand); columns of ``docs`` with these names
-    are replaced. NULL text counts as empty, which has no words and fails.
-    Nothing is shuffled.
-    """
-    rest = [n for n in docs.columns if n != "text" and n not in MEASURES]
+    return _let(lines, lambda judged: F.when(~F.exists(judged, lambda x: x["entry"]), judged).otherwise(F.transform(
+        judged, lambda x, i: F.struct(x["line"].alias("line"), x["words"].alias("words"), (x["passes"] & ~in_menu(judged, i)).alias("passes"),
+                                      x["entry"].alias("entry")))))
+
+
+def _judged(docs: DataFrame, least_kept_percent: int) -> DataFrame:
+    """The measures of each text beside ``row``, which holds all other columns, so that no name can clash."""
+    rest = [F.col(f"`{n}`") for n in docs.columns if n != "text"]
     text = F.coalesce(F.col("text"), F.lit(""))
-    parts = docs.select(*rest, text.alias("_text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("_words"),
-                        F.transform(F.split(text, "\n"), judge_line).alias("_all_lines"))
+    parts = docs.select(F.struct(*rest).alias("row") if rest else F.lit(None).alias("row"), text.alias("_text"),
+                        F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("_words"),
+                        without_menus(F.transform(F.split(text, "\n"), judge_line)).alias("_all_lines"))
     parts = parts.withColumn("_lines", F.filter("_all_lines", lambda x: x["words"] > 0))
     lines, passing = F.col("_lines")["line"], F.filter("_all_lines", lambda x: x["passes"])
     measured = F.struct(
@@ -100,17 +110,30 @@ def judge_documents(docs: DataFrame, least_kept_percent: int = LEAST_KEPT_PERCEN
         F.aggregate(passing["words"], F.lit(0), lambda total, n: total + n).cast("long").alias("n_kept_words"),
         F.array_join(passing["line"], "\n").alias("clean_text"))
     # A generator of one row keeps later filters from computing the measures a second time.
-    made = parts.select(*rest, F.inline(F.array(measured)))
+    made = parts.select("row", F.inline(F.array(measured)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     kept = ~failed & (F.col("n_kept_words") * 100 >= F.col("n_words") * least_kept_percent)
-    return made.withColumns({"base_failed": failed, "kept": kept}).select(*rest, *MEASURES)
+    return made.withColumns({"base_failed": failed, "kept": kept})
+
+
+def judge_documents(docs: DataFrame, least_kept_percent: int = LEAST_KEPT_PERCENT) -> DataFrame:
+    """``docs`` without ``text``, with line and document measures, the cleaned text and the verdict.
+
+    Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
+    ``n_repeat_words``, ``base_failed``, ``kept``, ``n_kept_words`` and
+    ``clean_text`` (the passing lines, and blank ones as they stand); columns of ``docs`` with these names
+    are replaced. NULL text counts as empty, which has no words and fails.
+    Nothing is shuffled.
+    """
+    rest = [n for n in docs.columns if n != "text" and n not in MEASURES]
+    return _judged(docs, least_kept_percent).select(*(F.col("row")[n].alias(n) for n in rest), *MEASURES)
 
 
-def clean_documents(docs: DataFrame, **options) -> DataFrame:
+def clean_documents(docs: DataFrame, least_kept_percent: int = LEAST_KEPT_PERCENT) -> DataFrame:
     """The accepted rows of ``docs`` with their passing lines as ``text``, and ``n_chars`` to match if there is one.
 
-    Columns and their order stay as they are, and nothing is shuffled.
+    All other columns and their order stay as they are, whatever their names, and nothing is shuffled.
     """
     changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    return judge_documents(docs, **options).where("kept").select(
-        *(changed.get(n, F.col(n)).alias(n) for n in docs.columns))
+    return _judged(docs, least_kept_percent).where("kept").select(
+        *(changed[n].alias(n) if n in changed else F.col("row")[n].alias(n) for n in docs.columns))
