@@ -1,8 +1,9 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 Each stage takes the documents that the stage before kept and writes its
-result as Parquet, which the next stage reads. A failed run can so go on from
-the last finished stage, and no stage computes an earlier one again.
+result as Parquet, which the next stage reads, so no stage computes an earlier
+one again. A run that was given a name goes on from its last finished stage
+when it is started again with the same name.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.llm import mixing, near_duplicates, packing, quality_model, quality_rules
+from trendlake.plans.builds import is_written
 from trendlake.plans.workspace import run_dir
 from trendlake.sources.tables import table_path
 
@@ -50,11 +52,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, run_id: str | None = None) -> DataFrame:
     """Apply every stage to the ``documents`` of a table root and return the packed pieces."""
-    docs, folder = spark.read.parquet(table_path(sf_dir, "documents")), run_dir(spark, "corpus_pipeline")
+    docs, folder = spark.read.parquet(table_path(sf_dir, "documents")), run_dir(spark, "corpus_pipeline", run_id)
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{folder}/stage_{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        if not is_written(spark, path):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
