@@ -23,6 +23,7 @@ from trendlake.llm.text_bytes import TextBlock, text_blocks
 PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 24
 FEATURES = 8_192
+HASH_GROUPS = 256
 RIDGE = 0.1
 SHARPNESS = 8.0
 UNDETERMINED = "und"
@@ -100,13 +101,17 @@ def fit_language_model(docs: DataFrame, usable: Column | None = None, per_langua
     """Learn from at most ``per_language`` documents of each ``lang`` value, chosen by a hash of their id.
 
     Documents without text or ``lang`` are skipped; ``usable`` is a further
-    condition on ``doc_id``. Ids are ranked first, and only the chosen texts
-    reach the driver.
+    condition on ``doc_id``. Ids are ranked within groups by their hash, then
+    the first of all groups, so that no task ranks a whole language. Only the
+    chosen texts reach the driver.
     """
     known = docs.where("doc_id is not null and lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = ((known.where(usable) if usable is not None else known).select("doc_id", "lang")
-              .withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= per_language))
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    first = lambda rows, *keys: rows.withColumn("turn", F.row_number().over(
+        Window.partitionBy(*keys).orderBy(*order))).where(F.col("turn") <= per_language)
+    spread = (known.where(usable) if usable is not None else known).select(
+        "doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(HASH_GROUPS)).alias("group"))
+    chosen = first(first(spread, "lang", "group"), "lang").drop("group")
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow()
               .sort_by([("lang", "ascending"), ("turn", "ascending")]).combine_chunks())
     texts = sample["text"].combine_chunks() if sample.num_rows else pa.array([], pa.string())
