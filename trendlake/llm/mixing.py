@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from trendlake.llm.storage import count_words
+from trendlake.llm.storage import count_words, cut_lineage
 
 WEIGHTS = (5, 2, 1)
 SHARE_PERCENT = 150
@@ -60,17 +60,16 @@ def plan_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share_perce
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target`` and ``copies``, one row per row of ``docs``. NULL text has size
     0, and a source without words has target 0 and no copies. Rows that repeat
-    an id are separate documents. Same input and seed, same copies.
+    an id are separate documents. Same input and seed, same copies. Texts are
+    read once, to count their words.
     """
-    return _with_copies(docs, weights, share_percent, largest_repeat, seed).drop("row")
+    sized = cut_lineage(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")))
+    return _with_copies(sized, weights, share_percent, largest_repeat, seed)
 
 
-def _with_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share_percent: int = SHARE_PERCENT,
+def _with_copies(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, share_percent: int = SHARE_PERCENT,
                  largest_repeat: int = LARGEST_REPEAT, seed: int = 17) -> DataFrame:
-    """The plan of :func:`plan_copies` with each whole row of ``docs`` in ``row``."""
-    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), F.struct(*docs.columns).alias("row"))
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
-                             weights, share_percent, largest_repeat)
+    """The plan of :func:`plan_copies` for rows of ``doc_id``, ``source`` and ``size``; further columns are kept."""
     grouped = sized.withColumns({
         "origin": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
         "size_class": F.floor(F.log2(F.col("size") + 1) * 4).cast("int"),
@@ -79,8 +78,10 @@ def _with_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share_perc
     keys = ["origin", "size_class", "spread"]
     earlier = (Window.partitionBy("origin").orderBy(F.desc("size_class"), "spread")
                .rowsBetween(Window.unboundedPreceding, -1))
-    groups = (grouped.groupBy(*keys).agg(F.count("*").alias("members"))
-              .select(*keys, F.coalesce(F.sum("members").over(earlier), F.lit(0)).alias("ahead")))
+    counted = cut_lineage(grouped.groupBy(*keys, "source").agg(F.count("*").alias("members"), F.sum("size").alias("words")))
+    targets = source_targets(counted.groupBy("source").agg(F.sum("words").alias("source_size")),
+                             weights, share_percent, largest_repeat)
+    groups = counted.select(*keys, F.coalesce(F.sum("members").over(earlier), F.lit(0)).alias("ahead"))
     inside = Window.partitionBy(*keys).orderBy(F.desc("size"), "doc_id")
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1_000_003)) / 1_000_003.0
     each = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
@@ -91,7 +92,7 @@ def _with_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share_perc
             .join(groups, keys).join(F.broadcast(named), "origin")
             .withColumn("rank", F.col("rank") + F.col("ahead"))
             .select("doc_id", "source", "size", "source_size", "target",
-                    (reached(F.col("rank")) - reached(F.col("rank") - 1)).cast("long").alias("copies"), "row"))
+                    (reached(F.col("rank")) - reached(F.col("rank") - 1)).cast("long").alias("copies"), *sized.columns[3:]))
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
@@ -99,5 +100,6 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
 
     Rows carry their own number of copies, so ids may be missing or repeated.
     """
-    return (_with_copies(docs, **options).where("copies > 0")
+    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), F.struct(*docs.columns).alias("row"))
+    return (_with_copies(sized, **options).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*"))
