@@ -176,6 +176,15 @@ def test_groups_equal_a_brute_force_search(spark):
         i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    text, other = prose(3, 60), prose(4, 60)
+    docs = frame(spark, [text, text, other, "", None]).unionByName(frame(spark, [text, text], 0)).unionByName(
+        frame(spark, [other], 2)).unionByName(frame(spark, ["", None], 3))
+    left = near_duplicates.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.text or "") for r in left.collect()) == [(0, text), (2, other), (3, ""), (3, ""), (4, ""), (4, "")]
+
+
 def test_mix_meets_targets(spark):
     docs = frame(spark, [*ODD[:5], *(prose(i, 20 + i % 50) for i in range(600))])
     plan = mixing.plan_copies(docs).toPandas()

@@ -237,7 +237,13 @@ def _pairs_by_rare_shingles(mates: DataFrame, asked: DataFrame, sets: DataFrame,
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns kept.
 
-    Documents without words, and rows without an id, are kept.
+    Documents without words, and rows without an id, are kept. Of rows that
+    repeat both the id and the text of a kept document, one stays.
     """
-    copies = near_duplicate_groups(docs, **options).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*(F.col(f"`{n}`") for n in docs.columns))
+    ids = cut_lineage(near_duplicate_groups(docs, **options).where("doc_id is not null and n_shingles > 0")
+                      .groupBy("doc_id").agg(F.bool_or("kept").alias("stays"), F.count("*").alias("times"))
+                      .where("not stays or times > 1"))
+    columns = [F.col(f"`{n}`") for n in docs.columns]
+    repeated = docs.join(ids.where("stays").select("doc_id"), "doc_id", "left_semi").select(*columns)
+    return (docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*columns)
+            .unionByName(repeated.dropDuplicates(["doc_id", "text"])))
