@@ -94,6 +94,7 @@ JOBS = {
     "approx_daily_unique_videos": reports.approx_daily_unique_videos,
     "approx_monthly_unique_videos": reports.approx_monthly_unique_videos,
     "clean_silver": builds.clean_silver,
+    "latest_sightings_by_bucket": builds.latest_sightings_by_bucket,
     "silver_profile_cube": reports.silver_profile_cube,
     "rising_videos": reports.rising_videos,
     "days_to_trend": reports.days_to_trend,

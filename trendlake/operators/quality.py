@@ -165,14 +165,19 @@ def check_unique_key(df: DataFrame, key: str = "video_id") -> DataFrame:
 # The five-check gate.
 # ---------------------------------------------------------------------------
 
-def gate_metrics(df: DataFrame, config: GateConfig = GateConfig()) -> DataFrame:
-    """Every measure the gate needs, from one aggregation over the data."""
-    return df.agg(
+def gate_measures(config: GateConfig = GateConfig()) -> list[Column]:
+    """Every measure the gate needs, as named aggregates over Silver rows."""
+    return [
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in config.null_columns],
         F.count_if(F.col(config.range_column) < config.range_minimum).alias("invalid_range"),
         _found_sources(config.source_column).alias("sources_found"),
-    )
+    ]
+
+
+def gate_metrics(df: DataFrame, config: GateConfig = GateConfig()) -> DataFrame:
+    """The :func:`gate_measures` of the data, from one aggregation."""
+    return df.agg(*gate_measures(config))
 
 
 def combined_metrics(parts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.operators import enrich, gold, quality, standardize, videos
+from trendlake.operators import cleaning, enrich, gold, quality, standardize, videos
 from trendlake.plans.workspace import fresh_database, run_dir, use_database
 from trendlake.schemas import DATED_SILVER_COLUMNS, UNIFIED_SILVER_SCHEMA
 from trendlake.sinks.parquet import (
@@ -27,13 +28,14 @@ from trendlake.sinks.parquet import (
     read_gold,
     recover_partitions,
     register_partitioned_table,
+    write_buckets,
     write_days,
     write_gold,
     write_partitioned,
     write_silver,
 )
 from trendlake.sources import bronze
-from trendlake.sources.silver import stored_silver, unified_silver, unify_sources
+from trendlake.sources.silver import conform_source, stored_silver, unified_silver, unify_sources
 from trendlake.sources.tables import read_table, scan_parquet
 
 SILVER_WRITE_SCHEMA = T.StructType(
@@ -210,17 +212,18 @@ def _table_rows(spark: SparkSession, name: str) -> int:
 
 def gated_gold(silver: DataFrame, database: str, location: str,
                config: quality.GateConfig = quality.GateConfig(),
-               notify: quality.Notifier = quality.log_notice) -> DataFrame:
+               notify: quality.Notifier = quality.log_notice, metrics: DataFrame | None = None) -> DataFrame:
     """Run the quality gate, then rebuild all three Gold tables only on PASSED.
 
     On FAILED or ERROR nothing is written and Gold stays as it was. The Silver
     base aggregation is kept on the executors until all three tables have
     rolled up from it, so Silver is scanned once for the gate and once for
-    Gold; what a lost executor held is computed again. Returns one row per table: rebuilt or not, rows held after the run,
-    and the gate's verdict.
+    Gold; what a lost executor held is computed again. With ``metrics``,
+    measured before, the gate needs no scan. Returns one row per table: rebuilt
+    or not, rows held after the run, and the gate's verdict.
     """
     spark = silver.sparkSession
-    verdict = quality.run_quality_gate(silver, config, notify)
+    verdict = quality.run_quality_gate(silver, config, notify, metrics=metrics)
     rebuilt = verdict.status == "PASSED"
     if rebuilt:
         base = gold.gold_base(silver).persist(StorageLevel.DISK_ONLY)
@@ -241,6 +244,28 @@ def gated_gold(silver: DataFrame, database: str, location: str,
     return spark.createDataFrame(rows, schema)
 
 
+VIDEO_KEYS = ("video_id", "region")
+VIDEO_BUCKETS = 64
+
+
+def silver_by_video(silver: DataFrame, name: str, path: str, buckets: int = VIDEO_BUCKETS) -> DataFrame:
+    """Silver stored in buckets of videos within regions, for jobs that fold sightings again and again.
+
+    The latest sighting of each video and the Gold base both group by these
+    keys, so over this table neither shuffles. Choose ``buckets`` so that one
+    holds some hundred megabytes.
+    """
+    return write_buckets(silver, name, path, VIDEO_KEYS, buckets)
+
+
+def latest_sightings_by_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """The latest sighting of each video in each region, from Silver stored in buckets of videos."""
+    out = run_dir(spark, "silver_by_video")
+    db = fresh_database(spark, "silver", f"{out}/catalog")
+    stored = silver_by_video(unified_silver(spark, root), f"{db}.silver_by_video", f"{out}/silver_by_video")
+    return cleaning.latest_observation_per_video(stored)
+
+
 def gated_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The gated Gold refresh over a table root, starting from no Gold tables."""
     out = run_dir(spark, "gated_gold_refresh")
@@ -274,7 +299,9 @@ def refresh_from_raw(raw: Mapping[str, DataFrame], location: str, database: str,
     output in full and takes in whatever has landed since. To go on with an
     interrupted run over the same raw data, give its ``run_id`` again: a Silver
     step that this very run has finished is reused and reported as ``RESUMED``.
-    What other runs left in ``location`` is always written anew.
+    What other runs left in ``location`` is always written anew. The gate's
+    measures are taken while Silver is written and kept with each finished
+    step, so Silver is not read for the gate.
     Returns one row per step with its rows and status.
     """
     spark = next(iter(raw.values())).sparkSession
@@ -282,31 +309,41 @@ def refresh_from_raw(raw: Mapping[str, DataFrame], location: str, database: str,
              "api": f"{location}/silver/silver_api"}
     lookup_path = f"{location}/silver/category_lookup"
     steps = []
+    empty = spark.createDataFrame([], UNIFIED_SILVER_SCHEMA)
+    measured = not quality.missing_columns(empty, config.read_columns())
+
+    def silver_step(tag: str, rows: DataFrame) -> DataFrame:
+        """Write one source and return what the gate needs to know of it."""
+        found = write_silver(conform_source(rows, tag), paths[tag], measures=quality.gate_measures(config) if measured else ())
+        if not found:
+            return spark.range(0)
+        schema = quality.gate_metrics(empty, config).schema
+        return spark.createDataFrame([tuple(found[name] for name in schema.names)], schema).coalesce(1)
 
     def csv_step():
-        write_silver(standardize.csv_rows_to_silver(raw["raw_trending_csv"]), paths["csv"])
+        return silver_step("csv", standardize.csv_rows_to_silver(raw["raw_trending_csv"]))
 
     def json_step():
         # The quarantine first: a committed Silver json then implies both are done.
         parsed = standardize.with_json_object(raw["raw_trending_json"])
         write_partitioned(standardize.malformed_json_lines(parsed), f"{location}/silver/json_quarantine")
-        write_silver(standardize.json_lines_to_silver(parsed), paths["json"])
+        return silver_step("json", standardize.json_lines_to_silver(parsed))
 
     def api_step():
-        write_silver(standardize.api_pages_to_silver(raw["raw_api_responses"]), paths["api"])
+        return silver_step("api", standardize.api_pages_to_silver(raw["raw_api_responses"]))
 
     def lookup_step():
         write_partitioned(enrich.category_reference_load(raw["category_ref"]), lookup_path)
+        return spark.range(0)
 
     steps_of = {"csv": (csv_step, paths["csv"]), "json": (json_step, paths["json"]), "api": (api_step, paths["api"])}
     if "category_ref" in raw:
         steps_of["lookup"] = (lookup_step, lookup_path)
     run_id = run_id or uuid.uuid4().hex
 
-    def finish(step: Callable[[], object], path: str) -> None:
+    def finish(step: Callable[[], DataFrame], path: str) -> None:
         # The mark lies inside the step's output, so whoever writes that anew removes it too.
-        step()
-        spark.range(0).write.parquet(f"{path}/_finished_by_{run_id}")
+        step().write.parquet(f"{path}/_finished_by_{run_id}")
 
     pending = {tag: (lambda s=step, p=path: finish(s, p)) for tag, (step, path) in steps_of.items()
                if not is_written(spark, f"{path}/_finished_by_{run_id}")}
@@ -318,7 +355,11 @@ def refresh_from_raw(raw: Mapping[str, DataFrame], location: str, database: str,
         steps.append(("category_lookup", spark.read.parquet(lookup_path).count(),
                       "WRITTEN" if "lookup" in pending else "RESUMED"))
     silver = unify_sources(sources)
-    outcome = gated_gold(silver, database, f"{location}/gold", config, notify).collect()
+    metrics = None
+    if measured:
+        marks = [spark.read.parquet(f"{p}/_finished_by_{run_id}") for p in paths.values()]
+        metrics = quality.combined_metrics(reduce(DataFrame.unionByName, marks))
+    outcome = gated_gold(silver, database, f"{location}/gold", config, notify, metrics).collect()
     for r in outcome:
         steps.append((r["table_name"], r["row_count"], "REBUILT" if r["rebuilt"] else f"SKIPPED_{r['gate_status']}"))
     schema = T.StructType([T.StructField("step", T.StringType()), T.StructField("row_count", T.LongType()),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,21 +33,43 @@ def _rebalanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] = (), mode: str = "overwrite",
-                      compression: str = "snappy") -> None:
-    """Write ``df`` as Parquet at ``path``, partitioned by ``partition_cols``."""
-    (_rebalanced(df, partition_cols).write.mode(mode)
-     .option("compression", compression)
-     .option("partitionOverwriteMode", "static")
-     .partitionBy(*partition_cols)
-     .parquet(path))
+                      compression: str = "snappy", measures: Sequence[Column] = ()) -> dict[str, object]:
+    """Write ``df`` as Parquet at ``path``, partitioned by ``partition_cols``.
+
+    ``measures`` are named aggregates that Spark works out while it writes, so
+    the data need not be read again for them. They are returned by name. They
+    are taken in the writing tasks, behind the rebalancing shuffle, where a
+    task that runs again counts once.
+    """
+    rows, seen = _rebalanced(df, partition_cols), Observation()
+    (rows.observe(seen, *measures) if measures else rows).write.mode(mode).option(
+        "compression", compression).option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path)
+    return seen.get if measures else {}
 
 
-def write_silver(df: DataFrame, path: str, date_col: str | None = "trending_date", mode: str = "overwrite") -> None:
-    """Write Silver rows as Parquet; by year / month / day of ``date_col`` when given."""
+def write_silver(df: DataFrame, path: str, date_col: str | None = "trending_date", mode: str = "overwrite",
+                 measures: Sequence[Column] = ()) -> dict[str, object]:
+    """Write Silver rows as Parquet; by year / month / day of ``date_col`` when given.
+
+    Returns the ``measures`` taken on the way, as :func:`write_partitioned` does.
+    """
     if date_col is None:
-        write_partitioned(df, path, (), mode)
-    else:
-        write_partitioned(with_date_parts(df, date_col), path, DATE_PARTS, mode)
+        return write_partitioned(df, path, (), mode, measures=measures)
+    return write_partitioned(with_date_parts(df, date_col), path, DATE_PARTS, mode, measures=measures)
+
+
+def write_buckets(df: DataFrame, name: str, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Write ``df`` as table ``name`` in ``buckets`` by the hash of ``keys``, and return the table.
+
+    Jobs that group by these keys, or by more columns besides, then read each
+    bucket where it lies and need no shuffle. A bucket that holds a hot key is
+    written by several tasks, as several files, but read by one task; a job
+    that such a bucket slows down can set ``spark.sql.sources.bucketing.enabled``
+    to false and shuffles as usual.
+    """
+    (df.hint("rebalance", buckets, *keys).write.mode("overwrite").format("parquet").option("path", path)
+     .bucketBy(buckets, *keys).saveAsTable(name))
+    return df.sparkSession.table(name)
 
 
 def write_days(df: DataFrame, path: str, date_col: str = "trending_date") -> None:
